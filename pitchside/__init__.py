@@ -14,3 +14,12 @@ Layout:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (pandas UDFs and
+# stateful stream functions) are shipped by value, so executors need no
+# installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
