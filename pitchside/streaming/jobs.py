@@ -63,3 +63,20 @@ def publish_on_change_stream_job(spark: SparkSession, base_dir: str) -> DataFram
     out = stream_publish_on_change(msgs)
     run_available_now(out, f"{root}/messages", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/messages")
+
+
+# ---- DuckDB reference text of the final stored results, used by the tests ----------------------
+
+def _alerts_subset_sql() -> str:
+    from pitchside.plans.alerts import FAVOURITE_LOSING_SQL
+    return ("SELECT fixture_id, polled_at, who_fav, goals_home, goals_away, prc_home, prc_away "
+            "FROM (" + FAVOURITE_LOSING_SQL + ") a")
+
+
+STREAM_FAVOURITE_ALERTS_SQL = _alerts_subset_sql()
+
+STREAM_LIVE_STATE_SQL = """
+SELECT DISTINCT ON (fixture_id) fixture_id, league_id, polled_at, status_short, status_elapsed,
+       goals_home, goals_away
+FROM score_snapshots WHERE polled_at = (SELECT max(polled_at) FROM score_snapshots)
+"""
