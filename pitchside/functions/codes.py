@@ -15,6 +15,9 @@ EXCLUDED_LEAGUES = (10, 666, 667)
 # UTC wall-clock time. Every plan takes ``as_of`` instead of reading a clock.
 DEFAULT_AS_OF = "2025-05-31 18:00:00"
 
+# Event-time column added to streamed polls (the poll time as a UTC instant).
+EVENT_TS = "_event_ts"
+
 
 def as_of_ts(as_of: str) -> Column:
     """The analysis instant as a zone-less timestamp literal (stored instants are UTC)."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EVENT_TS = "_event_ts"
+from pitchside.functions.codes import EVENT_TS
+
+__all__ = ["EVENT_TS", "table_stream", "with_event_time", "run_available_now"]
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,

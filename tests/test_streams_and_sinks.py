@@ -61,8 +61,9 @@ def test_publish_once_emits_first_alert_once(spark):
     rows = [score(1, ts(0, 10), 0, 1), score(1, ts(0, 12), 0, 1, minute=32),
             score(1, ts(0, 14), 0, 2, minute=34)]
     sentinel = [score(-1, ts(5), 0, 0, status="NS")]
-    spark.createDataFrame(rows, SCORE_SCHEMA).write.parquet(f"{root}/src/p0")
-    spark.createDataFrame(sentinel, SCORE_SCHEMA).write.parquet(f"{root}/src/p1")
+    # One file per slice, written in order, so the file source reads them in poll order.
+    spark.createDataFrame(rows, SCORE_SCHEMA).coalesce(1).write.parquet(f"{root}/src/p0")
+    spark.createDataFrame(sentinel, SCORE_SCHEMA).coalesce(1).write.parquet(f"{root}/src/p1")
     stream = spark.readStream.schema(SCORE_SCHEMA).option("recursiveFileLookup", "true") \
         .option("maxFilesPerTrigger", "1").parquet(f"{root}/src")
     odds_df = bookmaker_fallback(spark.createDataFrame([odds(1, 1.38, 4.35, 7.50)], ODDS_SCHEMA))
