@@ -17,7 +17,7 @@ from pitchside.operators.fixtures import current_fixtures, first_load_events
 from pitchside.operators.keyed import nth_per_key
 from pitchside.operators.odds import bookmaker_fallback
 from pitchside.operators.windows import cumulative_rate
-from pitchside.plans.alerts import settled_from_tables
+from pitchside.plans.alerts import SETTLED_CTE, settled_from_tables
 from pitchside.sources.tables import read_table
 
 
@@ -397,3 +397,24 @@ JOIN model m ON m.basis = 'home' AND m.side = g.side
 WHERE g.goal_no = 1 AND c.fixture_status_short IN ('1H', 'HT', '2H')
   AND c.goals_home + c.goals_away = 1 AND m.ratio_cum >= 0.89
 """
+
+# Goal gaps of settled picks (any date): incidents of each fixture's first load,
+# goals in match order, the first two minutes without stoppage time.
+SECOND_GOAL_GAP_SQL = "WITH " + SETTLED_CTE + """,
+ev AS (
+  SELECT DISTINCT ON (fixture_id, event_seq, polled_at) m.* FROM match_events m
+  JOIN (SELECT fixture_id, min(polled_at) AS p FROM match_events GROUP BY fixture_id) f
+    ON f.fixture_id = m.fixture_id AND f.p = m.polled_at),
+gn AS (
+  SELECT fixture_id, time_elapsed,
+    row_number() OVER (PARTITION BY fixture_id ORDER BY time_elapsed NULLS FIRST,
+                       time_extra NULLS FIRST, event_seq) AS goal_no
+  FROM ev WHERE type = 'Goal'),
+two AS (
+  SELECT fixture_id,
+    CAST(max(time_elapsed) FILTER (WHERE goal_no = 1) AS INTEGER) AS first_minute,
+    CAST(max(time_elapsed) FILTER (WHERE goal_no = 2) AS INTEGER) AS second_minute
+  FROM gn WHERE goal_no <= 2 AND fixture_id IN (SELECT fixture_id FROM settled)
+  GROUP BY fixture_id HAVING max(goal_no) = 2)
+SELECT fixture_id, first_minute, second_minute, second_minute - first_minute AS gap FROM two
+"""
