@@ -38,7 +38,8 @@ def league_dim(league_seasons: DataFrame) -> DataFrame:
     """One row per league with attributes from its latest season.
 
     league_seasons holds a fixed number of rows per league (one per season), so
-    this table is bounded by the number of leagues and is safe to broadcast.
+    this table is bounded by the number of leagues; joins broadcast it after
+    a size check (see ``operators.dims``).
     """
     cols = ["league_level", "h_tag", "country_code", "league_type", "league_name", "country_name"]
     return league_seasons.groupBy("league_id").agg(

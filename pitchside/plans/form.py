@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.codes import DEFAULT_AS_OF, DONE, EXCLUDED_LEAGUES, LIVE, as_of_date
 from pitchside.functions.outcomes import points, result_code, yes_no
 from pitchside.functions.pricing import round_price_1dp
+from pitchside.operators.dims import bounded_broadcast
 from pitchside.operators.fixtures import current_fixtures, finished_fixtures, league_dim
 from pitchside.operators.frequency import conditional_frequency
 from pitchside.operators.odds import bookmaker_fallback
@@ -102,7 +103,7 @@ def research_panel(current: DataFrame, leagues: DataFrame, stored_odds: DataFram
                    as_of: str = DEFAULT_AS_OF, days: int | None = 100) -> DataFrame:
     """Training panel: recent finished team-games with form, league level and own price."""
     games = with_form(team_games(current, as_of, days))
-    levels = F.broadcast(leagues.select("league_id", "league_level"))
+    levels = bounded_broadcast(leagues.select("league_id", "league_level"))
     return _own_price(games.join(levels, "league_id", "left"), stored_odds)
 
 
@@ -165,7 +166,7 @@ def matchday_panel(current: DataFrame, leagues: DataFrame, stored_odds: DataFram
     })
     table = standings.dropDuplicates(["league_id", "team_id"]).select(
         "league_id", "team_id", "rank", "points")
-    levels = F.broadcast(leagues.select("league_id", "league_level"))
+    levels = bounded_broadcast(leagues.select("league_id", "league_level"))
     rows = rows.join(table, ["league_id", "team_id"], "left").join(levels, "league_id", "left")
     return _own_price(rows, stored_odds)
 
@@ -205,6 +206,20 @@ def _home_away(panel: DataFrame, how: str) -> DataFrame:
         "pts_diff", (F.col("home_pts") - F.col("away_pts")).cast("int"))
 
 
+def form_points_histogram(panel: DataFrame) -> DataFrame:
+    """Team-games counted by form points from the previous three games (width 1).
+
+    The count table behind the form-points chart; games without three previous
+    games have no form points and are left out.
+    """
+    return (panel.where(F.col("sum_pts").isNotNull()).groupBy("sum_pts")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def form_points_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return form_points_histogram(research_panel_from_tables(spark, base_dir))
+
+
 def result_by_form_gap(panel: DataFrame) -> DataFrame:
     """P(home result | home form minus away form); home form required, away optional."""
     pairs = _home_away(panel.where((F.col("game_place") == "A") | F.col("sum_pts").isNotNull()),
@@ -233,13 +248,14 @@ def double_chance_value(model: DataFrame, today_panel: DataFrame) -> DataFrame:
     """Model chance of home-or-draw against the market's, and the fair price.
 
     The model table is bounded by its cells (form points 0-9 or null, gap -9 to
-    9 or null, three results), so it is broadcast. Cells match null to null.
+    9 or null, three results), so it is broadcast after a size check. Cells
+    match null to null.
     """
     rows = today_panel.where((F.col("games_order") == 0)
                              & F.col("fixture_status_short").isin(*SCORABLE_STATUSES)
                              & F.col("own_price").isNotNull())
     pairs = _home_away(rows, "inner")
-    losses = F.broadcast(model.where(F.col("result") == "L").select(
+    losses = bounded_broadcast(model.where(F.col("result") == "L").select(
         F.col("home_pts").alias("m_home_pts"), F.col("pts_diff").alias("m_pts_diff"),
         F.col("ratio").alias("loss_ratio")))
     cond = (pairs["home_pts"].eqNullSafe(losses["m_home_pts"])
@@ -505,6 +521,10 @@ FROM cells c JOIN tot t ON {part}
 """
 
 
+FORM_POINTS_HISTOGRAM_SQL = "WITH " + _RESEARCH_CTE + """
+SELECT sum_pts, count(*) AS n FROM rp WHERE sum_pts IS NOT NULL GROUP BY sum_pts
+"""
+
 RESULT_BY_FORM_SQL = _freq_sql(_RESEARCH_CTE, "rp", ["game_place", "sum_pts"], ["result"])
 
 _PAIRS_LEFT = _RESEARCH_CTE + """,

@@ -86,12 +86,15 @@ def stat_lags(aligned: DataFrame) -> DataFrame:
     """Each counter and the team's goals next to their value at the previous poll,
     with refresh_cnt numbering polls from 1 = newest."""
     w = poll_window()
-    w_desc = Window.partitionBy("fixture_id", "team_id").orderBy(F.col("polled_at").desc())
+    # Newest-first numbering from the same ascending sort: polls are unique per
+    # fixture and team, so it is the poll count minus the ascending number plus one.
+    whole = Window.partitionBy("fixture_id", "team_id")
+    refresh = F.count(F.lit(1)).over(whole) - F.row_number().over(w) + 1
     cols = []
     for c in ["goals"] + LAG_COUNTERS:
         cols += [F.col(c), F.lag(c).over(w).alias(f"prev_{c}")]
     return aligned.select("fixture_id", "team_id", "polled_at",
-                          F.row_number().over(w_desc).cast("int").alias("refresh_cnt"), *cols)
+                          refresh.cast("int").alias("refresh_cnt"), *cols)
 
 
 def stat_lags_job(spark: SparkSession, base_dir: str) -> DataFrame:

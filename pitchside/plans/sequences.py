@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.codes import DEFAULT_AS_OF, DONE, LIVE, as_of_date
 from pitchside.functions.outcomes import minute_bucket_stop
 from pitchside.functions.pricing import round_price_1dp
+from pitchside.operators.dims import bounded_broadcast
 from pitchside.operators.fixtures import current_fixtures, first_load_events
 from pitchside.operators.keyed import nth_per_key
 from pitchside.operators.odds import bookmaker_fallback
@@ -240,14 +241,15 @@ def over15_signals(model: DataFrame, goals: DataFrame, current: DataFrame, store
                    threshold: float = 0.89, width: int = 5) -> DataFrame:
     """Live one-goal matches whose first goal hits a strong home-basis model cell.
 
-    The model is bounded by basis x side x bucket x price grid, so it is broadcast.
+    The model is bounded by basis x side x bucket x price grid, so it is broadcast
+    after a size check.
     """
     live = current.where(F.col("fixture_status_short").isin(*LIVE)
                          & ((F.col("goals_home") + F.col("goals_away")) == 1)).select("fixture_id")
     priced = stored_odds.select("fixture_id", round_price_1dp(F.col("home")).alias("price"))
     first = goals.where(F.col("goal_no") == 1).select(
         "fixture_id", "side", minute_bucket_stop(F.col("time_elapsed"), width).alias("stop"))
-    cells = F.broadcast(model.where((F.col("basis") == "home")
+    cells = bounded_broadcast(model.where((F.col("basis") == "home")
                                     & (F.col("ratio_cum") >= threshold)).select(
         "side", "stop", "price", "ratio_cum"))
     return (first.join(live, "fixture_id", "left_semi").join(priced, "fixture_id")

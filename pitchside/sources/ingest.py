@@ -16,6 +16,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, DataType, IntegerType, Lo
                                StringType, StructField, StructType)
 
 from pitchside.functions.codes import LIVE
+from pitchside.operators.dims import bounded_broadcast
 from pitchside.operators.keyed import rows_at_global_latest
 from pitchside.sources.envelopes import (flatten_structs, instant, ok_items, request_param,
                                          try_cast)
@@ -326,13 +327,13 @@ def live_scores(fixture_rows: DataFrame, league_seasons: DataFrame) -> DataFrame
     """Score-snapshot rows of live fixtures in leagues with current statistics coverage.
 
     League-seasons are a fixed-size dimension, so the covered-league list is
-    broadcast into a semi-join.
+    broadcast into a semi-join after a size check.
     """
     covered = (league_seasons.where(F.col("is_current").eqNullSafe(F.lit(True))
                                     & F.col("cov_statistics").eqNullSafe(F.lit(True)))
                .select("league_id").distinct())
     live = fixture_rows.where(F.col("fixture_status_short").isin(*LIVE)).join(
-        F.broadcast(covered), "league_id", "left_semi")
+        bounded_broadcast(covered), "league_id", "left_semi")
     return live.select(
         "fixture_id", "polled_at", "league_id",
         F.col("fixture_status_short").alias("status_short"),

@@ -279,3 +279,34 @@ def test_team_stat_cleaning(spark):
     r = ingest_team_stats(raw).collect()[0]
     assert (r.fixture_id, r.team_id, r.ball_possession, r.red_cards, r.passes_prc, r.fouls) == (
         9, 5, 55, 0, 81, None)
+
+
+def test_pick_summary_text(spark):
+    # Three settled picks: 1-0 (favourite won), 1-1 (draw), 0-3 (favourite lost).
+    picks = spark.createDataFrame(
+        [(1, "H", 1, 0, "Y", "N", "N", "N", "Y"), (2, "A", 1, 1, "D", "N", "Y", "N", "N"),
+         (3, "H", 0, 3, "N", "Y", "Y", "Y", "N")],
+        "fixture_id long, who_fav string, goals_home int, goals_away int, fav_stat string, "
+        "btts string, over_1_5 string, over_2_5 string, under_1_5 string")
+    rows = alerts.pick_summary_text(picks, as_of="2025-05-31 18:00:00").collect()
+    assert [(r.summary_date, r.text) for r in rows] == [(
+        dt.date(2025, 5, 30),
+        "Summary from 2025-05-30, total games picked: 3, games under 1.5: 1, games over 1.5: 2, "
+        "games over 2.5: 1, favourite team wins: 1, underdog wins: 1, draws: 1, "
+        "both teams scored: 1 #gamblingTwitter #inplay")]
+
+
+def test_dimension_broadcast_only_within_bound(spark):
+    from pitchside.operators.dims import bounded_broadcast
+    fact = spark.range(1000).withColumn("league_id", F.col("id") % 3)
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "league_id long, tag string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def plan(d):
+            return fact.join(d, "league_id", "left")._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan(bounded_broadcast(dim, max_rows=3))
+        assert "BroadcastHashJoin" not in plan(bounded_broadcast(dim, max_rows=2))
+        assert fact.join(bounded_broadcast(dim, max_rows=2), "league_id", "left").count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
