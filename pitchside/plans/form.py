@@ -271,8 +271,12 @@ def double_chance_value(model: DataFrame, today_panel: DataFrame) -> DataFrame:
 
 
 def double_chance_value_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score today's priced fixtures against the form matchup model."""
-    model = form_matchup_model(research_panel_from_tables(spark, base_dir))
+    """Score today's priced fixtures against the form matchup model.
+
+    The fitted model (at most a few hundred cells) is kept in memory, so its
+    size check and the scoring join read it once fitted instead of fitting twice.
+    """
+    model = form_matchup_model(research_panel_from_tables(spark, base_dir)).persist()
     return double_chance_value(model, matchday_panel_from_tables(spark, base_dir))
 
 

@@ -261,7 +261,9 @@ def over15_signals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     cur = current_fixtures(read_table(spark, base_dir, "fixtures"))
     goals = goal_timeline(first_load_events(read_table(spark, base_dir, "match_events")), cur)
     odds = bookmaker_fallback(read_table(spark, base_dir, "match_odds"))
-    model = over15_model(first_goals(goals, cur, odds))
+    # The fitted model is small (bounded by its cells); it is kept in memory so
+    # its size check and the scoring join do not fit it twice.
+    model = over15_model(first_goals(goals, cur, odds)).persist()
     return over15_signals(model, goals, cur, odds)
 
 
