@@ -37,6 +37,30 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    return spark.read.parquet(path)
+
+
+def append_new_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
+                    partition_by: list[str] | None = None) -> None:
+    """Append the rows of ``df`` whose ``keys`` the log at ``path`` does not hold yet.
+
+    Re-running a load, or running it after a crash that left some of its rows
+    stored, adds each keyed row once. Only the key columns of the stored log
+    are read (an anti-join), and new files are added beside the old ones, so
+    the plan never overwrites what it reads. Rows of ``df`` must be unique on
+    ``keys``.
+    """
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        df = df.join(stored.select(*keys).distinct(), keys, "left_anti")
+    append_table(df, path, partition_by)
+
+
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version folder under ``root`` and return its path."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
