@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.functions.codes import DONE, EXCLUDED_LEAGUES, on_or_after_days_before
+from pitchside.functions.codes import (DEFAULT_AS_OF, DONE, EXCLUDED_LEAGUES, as_of_date,
+                                       on_or_after_days_before)
 from pitchside.operators.keyed import latest_per_key, rows_at_key_extreme
 
 
@@ -34,8 +35,15 @@ def finished_fixtures(current: DataFrame, as_of: str, days: int | None,
     return current.where(cond)
 
 
+def latest_known(value: str | Column, order: str) -> Column:
+    """The value at the greatest ``order`` among rows where the value is not null."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.max_by(v, F.when(v.isNotNull(), F.col(order)))
+
+
 def league_dim(league_seasons: DataFrame) -> DataFrame:
-    """One row per league with attributes from its latest season.
+    """One row per league with attributes from its latest season (for each
+    attribute, the latest season that states it).
 
     league_seasons holds a fixed number of rows per league (one per season), so
     this table is bounded by the number of leagues; joins broadcast it after
@@ -43,12 +51,34 @@ def league_dim(league_seasons: DataFrame) -> DataFrame:
     """
     cols = ["league_level", "h_tag", "country_code", "league_type", "league_name", "country_name"]
     return league_seasons.groupBy("league_id").agg(
-        *[F.max_by(c, "season").alias(c) for c in cols])
+        *[latest_known(c, "season").alias(c) for c in cols])
 
 
 def country_dim(country_info: DataFrame) -> DataFrame:
     """One row per country code with its continent, sub-region and confederation
-    from the latest ranking date (bounded by the number of countries)."""
+    from the latest ranking date that states each (bounded by the number of
+    countries)."""
     cols = ["continent", "sub_region", "confederation", "fifa_rank"]
     return country_info.groupBy("country_code").agg(
-        *[F.max_by(c, "rank_date").alias(c) for c in cols])
+        *[latest_known(c, "rank_date").alias(c) for c in cols])
+
+
+def league_tiers(league_seasons: DataFrame, as_of: str = DEFAULT_AS_OF,
+                 grace_days: int = 21) -> DataFrame:
+    """One tier per league: its level as text, else its type ('League', 'Cup').
+
+    Only seasons ending no earlier than ``grace_days`` before ``as_of`` count;
+    when two such seasons are open, the latest season decides. Leagues with no
+    such season have no row.
+    """
+    tier = F.coalesce(F.col("league_level").cast("string"), F.col("league_type"))
+    recent = league_seasons.where(F.col("season_end") >= F.date_sub(as_of_date(as_of), grace_days))
+    return recent.groupBy("league_id").agg(latest_known(tier, "season").alias("league_tier"))
+
+
+def country_ranking(country_info: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each country's FIFA rank and confederation at its latest ranking on or before ``as_of``."""
+    known = country_info.where(F.col("rank_date") <= as_of_date(as_of))
+    return known.groupBy("country_code").agg(
+        latest_known("fifa_rank", "rank_date").alias("fifa_rank"),
+        latest_known("confederation", "rank_date").alias("confederation"))

@@ -16,7 +16,8 @@ from pitchside.functions.codes import DEFAULT_AS_OF, DONE, EXCLUDED_LEAGUES, LIV
 from pitchside.functions.outcomes import points, result_code, yes_no
 from pitchside.functions.pricing import round_price_1dp
 from pitchside.operators.dims import bounded_broadcast
-from pitchside.operators.fixtures import current_fixtures, finished_fixtures, league_dim
+from pitchside.operators.fixtures import (country_ranking, current_fixtures, finished_fixtures,
+                                         league_dim, league_tiers)
 from pitchside.operators.frequency import conditional_frequency
 from pitchside.operators.odds import bookmaker_fallback
 from pitchside.operators.windows import (guarded_previous_sum, previous_results_text,
@@ -120,6 +121,39 @@ def research_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return research_panel_from_tables(spark, base_dir).select(*RESEARCH_COLUMNS)
 
 
+CONTEXT_COLUMNS = RESEARCH_COLUMNS + ["league_tier", "fifa_rank", "confederation", "coach_id",
+                                      "coach_name"]
+
+
+def research_panel_context(panel: DataFrame, leagues: DataFrame, tiers: DataFrame,
+                           ranking: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Training panel rows with the league's tier, the league country's ranking and
+    confederation, and the team's coach for that fixture.
+
+    ``leagues`` maps a league to its country code, ``tiers`` and ``ranking`` are
+    one row per league and per country (both bounded by their domains, so they
+    are broadcast after a size check); ``coaches`` is one row per fixture and
+    team, joined on both keys.
+    """
+    countries = bounded_broadcast(leagues.select("league_id", "country_code").join(
+        ranking, "country_code", "left").drop("country_code"))
+    return (panel.join(bounded_broadcast(tiers), "league_id", "left")
+            .join(countries, "league_id", "left")
+            .join(coaches, ["fixture_id", "team_id"], "left"))
+
+
+def research_panel_context_job(spark: SparkSession, base_dir: str,
+                               as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The training panel with tier, country ranking and coach."""
+    from pitchside.plans.players import latest_lineups, team_coaches
+    seasons = read_table(spark, base_dir, "league_seasons")
+    panel = research_panel_from_tables(spark, base_dir, as_of)
+    coaches = team_coaches(latest_lineups(read_table(spark, base_dir, "lineups")))
+    ranking = country_ranking(read_table(spark, base_dir, "country_info"), as_of)
+    return research_panel_context(panel, league_dim(seasons), league_tiers(seasons, as_of),
+                                  ranking, coaches).select(*CONTEXT_COLUMNS)
+
+
 MATCHDAY_COLUMNS = ["team_id", "fixture_id", "games_order", "game_place", "result", "goals_for",
                     "goals_against", "res_streak", "sum_pts", "rank", "points", "own_price"]
 
@@ -525,6 +559,37 @@ FROM cells c JOIN tot t ON {part}
 """
 
 
+RESEARCH_PANEL_CONTEXT_SQL = "WITH " + _RESEARCH_CTE + """,
+tiers AS (
+  SELECT league_id,
+         arg_max(coalesce(CAST(league_level AS VARCHAR), league_type), season) AS league_tier
+  FROM league_seasons WHERE season_end >= DATE '2025-05-31' - INTERVAL 21 DAY
+  GROUP BY league_id),
+lc AS (SELECT league_id, arg_max(country_code, season) AS country_code
+       FROM league_seasons GROUP BY league_id),
+rk AS (SELECT country_code, arg_max(fifa_rank, rank_date) AS fifa_rank,
+              arg_max(confederation, rank_date) AS confederation
+       FROM country_info WHERE rank_date <= DATE '2025-05-31' GROUP BY country_code),
+newest AS (
+  SELECT l.* FROM lineups l
+  JOIN (SELECT fixture_id, team_id, max(polled_at) AS p FROM lineups GROUP BY ALL) m
+    ON l.fixture_id = m.fixture_id AND l.team_id = m.team_id AND l.polled_at = m.p),
+co AS (
+  SELECT fixture_id, team_id, coach_id, coach_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY fixture_id, team_id
+                                 ORDER BY coach_id IS NULL, coach_id NULLS FIRST,
+                                          coach_name NULLS FIRST) AS rn_coach
+    FROM newest) q
+  WHERE rn_coach = 1)
+SELECT rp.fixture_id, rp.team_id, game_place, result, goals_for, goals_against, games_order,
+       games_order_rev, days_since_last_game, res_streak, sum_pts, league_level, own_price,
+       home_price_1dp, tiers.league_tier, rk.fifa_rank, rk.confederation, co.coach_id,
+       co.coach_name
+FROM rp LEFT JOIN tiers USING (league_id) LEFT JOIN lc USING (league_id)
+LEFT JOIN rk ON rk.country_code = lc.country_code
+LEFT JOIN co ON co.fixture_id = rp.fixture_id AND co.team_id = rp.team_id
+"""
+
 FORM_POINTS_HISTOGRAM_SQL = "WITH " + _RESEARCH_CTE + """
 SELECT sum_pts, count(*) AS n FROM rp WHERE sum_pts IS NOT NULL GROUP BY sum_pts
 """
