@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, DataType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
-from pitchside.functions.codes import LIVE
+from pitchside.functions.codes import EVENT_TS, LIVE
 from pitchside.operators.dims import bounded_broadcast
 from pitchside.operators.keyed import rows_at_global_latest
 from pitchside.sources.envelopes import (flatten_structs, instant, ok_items, request_param,
@@ -334,12 +334,16 @@ def live_scores(fixture_rows: DataFrame, league_seasons: DataFrame) -> DataFrame
                .select("league_id").distinct())
     live = fixture_rows.where(F.col("fixture_status_short").isin(*LIVE)).join(
         bounded_broadcast(covered), "league_id", "left_semi")
+    # On a stream the event-time column (a function of polled_at) joins the
+    # de-duplication key, so the watermark expires that state.
+    timed = [EVENT_TS] if EVENT_TS in fixture_rows.columns else []
     return live.select(
         "fixture_id", "polled_at", "league_id",
         F.col("fixture_status_short").alias("status_short"),
         F.col("fixture_status_elapsed").alias("status_elapsed"), "goals_home", "goals_away",
         F.col("teams_home_id").alias("home_team_id"),
-        F.col("teams_away_id").alias("away_team_id")).dropDuplicates(["fixture_id", "polled_at"])
+        F.col("teams_away_id").alias("away_team_id"), *timed).dropDuplicates(
+        ["fixture_id", "polled_at", *timed])
 
 
 def live_set(scores: DataFrame) -> DataFrame:

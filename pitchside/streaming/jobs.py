@@ -16,7 +16,10 @@ from pitchside.sources.sinks import read_latest
 from pitchside.sources.tables import read_table
 from pitchside.streaming.alerts import (STREAM_ALERT_COLUMNS, score_message,
                                         stream_favourite_alerts, stream_publish_on_change)
-from pitchside.streaming.loads import LIVE_STATE_COLUMNS, live_state_writer
+from pitchside.sources.ingest import LIVE_SCORE_COLUMNS
+from pitchside.sources.sinks import read_if_exists
+from pitchside.streaming.loads import (LIVE_STATE_COLUMNS, live_scores_writer, live_state_writer,
+                                       stream_live_scores)
 from pitchside.streaming.runner import run_available_now, table_stream, with_event_time
 from pitchside.streaming.stats import stream_team_stats
 
@@ -55,6 +58,21 @@ def live_state_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return state
 
 
+def live_scores_stream_job(spark: SparkSession, base_dir: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live score snapshots appended as fixtures responses land; the live set is
+    refreshed beside them (``<root>/live``)."""
+    root = scratch_path(spark, "live_scores_stream")
+    raw = table_stream(spark, base_dir, "feed_responses", max_files_per_trigger)
+    rows = stream_live_scores(raw, read_table(spark, base_dir, "league_seasons"))
+    run_available_now(rows, None, f"{root}/checkpoint",
+                      foreach_batch=live_scores_writer(spark, f"{root}/scores", f"{root}/live"))
+    stored = read_if_exists(spark, f"{root}/scores")
+    if stored is None:
+        return spark.createDataFrame([], rows.select(*LIVE_SCORE_COLUMNS).schema)
+    return stored.select(*LIVE_SCORE_COLUMNS)
+
+
 def publish_on_change_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score messages emitted whenever a fixture's message text changes."""
     root = scratch_path(spark, "on_change_stream")

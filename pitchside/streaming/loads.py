@@ -1,4 +1,5 @@
-"""Streaming loads: store a fixture's incidents once, keep the newest live poll."""
+"""Streaming loads: store a fixture's incidents once, keep the newest live poll,
+append live score snapshots and refresh the live set."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchside.operators.keyed import rows_at_global_latest
+from pitchside.sources.ingest import LIVE_SCORE_COLUMNS, ingest_fixtures, live_scores, live_set
 from pitchside.sources.sinks import read_latest, write_version
 from pitchside.streaming.runner import EVENT_TS, with_event_time
 
@@ -105,3 +107,45 @@ def live_state_writer(spark: SparkSession, root: str):
             newest = stored.unionByName(newest).dropDuplicates(["fixture_id"])
         write_version(newest.dropDuplicates(["fixture_id"]), root)
     return write
+
+
+def stream_live_scores(raw_responses: DataFrame, league_seasons: DataFrame,
+                       delay: str = "1 hour") -> DataFrame:
+    """Score-snapshot rows of live, covered fixtures as fixtures responses land.
+
+    Parsing is per row; repeated (fixture, poll) rows are dropped with state
+    that the watermark on the poll time expires.
+    """
+    fixtures = with_event_time(ingest_fixtures(raw_responses), "polled_at", delay)
+    return live_scores(fixtures, league_seasons)
+
+
+def live_scores_writer(spark: SparkSession, log_root: str, live_root: str):
+    """A ``foreachBatch`` function: append a batch's score rows, refresh the live set.
+
+    Each batch lands in its own ``batch_id=<n>`` folder written with overwrite,
+    so a batch retried after a failure replaces its own earlier attempt and is
+    stored once. The live set (fixtures of the newest poll) is replaced only
+    by a batch whose newest poll is at least as new as the stored one.
+    """
+    def refresh_live_set(rows: DataFrame) -> None:
+        newest = live_set(rows.select("fixture_id", "league_id", "polled_at"))
+        batch_max = rows.agg(F.max("polled_at")).first()[0]
+        if batch_max is None:
+            return
+        stored = read_latest(spark, live_root)
+        stored_max = stored.agg(F.max("polled_at")).first()[0] if stored is not None else None
+        if stored_max is not None and batch_max < stored_max:
+            return
+        if stored_max is not None and batch_max == stored_max:
+            newest = stored.select("fixture_id", "league_id").unionByName(newest).distinct()
+        write_version(newest.withColumn("polled_at", F.lit(batch_max)), live_root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*LIVE_SCORE_COLUMNS).persist()
+        try:
+            rows.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
+            refresh_live_set(rows)
+        finally:
+            rows.unpersist()
+    return write

@@ -124,3 +124,33 @@ def test_batch_plans_have_no_python_or_cartesian(spark):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_live_scores_stream_restart_equals_batch(spark):
+    from pitchside.plans.loads import ingest_live_scores_job
+    from pitchside.sources import ingest
+    from pitchside.streaming.loads import live_scores_writer, stream_live_scores
+    base = os.path.join(data_root(), "sf0.01")
+    raw = read_table(spark, base, "feed_responses")
+    cut = F.lit(dt.datetime(2025, 5, 31, 12))
+    root = _scratch()
+    raw.where(F.col("polled_at") < cut).write.parquet(f"{root}/src/a")
+    seasons = read_table(spark, base, "league_seasons")
+
+    def run():
+        stream = spark.readStream.schema(raw.schema).option("recursiveFileLookup", "true") \
+            .parquet(f"{root}/src")
+        run_available_now(stream_live_scores(stream, seasons), None, f"{root}/ckpt",
+                          foreach_batch=live_scores_writer(spark, f"{root}/scores",
+                                                           f"{root}/live"))
+
+    run()
+    raw.where(F.col("polled_at") >= cut).write.parquet(f"{root}/src/b")
+    run()
+    run()
+    want = ingest_live_scores_job(spark, base)
+    assert want.count() > 0
+    got = spark.read.parquet(f"{root}/scores").select(*want.columns)
+    assert _rows(got) == _rows(want)
+    live = read_latest(spark, f"{root}/live").select("fixture_id", "league_id")
+    assert _rows(live) == _rows(ingest.live_set(want))
