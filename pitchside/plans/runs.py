@@ -19,6 +19,9 @@
   never changes.
 - ``todays_board_run`` (every few minutes): today's fixtures replace the
   previous snapshot of the day's board.
+- ``venue_coordinates_run`` (daily): venues without stored coordinates are
+  looked up in a gazetteer and the ones found are appended to the stored
+  coordinates; the rest stay pending for the next run.
 
 Every output lives under ``store_root`` (a shared folder). Each write is an
 idempotent append or a new version folder that readers switch to at once, so
@@ -29,14 +32,14 @@ between fitting and scoring: scoring reads the stored model, not its plan.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.codes import DEFAULT_AS_OF
 from pitchside.operators.fixtures import current_fixtures, first_load_events
 from pitchside.operators.odds import bookmaker_fallback
-from pitchside.plans import alerts, boards, form, players, sequences
-from pitchside.sources.sinks import append_new_rows, read_latest, write_version
+from pitchside.plans import alerts, boards, form, players, sequences, venues
+from pitchside.sources.sinks import append_new_rows, read_if_exists, read_latest, write_version
 from pitchside.sources.tables import read_table
 
 
@@ -130,3 +133,16 @@ def todays_board_run(spark: SparkSession, base_dir: str, store_root: str) -> dic
     """Replace the snapshot of today's fixtures with their current rows."""
     board = boards.todays_fixture_board_job(spark, base_dir)
     return {"todays_board": write_version(board, f"{_root(store_root)}/todays_board")}
+
+
+def venue_coordinates_run(spark: SparkSession, base_dir: str, store_root: str,
+                          gazetteer: DataFrame) -> dict[str, str]:
+    """Look up pending venues in ``gazetteer`` (addr, latitude, longitude) and append
+    the ones found to the stored venue coordinates."""
+    path = f"{_root(store_root)}/venue_coordinates"
+    current = current_fixtures(read_table(spark, base_dir, "fixtures"))
+    pending = venues.pending_venues(current, read_if_exists(spark, path))
+    found = venues.resolve_coordinates(venues.venue_addresses(pending), gazetteer).where(
+        F.col("latitude").isNotNull())
+    append_new_rows(spark, found, path, venues.VENUE_KEYS)
+    return {"venue_coordinates": path}

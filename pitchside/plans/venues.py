@@ -28,6 +28,19 @@ def venue_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return venue_addresses(current_fixtures(read_table(spark, base_dir, "fixtures")))
 
 
+def pending_venues(current: DataFrame, coordinates: DataFrame | None = None) -> DataFrame:
+    """Distinct named venues of the current fixture rows with no stored coordinates.
+
+    Stored coordinates are matched on the venue id alone, so a venue with a
+    null id never matches and stays pending.
+    """
+    venues = current.where(F.col("fixture_venue_name").isNotNull()).select(*VENUE_KEYS).distinct()
+    if coordinates is None:
+        return venues
+    return venues.join(coordinates.select("fixture_venue_id").distinct(), "fixture_venue_id",
+                       "left_anti")
+
+
 def resolve_coordinates(venues: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Coordinates for each venue: try 'name, city', then the name alone, then
     'city, country'; the first hit wins and ``matched_on`` says which.

@@ -107,3 +107,28 @@ def test_todays_board_run_replaces_snapshot(spark, base, store):
     assert first != second
     want = _bag(boards.todays_fixture_board_job(spark, base))
     assert _bag(read_latest(spark, f"{store}/todays_board")) == want
+
+
+def test_venue_coordinates_run_keeps_unfound_venues_pending(spark, base, store):
+    from pyspark.sql import functions as F
+    from pitchside.operators.fixtures import current_fixtures
+    from pitchside.plans import venues
+    current = current_fixtures(read_table(spark, base, "fixtures"))
+    addresses = venues.venue_addresses(current)
+    # A made-up gazetteer for this test: about half of the venues (by a hash of
+    # the id) are known by their 'name, city' address, at coordinates derived
+    # from the id.
+    known = addresses.where(F.xxhash64("fixture_venue_id") % 2 == 0)
+    gazetteer = known.select(F.col("addr_name_city").alias("addr"),
+                             (F.col("fixture_venue_id") % 90).cast("double").alias("latitude"),
+                             (F.col("fixture_venue_id") % 180).cast("double").alias("longitude"))
+    path = runs.venue_coordinates_run(spark, base, store, gazetteer)["venue_coordinates"]
+    runs.venue_coordinates_run(spark, base, store, gazetteer)
+    stored = spark.read.parquet(path)
+    assert stored.count() == stored.dropDuplicates(venues.VENUE_KEYS).count() > 0
+    assert _bag(stored, venues.VENUE_KEYS) == _bag(
+        addresses.join(gazetteer.withColumnRenamed("addr", "addr_name_city"), "addr_name_city",
+                       "left_semi"), venues.VENUE_KEYS)
+    pending = venues.pending_venues(current, stored)
+    assert pending.join(stored, "fixture_venue_id", "left_semi").count() == 0
+    assert pending.count() > 0
