@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.codes import (DEFAULT_AS_OF, DONE, EXCLUDED_LEAGUES, as_of_date,
                                        on_or_after_days_before)
+from pitchside.operators.dims import bounded_broadcast
 from pitchside.operators.keyed import latest_per_key, rows_at_key_extreme
 
 
@@ -46,21 +47,23 @@ def league_dim(league_seasons: DataFrame) -> DataFrame:
     attribute, the latest season that states it).
 
     league_seasons holds a fixed number of rows per league (one per season), so
-    this table is bounded by the number of leagues; joins broadcast it after
-    a size check (see ``operators.dims``).
+    this table is bounded by the number of leagues. It is marked for broadcast
+    after a size check (``operators.dims.bounded_broadcast``); the mark survives
+    later column selections, so joins that select from this dimension
+    broadcast it without counting it again.
     """
     cols = ["league_level", "h_tag", "country_code", "league_type", "league_name", "country_name"]
-    return league_seasons.groupBy("league_id").agg(
-        *[latest_known(c, "season").alias(c) for c in cols])
+    return bounded_broadcast(league_seasons.groupBy("league_id").agg(
+        *[latest_known(c, "season").alias(c) for c in cols]))
 
 
 def country_dim(country_info: DataFrame) -> DataFrame:
     """One row per country code with its continent, sub-region and confederation
     from the latest ranking date that states each (bounded by the number of
-    countries)."""
+    countries; marked for broadcast after a size check, like ``league_dim``)."""
     cols = ["continent", "sub_region", "confederation", "fifa_rank"]
-    return country_info.groupBy("country_code").agg(
-        *[latest_known(c, "rank_date").alias(c) for c in cols])
+    return bounded_broadcast(country_info.groupBy("country_code").agg(
+        *[latest_known(c, "rank_date").alias(c) for c in cols]))
 
 
 def league_tiers(league_seasons: DataFrame, as_of: str = DEFAULT_AS_OF,
@@ -73,12 +76,13 @@ def league_tiers(league_seasons: DataFrame, as_of: str = DEFAULT_AS_OF,
     """
     tier = F.coalesce(F.col("league_level").cast("string"), F.col("league_type"))
     recent = league_seasons.where(F.col("season_end") >= F.date_sub(as_of_date(as_of), grace_days))
-    return recent.groupBy("league_id").agg(latest_known(tier, "season").alias("league_tier"))
+    return bounded_broadcast(
+        recent.groupBy("league_id").agg(latest_known(tier, "season").alias("league_tier")))
 
 
 def country_ranking(country_info: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each country's FIFA rank and confederation at its latest ranking on or before ``as_of``."""
     known = country_info.where(F.col("rank_date") <= as_of_date(as_of))
-    return known.groupBy("country_code").agg(
+    return bounded_broadcast(known.groupBy("country_code").agg(
         latest_known("fifa_rank", "rank_date").alias("fifa_rank"),
-        latest_known("confederation", "rank_date").alias("confederation"))
+        latest_known("confederation", "rank_date").alias("confederation")))

@@ -104,7 +104,7 @@ def research_panel(current: DataFrame, leagues: DataFrame, stored_odds: DataFram
                    as_of: str = DEFAULT_AS_OF, days: int | None = 100) -> DataFrame:
     """Training panel: recent finished team-games with form, league level and own price."""
     games = with_form(team_games(current, as_of, days))
-    levels = bounded_broadcast(leagues.select("league_id", "league_level"))
+    levels = leagues.select("league_id", "league_level")
     return _own_price(games.join(levels, "league_id", "left"), stored_odds)
 
 
@@ -137,7 +137,7 @@ def research_panel_context(panel: DataFrame, leagues: DataFrame, tiers: DataFram
     """
     countries = bounded_broadcast(leagues.select("league_id", "country_code").join(
         ranking, "country_code", "left").drop("country_code"))
-    return (panel.join(bounded_broadcast(tiers), "league_id", "left")
+    return (panel.join(tiers, "league_id", "left")
             .join(countries, "league_id", "left")
             .join(coaches, ["fixture_id", "team_id"], "left"))
 
@@ -200,7 +200,7 @@ def matchday_panel(current: DataFrame, leagues: DataFrame, stored_odds: DataFram
     })
     table = standings.dropDuplicates(["league_id", "team_id"]).select(
         "league_id", "team_id", "rank", "points")
-    levels = bounded_broadcast(leagues.select("league_id", "league_level"))
+    levels = leagues.select("league_id", "league_level")
     rows = rows.join(table, ["league_id", "team_id"], "left").join(levels, "league_id", "left")
     return _own_price(rows, stored_odds)
 
