@@ -337,6 +337,18 @@ def result_by_streak_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return result_by_streak(research_panel_from_tables(spark, base_dir))
 
 
+def result_by_streak_clean_sheets(panel: DataFrame, skip_first: int = 3,
+                                  max_level: int = 2) -> DataFrame:
+    """P(result | place, previous three results) for teams of leagues at level
+    <= ``max_level`` that conceded nothing in their previous three games."""
+    rows = panel.where((F.col("last3_conceded") == 0) & (F.col("league_level") <= max_level))
+    return result_by_streak(rows, skip_first)
+
+
+def result_by_streak_clean_sheets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return result_by_streak_clean_sheets(research_panel_from_tables(spark, base_dir))
+
+
 def outcome_by_recent_goals(panel: DataFrame, max_level: int = 2, max_scored_sum: int = 4) -> DataFrame:
     """Five frequency tables for leagues at level <= ``max_level``, stacked long.
 
@@ -627,6 +639,14 @@ st AS (SELECT * FROM rp WHERE games_order_rev >= 3)
 """
 RESULT_BY_STREAK_SQL = _freq_sql(_STREAK_ROWS, "st", ["game_place", "res_streak"], ["result"])
 
+_CLEAN_STREAK_ROWS = _RESEARCH_CTE + f""",
+rc AS (SELECT *, CASE WHEN count(goals_against) OVER ({_PREV3}) = 3
+                      THEN sum(goals_against) OVER ({_PREV3}) END AS last3_conceded FROM rp),
+cs AS (SELECT * FROM rc WHERE games_order_rev >= 3 AND last3_conceded = 0 AND league_level <= 2)
+"""
+RESULT_BY_STREAK_CLEAN_SHEETS_SQL = _freq_sql(_CLEAN_STREAK_ROWS, "cs",
+                                              ["game_place", "res_streak"], ["result"])
+
 LEAGUE_GOAL_AVERAGE_SQL = "WITH " + _team_games_cte(60) + """
 SELECT league_id, round(avg(goals_home + goals_away), 2) AS avg_goals, count(*) AS n_matches
 FROM fin WHERE goals_home IS NOT NULL AND goals_away IS NOT NULL GROUP BY league_id
