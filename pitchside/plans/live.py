@@ -36,13 +36,16 @@ def align_stats(stats: DataFrame, scores: DataFrame) -> DataFrame:
     """Statistics joined to the score snapshot of the same fixture and poll.
 
     Repeated polls are dropped on both sides first. The team's side decides its
-    goals; status comes from the score row.
+    goals; status comes from the score row. Score rows equal on (fixture, poll)
+    are copies, so the few columns needed are de-duplicated whole: a hash
+    aggregate on those columns, cheaper than keeping the first of each text
+    column per key.
     """
     s = stats.dropDuplicates(["fixture_id", "polled_at", "team_id"])
-    sc = scores.dropDuplicates(["fixture_id", "polled_at"]).select(
+    sc = scores.select(
         "fixture_id", "polled_at", "status_short", "home_team_id", "away_team_id",
         F.col("goals_home").alias("_gh"), F.col("goals_away").alias("_ga"),
-        F.col("fixture_date").alias("fixture_date"))
+        "fixture_date").distinct()
     joined = s.join(sc, ["fixture_id", "polled_at"], "inner")
     return joined.withColumn(
         "goals", F.when(F.col("team_id") == F.col("home_team_id"), F.col("_gh"))
