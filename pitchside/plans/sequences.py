@@ -88,20 +88,19 @@ def goal_paths(goals: DataFrame, totals: DataFrame, max_goals: int = 10) -> Data
 
     Each match contributes at most ``max_goals`` sides, so its list is bounded.
     ``totals`` is a one-row DataFrame with column ``total``, the denominator of
-    ``prc_total``. The scalars are attached by an equi-join on a constant key
-    against that one broadcast row.
+    ``prc_total``. Both denominators are scalar subqueries: each is computed
+    once and used as a constant, with no join.
     """
     firsts = goals.where(F.col("goal_no") <= max_goals)
     per_match = firsts.groupBy("fixture_id").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("goal_no", "side"))),
                                  lambda s: s["side"]), "-").alias("path"))
     counts = per_match.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    scored = goals.agg(F.count_distinct("fixture_id").alias("scored")).withColumn("_k", F.lit(1))
-    scalars = F.broadcast(scored.join(totals.select("total").withColumn("_k", F.lit(1)), "_k"))
-    out = counts.withColumn("_k", F.lit(1)).join(scalars, "_k")
-    return out.select("path", "n",
-                      F.round(F.lit(100.0) * F.col("n") / F.col("scored"), 2).alias("prc_scored"),
-                      F.round(F.lit(100.0) * F.col("n") / F.col("total"), 2).alias("prc_total"))
+    scored = goals.agg(F.count_distinct("fixture_id")).scalar()
+    total = totals.select("total").scalar()
+    return counts.select("path", "n",
+                         F.round(F.lit(100.0) * F.col("n") / scored, 2).alias("prc_scored"),
+                         F.round(F.lit(100.0) * F.col("n") / total, 2).alias("prc_total"))
 
 
 def goal_paths_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -154,3 +154,20 @@ def test_live_scores_stream_restart_equals_batch(spark):
     assert _rows(got) == _rows(want)
     live = read_latest(spark, f"{root}/live").select("fixture_id", "league_id")
     assert _rows(live) == _rows(ingest.live_set(want))
+
+
+def test_no_batch_plan_has_python_rows_or_pair_products(spark):
+    import inspect
+    from pitchside.plans import boards, followers, live, loads, players, sequences, venues
+    base = os.path.join(data_root(), "sf0.01")
+    jobs = [fn for mod in (alerts, boards, followers, form, live, loads, players, sequences, venues)
+            for name, fn in inspect.getmembers(mod, inspect.isfunction)
+            if name.endswith("_job") and fn.__module__ == mod.__name__]
+    assert len(jobs) > 50
+    for job in jobs:
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+        for bad in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (job.__name__, bad)
+        # The only Python in a batch plan is the vectorised ASCII fold of venue names.
+        if "ArrowEvalPython" in plan:
+            assert job.__name__.startswith("venue"), job.__name__
