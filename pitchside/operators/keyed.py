@@ -56,11 +56,10 @@ def rows_at_key_extreme(df: DataFrame, keys: Sequence[str], time_col: str = "pol
 def rows_at_global_latest(df: DataFrame, time_col: str = "polled_at") -> DataFrame:
     """All rows at the single newest ``time_col`` of the whole table.
 
-    The maximum is a one-row aggregate; the semi-join against it is planned as a
-    broadcast of that one row.
+    The maximum is a scalar subquery (a partial then a one-row final aggregate,
+    computed once); the rows are then filtered against it, with no join.
     """
-    newest = df.agg(F.max(time_col).alias("_mark"))
-    return df.join(F.broadcast(newest), df[time_col] == newest["_mark"], "left_semi")
+    return df.where(F.col(time_col) == df.agg(F.max(time_col)).scalar())
 
 
 def distinct_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
