@@ -1,4 +1,8 @@
-"""Streams equal batch across restarts and repeats; sinks never lose or duplicate."""
+"""Streams equal batch across restarts and repeats; sinks never lose or duplicate.
+
+Rows built inside a test (polls, prices, leagues, exported seasons) are made up
+for the tests; the rest comes from the stored test tables.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Hand-worked cases for thresholds, nulls, ties and ordering rules."""
+"""Hand-worked cases for thresholds, nulls, ties and ordering rules.
+
+Every input row here (fixtures, polls, prices, incidents, envelopes, picks) is
+made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -282,7 +286,7 @@ def test_team_stat_cleaning(spark):
 
 
 def test_pick_summary_text(spark):
-    # Three settled picks: 1-0 (favourite won), 1-1 (draw), 0-3 (favourite lost).
+    # Three made-up settled picks: 1-0 (favourite won), 1-1 (draw), 0-3 (favourite lost).
     picks = spark.createDataFrame(
         [(1, "H", 1, 0, "Y", "N", "N", "N", "Y"), (2, "A", 1, 1, "D", "N", "Y", "N", "N"),
          (3, "H", 0, 3, "N", "Y", "Y", "Y", "N")],
