@@ -16,7 +16,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pitchside.plans import alerts, boards, form, live, sequences
+from pitchside.plans import alerts, boards, form, live, players, sequences
 from pitchside.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -64,6 +64,11 @@ def test_hot_fixture_holds_a_third_of_each_log(spark, folders):
     form.research_panel_job, form.matchday_panel_job, sequences.goal_timeline_job,
     sequences.red_card_timeline_job, sequences.over15_model_job, live.stat_deltas_job,
     live.stat_lags_job, boards.bookmaker_fallback_odds_job, boards.pending_fixture_loads_job,
+    alerts.favourite_score_timeline_job, form.team_games_job, form.double_chance_value_job,
+    form.research_panel_context_job, sequences.goal_paths_job, sequences.score_state_counts_job,
+    sequences.first_goals_job, sequences.second_goal_gap_job, players.tag_top_scorers_job,
+    players.latest_lineups_and_coaches_job, boards.schedule_board_job, boards.live_odds_board_job,
+    live.latest_poll_stats_job, live.home_pressure_job,
 ], ids=lambda j: j.__name__)
 def test_copies_of_a_hot_fixture_change_nothing(spark, folders, job):
     base, hot_dir, _ = folders
