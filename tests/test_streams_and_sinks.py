@@ -175,3 +175,28 @@ def test_no_batch_plan_has_python_rows_or_pair_products(spark):
         # The only Python in a batch plan is the vectorised ASCII fold of venue names.
         if "ArrowEvalPython" in plan:
             assert job.__name__.startswith("venue"), job.__name__
+
+
+def test_team_stats_stream_restart_equals_batch(spark):
+    from pitchside.sources.ingest import ingest_team_stats
+    from pitchside.streaming.stats import stream_team_stats
+    base = os.path.join(data_root(), "sf0.01")
+    raw = read_table(spark, base, "feed_responses")
+    cut = F.lit(dt.datetime(2025, 1, 1))
+    root = _scratch()
+    raw.where(F.col("polled_at") < cut).write.parquet(f"{root}/src/a")
+
+    def run():
+        stream = spark.readStream.schema(raw.schema).option("recursiveFileLookup", "true") \
+            .parquet(f"{root}/src")
+        run_available_now(stream_team_stats(stream), f"{root}/stats", f"{root}/ckpt")
+
+    run()
+    first = spark.read.parquet(f"{root}/stats").count()
+    raw.where(F.col("polled_at") >= cut).write.parquet(f"{root}/src/b")
+    run()
+    run()
+    want = ingest_team_stats(raw)
+    got = spark.read.parquet(f"{root}/stats").select(*want.columns)
+    assert 0 < first < want.count()
+    assert _rows(got) == _rows(want)
