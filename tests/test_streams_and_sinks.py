@@ -200,3 +200,25 @@ def test_team_stats_stream_restart_equals_batch(spark):
     got = spark.read.parquet(f"{root}/stats").select(*want.columns)
     assert 0 < first < want.count()
     assert _rows(got) == _rows(want)
+
+
+def test_publish_on_change_equals_plain_reading(spark):
+    import pyarrow.parquet as pq
+    from pitchside.streaming.jobs import publish_on_change_stream_job
+    base = os.path.join(data_root(), "sf0.01")
+    polls = pq.read_table(os.path.join(base, "score_snapshots.parquet")).to_pandas()
+    want = []
+    for fixture_id, rows in polls.sort_values("polled_at", kind="stable").groupby("fixture_id"):
+        last = None
+        for r in rows.drop_duplicates("polled_at").itertuples():
+            if any(v is None for v in (r.home_team, r.away_team)) or r.goals_home != r.goals_home \
+                    or r.goals_away != r.goals_away:
+                continue
+            text = f"{r.home_team} {int(r.goals_home)} - {int(r.goals_away)} {r.away_team}"
+            if text != last:
+                want.append((fixture_id, r.polled_at.to_pydatetime(), text))
+            last = text
+    got = [(r.fixture_id, r.polled_at, r.text)
+           for r in publish_on_change_stream_job(spark, base).collect()]
+    assert want
+    assert sorted(got, key=str) == sorted(want, key=str)
