@@ -19,6 +19,11 @@
   never changes.
 - ``todays_board_run`` (every few minutes): today's fixtures replace the
   previous snapshot of the day's board.
+- ``landed_load_run`` (every minute): landed responses are parsed once; ok
+  items go to the item log and bad responses to the quarantine table, and the
+  fixtures (by kick-off date), incident, price, statistics and live-score logs
+  get the rows they do not hold yet; the live set is replaced by the newest
+  poll's fixtures.
 - ``venue_coordinates_run`` (daily): venues without stored coordinates are
   looked up in a gazetteer and the ones found are appended to the stored
   coordinates; the rest stay pending for the next run.
@@ -39,6 +44,8 @@ from pitchside.functions.codes import DEFAULT_AS_OF
 from pitchside.operators.fixtures import current_fixtures, first_load_events
 from pitchside.operators.odds import bookmaker_fallback
 from pitchside.plans import alerts, boards, form, players, sequences, venues
+from pitchside.sources import ingest
+from pitchside.sources.envelopes import parse_envelopes, quarantine
 from pitchside.sources.sinks import append_new_rows, read_if_exists, read_latest, write_version
 from pitchside.sources.tables import read_table
 
@@ -146,3 +153,31 @@ def venue_coordinates_run(spark: SparkSession, base_dir: str, store_root: str,
         F.col("latitude").isNotNull())
     append_new_rows(spark, found, path, venues.VENUE_KEYS)
     return {"venue_coordinates": path}
+
+
+def landed_load_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Load the landed feed responses into the item, quarantine and typed logs."""
+    root = _root(store_root)
+    raw = read_table(spark, base_dir, "feed_responses")
+    parsed = parse_envelopes(raw)
+    paths = {name: f"{root}/{name}" for name in (
+        "items", "quarantine", "fixtures_log", "events_log", "odds_log", "stats_log",
+        "score_snapshots", "live_set")}
+    append_new_rows(spark, parsed.where(F.col("status") == "ok"), paths["items"],
+                    ["response_id", "item_no"])
+    append_new_rows(spark, quarantine(parsed), paths["quarantine"], ["response_id"])
+    fixtures = ingest.ingest_fixtures(raw)
+    append_new_rows(spark, fixtures.withColumn("kickoff_date", F.to_date("fixture_date")),
+                    paths["fixtures_log"], ["fixture_id", "polled_at"], ["kickoff_date"])
+    append_new_rows(spark, ingest.ingest_events(raw), paths["events_log"],
+                    ["fixture_id", "polled_at", "event_seq"])
+    odds = ingest.ingest_match_odds(raw)
+    if not odds.isEmpty():
+        append_new_rows(spark, odds, paths["odds_log"], ["fixture_id", "bookmaker_id", "polled_at"])
+    append_new_rows(spark, ingest.ingest_team_stats(raw), paths["stats_log"],
+                    ["fixture_id", "team_id", "polled_at"])
+    scores = ingest.live_scores(fixtures, read_table(spark, base_dir, "league_seasons"))
+    append_new_rows(spark, scores, paths["score_snapshots"], ["fixture_id", "polled_at"])
+    stored = spark.read.parquet(paths["score_snapshots"])
+    paths["live_set"] = write_version(ingest.live_set(stored), paths["live_set"])
+    return paths

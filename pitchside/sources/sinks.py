@@ -52,8 +52,8 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     Re-running a load, or running it after a crash that left some of its rows
     stored, adds each keyed row once. Only the key columns of the stored log
     are read (an anti-join), and new files are added beside the old ones, so
-    the plan never overwrites what it reads. Rows of ``df`` must be unique on
-    ``keys``.
+    the plan never overwrites what it reads. All rows of one key must come in
+    the same load (copies of a row are then kept as they came).
     """
     stored = read_if_exists(spark, path)
     if stored is not None:

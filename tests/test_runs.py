@@ -132,3 +132,27 @@ def test_venue_coordinates_run_keeps_unfound_venues_pending(spark, base, store):
     pending = venues.pending_venues(current, stored)
     assert pending.join(stored, "fixture_venue_id", "left_semi").count() == 0
     assert pending.count() > 0
+
+
+def test_landed_load_run_stores_each_row_once(spark, base, store):
+    from pyspark.sql import functions as F
+    from pitchside.plans import loads
+    from pitchside.sources import ingest
+    paths = runs.landed_load_run(spark, base, store)
+    runs.landed_load_run(spark, base, store)
+    raw = read_table(spark, base, "feed_responses")
+    checks = [("fixtures_log", ingest.ingest_fixtures(raw)),
+              ("events_log", ingest.ingest_events(raw)),
+              ("odds_log", ingest.ingest_match_odds(raw)),
+              ("stats_log", ingest.ingest_team_stats(raw)),
+              ("score_snapshots", loads.ingest_live_scores_job(spark, base))]
+    for name, want in checks:
+        got = spark.read.parquet(paths[name])
+        assert _bag(got, want.columns) == _bag(want), name
+    parsed = loads.parse_feed_envelopes_job(spark, base)
+    items = spark.read.parquet(paths["items"])
+    assert items.count() == parsed.where(F.col("status") == "ok").count()
+    bad = parsed.where(F.col("status") == "error").select("response_id")
+    assert _bag(spark.read.parquet(paths["quarantine"]), ["response_id"]) == _bag(bad)
+    live = read_latest(spark, f"{store}/live_set")
+    assert _bag(live) == _bag(ingest.live_set(loads.ingest_live_scores_job(spark, base)))
