@@ -61,11 +61,12 @@ def live_alert_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[
                                                                      "league_name"])
     log = f"{root}/alerts_log"
     append_new_rows(spark, rows.withColumn("alert_date", F.to_date("polled_at")), log,
-                    ["fixture_id", "polled_at"], ["alert_date"])
+                    ["fixture_id", "polled_at"], ["alert_date"], since="polled_at")
     scores = read_table(spark, base_dir, "score_snapshots")
     stored = spark.read.parquet(log).drop("alert_date")
     outbox = f"{root}/alert_outbox"
-    append_new_rows(spark, alerts.publishable(stored, scores), outbox, ["fixture_id", "polled_at"])
+    append_new_rows(spark, alerts.publishable(stored, scores), outbox, ["fixture_id", "polled_at"],
+                    since="polled_at")
     return {"alerts_log": log, "alert_outbox": outbox}
 
 
@@ -168,16 +169,19 @@ def landed_load_run(spark: SparkSession, base_dir: str, store_root: str) -> dict
     append_new_rows(spark, quarantine(parsed), paths["quarantine"], ["response_id"])
     fixtures = ingest.ingest_fixtures(raw)
     append_new_rows(spark, fixtures.withColumn("kickoff_date", F.to_date("fixture_date")),
-                    paths["fixtures_log"], ["fixture_id", "polled_at"], ["kickoff_date"])
+                    paths["fixtures_log"], ["fixture_id", "polled_at"], ["kickoff_date"],
+                    since="polled_at")
     append_new_rows(spark, ingest.ingest_events(raw), paths["events_log"],
-                    ["fixture_id", "polled_at", "event_seq"])
+                    ["fixture_id", "polled_at", "event_seq"], since="polled_at")
     odds = ingest.ingest_match_odds(raw)
     if not odds.isEmpty():
-        append_new_rows(spark, odds, paths["odds_log"], ["fixture_id", "bookmaker_id", "polled_at"])
+        append_new_rows(spark, odds, paths["odds_log"], ["fixture_id", "bookmaker_id", "polled_at"],
+                        since="polled_at")
     append_new_rows(spark, ingest.ingest_team_stats(raw), paths["stats_log"],
-                    ["fixture_id", "team_id", "polled_at"])
+                    ["fixture_id", "team_id", "polled_at"], since="polled_at")
     scores = ingest.live_scores(fixtures, read_table(spark, base_dir, "league_seasons"))
-    append_new_rows(spark, scores, paths["score_snapshots"], ["fixture_id", "polled_at"])
+    append_new_rows(spark, scores, paths["score_snapshots"], ["fixture_id", "polled_at"],
+                    since="polled_at")
     stored = spark.read.parquet(paths["score_snapshots"])
     paths["live_set"] = write_version(ingest.live_set(stored), paths["live_set"])
     return paths

@@ -46,7 +46,7 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_new_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str] | None = None) -> None:
+                    partition_by: list[str] | None = None, since: str | None = None) -> None:
     """Append the rows of ``df`` whose ``keys`` the log at ``path`` does not hold yet.
 
     Re-running a load, or running it after a crash that left some of its rows
@@ -54,9 +54,18 @@ def append_new_rows(spark: SparkSession, df: DataFrame, path: str, keys: list[st
     are read (an anti-join), and new files are added beside the old ones, so
     the plan never overwrites what it reads. All rows of one key must come in
     the same load (copies of a row are then kept as they came).
+
+    ``since`` names a time column that is one of the keys: a stored row can then
+    only match a new one at or after the batch's earliest time, so only stored
+    rows from then on are read (the bound is a scalar subquery that reaches the
+    Parquet scan) and the anti-join's cost follows the batch, not the history.
     """
+    if since is not None and since not in keys:
+        raise ValueError(f"since column {since!r} must be one of the keys {keys}")
     stored = read_if_exists(spark, path)
     if stored is not None:
+        if since is not None:
+            stored = stored.where(F.col(since) >= df.agg(F.min(since)).scalar())
         df = df.join(stored.select(*keys).distinct(), keys, "left_anti")
     append_table(df, path, partition_by)
 

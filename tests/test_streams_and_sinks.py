@@ -10,6 +10,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitchside.operators.fixtures import league_dim
@@ -222,3 +223,20 @@ def test_publish_on_change_equals_plain_reading(spark):
            for r in publish_on_change_stream_job(spark, base).collect()]
     assert want
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_append_new_rows_bounded_by_batch_time(spark):
+    from pitchside.sources.sinks import append_new_rows
+    path = f"{_scratch()}/log"
+    schema = "fixture_id long, polled_at timestamp_ntz, goals int"
+    # Made-up log rows: fixture 1 polled at minutes 0 and 2, then a batch that
+    # repeats minute 2 and adds minute 4.
+    append_new_rows(spark, spark.createDataFrame([(1, ts(0, 0), 0), (1, ts(0, 2), 1)], schema),
+                    path, ["fixture_id", "polled_at"], since="polled_at")
+    batch = spark.createDataFrame([(1, ts(0, 2), 1), (1, ts(0, 4), 1)], schema)
+    append_new_rows(spark, batch, path, ["fixture_id", "polled_at"], since="polled_at")
+    append_new_rows(spark, batch, path, ["fixture_id", "polled_at"], since="polled_at")
+    assert _rows(spark.read.parquet(path)) == _rows(spark.createDataFrame(
+        [(1, ts(0, 0), 0), (1, ts(0, 2), 1), (1, ts(0, 4), 1)], schema))
+    with pytest.raises(ValueError):
+        append_new_rows(spark, batch, path, ["fixture_id"], since="polled_at")
