@@ -49,6 +49,7 @@ def follower_churn(snapshots: DataFrame, prev_date: str = DEFAULT_PREV_DATE,
 
 
 def follower_churn_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Followers labelled New, Lost or Current between the two latest snapshots."""
     return follower_churn(read_table(spark, base_dir, "follower_snapshots"))
 
 

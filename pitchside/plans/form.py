@@ -227,6 +227,7 @@ def result_by_form(panel: DataFrame) -> DataFrame:
 
 
 def result_by_form_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Result frequencies given place and form points, from the 100-day training panel."""
     return result_by_form(research_panel_from_tables(spark, base_dir))
 
 
@@ -251,6 +252,7 @@ def form_points_histogram(panel: DataFrame) -> DataFrame:
 
 
 def form_points_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training-panel team-games counted by form points."""
     return form_points_histogram(research_panel_from_tables(spark, base_dir))
 
 
@@ -262,6 +264,7 @@ def result_by_form_gap(panel: DataFrame) -> DataFrame:
 
 
 def result_by_form_gap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home result frequencies given the home-minus-away form gap."""
     return result_by_form_gap(research_panel_from_tables(spark, base_dir))
 
 
@@ -272,6 +275,7 @@ def form_matchup_model(panel: DataFrame) -> DataFrame:
 
 
 def form_matchup_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Home result frequencies given home form and the form gap (the scoring model)."""
     return form_matchup_model(research_panel_from_tables(spark, base_dir))
 
 
@@ -324,6 +328,7 @@ def over15_by_halftime(panel: DataFrame) -> DataFrame:
 
 
 def over15_by_halftime_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Over-1.5 frequencies for home sides scoreless at half time."""
     return over15_by_halftime(research_panel_from_tables(spark, base_dir))
 
 
@@ -334,6 +339,7 @@ def result_by_streak(panel: DataFrame, skip_first: int = 3) -> DataFrame:
 
 
 def result_by_streak_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Result frequencies given place and the previous three results."""
     return result_by_streak(research_panel_from_tables(spark, base_dir))
 
 
@@ -346,6 +352,7 @@ def result_by_streak_clean_sheets(panel: DataFrame, skip_first: int = 3,
 
 
 def result_by_streak_clean_sheets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streak model for level 1-2 teams that conceded nothing in their previous three games."""
     return result_by_streak_clean_sheets(research_panel_from_tables(spark, base_dir))
 
 
@@ -380,6 +387,7 @@ def outcome_by_recent_goals(panel: DataFrame, max_level: int = 2, max_scored_sum
 
 
 def outcome_by_recent_goals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five recent-goals frequency tables for level 1-2 leagues, stacked."""
     return outcome_by_recent_goals(research_panel_from_tables(spark, base_dir))
 
 
@@ -400,6 +408,7 @@ def hot_cold_teams(today_panel: DataFrame, cold: int = 0, hot: int = 6,
 
 
 def hot_cold_teams_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Today's level 1-2 teams with no goals or at least six in their last three games."""
     return hot_cold_teams(matchday_panel_from_tables(spark, base_dir))
 
 
@@ -418,6 +427,7 @@ def attack_vs_defence(teams: DataFrame) -> DataFrame:
 
 
 def attack_vs_defence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Today's hot attacks paired with the opponent's leaky defence."""
     return attack_vs_defence(hot_cold_teams(matchday_panel_from_tables(spark, base_dir)))
 
 
@@ -446,6 +456,7 @@ def form_sheet(today_panel: DataFrame, last_n: int = 10) -> DataFrame:
 
 
 def form_sheet_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per team playing today with its last ten results, last game, level and standing."""
     return form_sheet(matchday_panel_from_tables(spark, base_dir))
 
 
@@ -461,6 +472,7 @@ def league_goal_average(current: DataFrame, as_of: str = DEFAULT_AS_OF, days: in
 
 
 def league_goal_average_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean goals and match count per league over the last 60 days of finished fixtures."""
     cur = current_fixtures(read_table(spark, base_dir, "fixtures"))
     return league_goal_average(cur)
 
@@ -481,6 +493,7 @@ def league_scoring_profile(games: DataFrame) -> DataFrame:
 
 
 def league_scoring_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per league, mean, sum, median and maximum goals for and against per team-game."""
     cur = current_fixtures(read_table(spark, base_dir, "fixtures"))
     return league_scoring_profile(team_games(cur, DEFAULT_AS_OF, 100))
 

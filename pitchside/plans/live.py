@@ -101,6 +101,7 @@ def stat_lags(aligned: DataFrame) -> DataFrame:
 
 
 def stat_lags_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each team's counters next to their values at the previous poll."""
     return stat_lags(aligned_from_tables(spark, base_dir))
 
 
@@ -111,6 +112,7 @@ def latest_poll_stats(aligned: DataFrame) -> DataFrame:
 
 
 def latest_poll_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Aligned team statistics at the newest poll."""
     return latest_poll_stats(aligned_from_tables(spark, base_dir))
 
 
@@ -131,6 +133,7 @@ def home_pressure(stats: DataFrame, scores: DataFrame, as_of: str = DEFAULT_AS_O
 
 
 def home_pressure_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recent kick-offs trailing 0-1 at home with at least three home shots on goal."""
     return home_pressure(read_table(spark, base_dir, "stat_snapshots"),
                          read_table(spark, base_dir, "score_snapshots"))
 

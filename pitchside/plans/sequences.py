@@ -71,6 +71,7 @@ def goal_minute_histogram(goals: DataFrame) -> DataFrame:
 
 
 def goal_minute_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches counted by the minute of their first goal."""
     return goal_minute_histogram(goals_from_tables(spark, base_dir))
 
 
@@ -80,6 +81,7 @@ def score_state_counts(goals: DataFrame) -> DataFrame:
 
 
 def score_state_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches passing through each score at each goal number."""
     return score_state_counts(goals_from_tables(spark, base_dir))
 
 
@@ -160,6 +162,7 @@ def red_card_timeline(incidents: DataFrame) -> DataFrame:
 
 
 def red_card_timeline_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered goals and sendings-off of every match with a sending-off."""
     return red_card_timeline(first_load_events(read_table(spark, base_dir, "match_events")))
 
 
@@ -176,6 +179,7 @@ def goal_after_red(timeline: DataFrame, nth: int = 2, before: int = 70) -> DataF
 
 
 def goal_after_red_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Matches with and without a goal after a second sending-off before minute 70."""
     return goal_after_red(red_card_timeline_job(spark, base_dir))
 
 
@@ -200,6 +204,7 @@ def first_goals_from_tables(spark: SparkSession, base_dir: str, as_of: str = DEF
 
 
 def first_goals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First goal of each priced finished match with prices and final goal total."""
     return first_goals_from_tables(spark, base_dir)
 
 
@@ -233,6 +238,7 @@ def over15_model(firsts: DataFrame, keep_zero_cells: bool = False, width: int =
 
 
 def over15_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first-goal model: over-1.5 hit rates by price basis, side, bucket and price."""
     return over15_model(first_goals_from_tables(spark, base_dir))
 
 
@@ -257,6 +263,7 @@ def over15_signals(model: DataFrame, goals: DataFrame, current: DataFrame, store
 
 
 def over15_signals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live one-goal matches that hit a strong cell of the first-goal model."""
     cur = current_fixtures(read_table(spark, base_dir, "fixtures"))
     goals = goal_timeline(first_load_events(read_table(spark, base_dir, "match_events")), cur)
     odds = bookmaker_fallback(read_table(spark, base_dir, "match_odds"))

@@ -25,6 +25,7 @@ def venue_addresses(current: DataFrame) -> DataFrame:
 
 
 def venue_addresses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct named venues with ASCII-folded addresses for coordinate lookup."""
     return venue_addresses(current_fixtures(read_table(spark, base_dir, "fixtures")))
 
 
