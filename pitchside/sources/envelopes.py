@@ -90,10 +90,12 @@ def request_param(name: str) -> Column:
 def instant(text: Column) -> Column:
     """An ISO-8601 instant with offset as a zone-less UTC timestamp.
 
-    The text is parsed as an instant and rendered in the session zone, which
-    the jobs set to UTC.
+    The text is parsed as an instant, shifted to its UTC wall-clock time and
+    stored zone-less, so the result is the same whatever the session zone.
+    Text that is not an instant gives null.
     """
-    return F.try_to_timestamp(text).cast("timestamp_ntz")
+    parsed = F.try_to_timestamp(text)
+    return F.to_utc_timestamp(parsed, F.current_timezone()).cast("timestamp_ntz")
 
 
 def flatten_structs(df: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:

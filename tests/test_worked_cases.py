@@ -314,3 +314,19 @@ def test_dimension_broadcast_only_within_bound(spark):
         assert fact.join(bounded_broadcast(dim, max_rows=2), "league_id", "left").count() == 1000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_instants_stored_as_utc_in_any_session_zone(spark):
+    from pitchside.sources.envelopes import instant
+    # Made-up kick-off texts with offsets, one at a daylight-saving switch.
+    df = spark.createDataFrame([("2025-05-31T18:00:00+02:00",), ("2025-01-15T23:30:00-05:00",),
+                                ("2025-03-30T01:30:00+00:00",), ("not a time",)], "t string")
+    want = [dt.datetime(2025, 5, 31, 16, 0), dt.datetime(2025, 1, 16, 4, 30),
+            dt.datetime(2025, 3, 30, 1, 30), None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Europe/Rome", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert [r[0] for r in df.select(instant(F.col("t"))).collect()] == want, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
