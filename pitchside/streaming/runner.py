@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.codes import EVENT_TS
 
-__all__ = ["EVENT_TS", "table_stream", "with_event_time", "run_available_now"]
+__all__ = ["EVENT_TS", "table_stream", "utc_instant", "with_event_time", "run_available_now"]
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -24,10 +24,21 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None,
     return reader.parquet(folder)
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """A zone-less UTC wall-clock time as the instant it names (microseconds kept)."""
+    return F.make_timestamp(F.year(wall_clock), F.month(wall_clock), F.dayofmonth(wall_clock),
+                            F.hour(wall_clock), F.minute(wall_clock),
+                            F.extract(F.lit("SECOND"), wall_clock), F.lit("UTC"))
+
+
 def with_event_time(df: DataFrame, time_col: str = "polled_at", delay: str | None = None) -> DataFrame:
     """Add the event-time column (the zone-less poll time read as a UTC instant)
-    and, with ``delay``, a watermark allowing that much lateness."""
-    out = df.withColumn(EVENT_TS, F.col(time_col).cast("timestamp"))
+    and, with ``delay``, a watermark allowing that much lateness.
+
+    The instant is built from the time's fields in UTC, so it is exact whatever
+    the session zone, also across daylight-saving switches.
+    """
+    out = df.withColumn(EVENT_TS, utc_instant(F.col(time_col)))
     return out.withWatermark(EVENT_TS, delay) if delay else out
 
 

@@ -330,3 +330,20 @@ def test_instants_stored_as_utc_in_any_session_zone(spark):
             assert [r[0] for r in df.select(instant(F.col("t"))).collect()] == want, tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_event_time_is_the_utc_instant_in_any_session_zone(spark):
+    from pitchside.streaming.runner import utc_instant
+    # Made-up poll times, two of them inside daylight-saving switches in Rome.
+    polls = [dt.datetime(2025, 5, 31, 16, 0), dt.datetime(2025, 3, 30, 2, 30, 5, 123456),
+             dt.datetime(2025, 10, 26, 1, 30, 59, 999999)]
+    df = spark.createDataFrame([(p,) for p in polls], "polled_at timestamp_ntz")
+    want = [int((p - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1)) for p in polls]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Europe/Rome", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got = [r[0] for r in df.select(F.unix_micros(utc_instant(F.col("polled_at")))).collect()]
+            assert got == want, tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
