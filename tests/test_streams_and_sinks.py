@@ -240,3 +240,33 @@ def test_append_new_rows_bounded_by_batch_time(spark):
         [(1, ts(0, 0), 0), (1, ts(0, 2), 1), (1, ts(0, 4), 1)], schema))
     with pytest.raises(ValueError):
         append_new_rows(spark, batch, path, ["fixture_id"], since="polled_at")
+
+
+def test_load_events_once_stream_restart_keeps_first_loads(spark):
+    from pitchside.operators.fixtures import first_load_events
+    from pitchside.streaming.loads import EVENT_COLUMNS, stream_load_events_once
+    base = os.path.join(data_root(), "sf0.01")
+    events = read_table(spark, base, "match_events")
+    cut = F.lit(dt.datetime(2025, 1, 1))
+    root = _scratch()
+    events.where(F.col("polled_at") < cut).coalesce(1).write.parquet(f"{root}/src/a")
+
+    def run():
+        stream = (spark.readStream.schema(events.schema).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", "1").parquet(f"{root}/src"))
+        run_available_now(stream_load_events_once(stream), f"{root}/out", f"{root}/ckpt")
+
+    run()
+    events.where(F.col("polled_at") >= cut).coalesce(1).write.parquet(f"{root}/src/b")
+    # A made-up poll two days after the last one: it only moves the watermark on,
+    # releasing the buffered fixtures; its own row stays buffered.
+    newest = events.agg(F.max("polled_at")).first()[0]
+    (events.limit(1).withColumn("fixture_id", F.lit(-1).cast("long"))
+     .withColumn("polled_at", F.lit(newest + dt.timedelta(days=2)))
+     .coalesce(1).write.parquet(f"{root}/src/c"))
+    run()
+    run()
+    want = first_load_events(events).select(*EVENT_COLUMNS)
+    got = spark.read.parquet(f"{root}/out").select(*EVENT_COLUMNS)
+    assert want.count() > 0
+    assert _rows(got) == _rows(want)
