@@ -270,3 +270,39 @@ def test_load_events_once_stream_restart_keeps_first_loads(spark):
     got = spark.read.parquet(f"{root}/out").select(*EVENT_COLUMNS)
     assert want.count() > 0
     assert _rows(got) == _rows(want)
+
+
+def test_stat_deltas_stream_restart_equals_batch(spark):
+    from pitchside.plans import live
+    from pitchside.streaming.stats import stream_stat_deltas
+    base = os.path.join(data_root(), "sf0.01")
+    stats = read_table(spark, base, "stat_snapshots")
+    scores = read_table(spark, base, "score_snapshots")
+    cut = F.lit(dt.datetime(2025, 1, 1))
+    root = _scratch()
+    newest = scores.agg(F.max("polled_at")).first()[0]
+    for name, table in (("stats", stats), ("scores", scores)):
+        table.where(F.col("polled_at") < cut).coalesce(1).write.parquet(f"{root}/{name}/a")
+
+    def run():
+        def stream(name, table):
+            return (spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+                    .option("maxFilesPerTrigger", "1").parquet(f"{root}/{name}"))
+        out = stream_stat_deltas(stream("stats", stats), stream("scores", scores),
+                                 delay="10 minutes")
+        run_available_now(out, f"{root}/out", f"{root}/ckpt")
+
+    run()
+    for name, table in (("stats", stats), ("scores", scores)):
+        table.where(F.col("polled_at") >= cut).coalesce(1).write.parquet(f"{root}/{name}/b")
+        # A made-up poll two days after the last one: it only moves the watermark on.
+        (table.limit(1).withColumn("fixture_id", F.lit(-1).cast("long"))
+         .withColumn("polled_at", F.lit(newest + dt.timedelta(days=2)))
+         .coalesce(1).write.parquet(f"{root}/{name}/c"))
+    run()
+    run()
+    cols = ["fixture_id", "team_id", "polled_at"] + [f"d_{c}" for c in live.DELTA_COUNTERS]
+    want = live.stat_deltas_job(spark, base).select(*cols)
+    got = spark.read.parquet(f"{root}/out").where(~F.col("late")).select(*cols)
+    assert want.count() > 0
+    assert _rows(got) == _rows(want)
