@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.samples import bounded_sample, held_out
@@ -75,7 +75,7 @@ class Machine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[places] @ values + pairs, -30, 30))))
 
 
-def fit_machine(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], passes: int = 12,
+def fit_machine(rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int], passes: int = 8,
                 rate: float = 0.1, decay: float = 1e-4) -> Machine:
     """Fits by stochastic gradient descent with a step size for each weight (AdaGrad).
 
@@ -117,27 +117,25 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = SAMPLE) -> Machine:
                         for x, y in zip(rows["places"], rows["values"])], rows["quality"].tolist())
 
 
-def score_quality(docs: DataFrame, machine: Machine) -> DataFrame:
-    """``docs`` with a column ``quality_score`` from 0 to 1, higher for better texts; other columns stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+def quality_score(spark: SparkSession, machine: Machine) -> Column:
+    """The quality of the column ``text`` from 0 to 1, higher for better texts; null texts count as empty."""
+    shared = spark.sparkContext.broadcast(machine)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(*features(text)) for text in texts], dtype=float)
 
-    return docs.withColumn("quality_score", score("text"))
+    return score("text")
 
 
 def quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     machine = fit(docs, read_table(spark, base_dir, "labels").where(~held_out(4, 2)))
-    return score_quality(docs, machine).select(
-        "doc_id", held_out(4, 2).alias("held_out"), F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= THRESHOLD).cast("int").alias("predicted"))
+    return docs.select("doc_id", held_out(4, 2).alias("held_out"), quality_score(spark, machine).alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_poor_documents(docs: DataFrame, known: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those scored below the threshold by a machine fitted on ``known`` and ``labels``."""
-    return (score_quality(docs, fit(known, labels)).where(F.col("quality_score") >= THRESHOLD)
-            .select(*[docs[c] for c in docs.columns]))
+    return docs.where(quality_score(docs.sparkSession, fit(known, labels)) >= THRESHOLD)

@@ -113,12 +113,19 @@ def masked(text: str, mask: str) -> str:
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced; null texts and all other columns stay."""
+    """``docs`` with every secret in ``text`` replaced, and ``n_chars``, if there, set anew where a text changed.
+
+    Null texts and all other columns stay.
+    """
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
         return pd.Series([None if text is None else masked(text, mask) for text in texts], dtype=object)
 
-    return docs.withColumn("text", clean("text"))
+    if "n_chars" not in docs.columns:
+        return docs.withColumn("text", clean("text"))
+    n_chars = F.col("n_chars") + F.coalesce(F.char_length("new.text") - F.char_length("text"), F.lit(0))
+    return (docs.withColumn("new", F.struct(clean("text").alias("text")))
+            .withColumns({"text": F.col("new.text"), "n_chars": n_chars}).select(*docs.columns))
 
 
 def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
