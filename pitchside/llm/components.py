@@ -2,8 +2,8 @@
 
 Both steps only ever look at a node's smallest neighbour, which a partial
 aggregate finds before the shuffle, so a node with very many neighbours never
-gathers them in one task. The links of each round are checkpointed in the
-session's shared checkpoint folder: a lost executor costs one round at most.
+gathers them in one task. The links of each round are stored in the session's
+shared checkpoint folder: a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchside.llm.stored import stored
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Ties every larger neighbour of a node to the smallest one of node and neighbours."""
@@ -36,14 +38,13 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     difference, and a node that is linked with nothing but itself has no row.
     Links with a null end are ignored. No links give an empty result.
     """
-    links = (links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("high") > F.col("low")))
-             .distinct().checkpoint())
+    links = stored(links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+                   .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
     state = None
     while True:
         now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if now == state or not now[0]:
             break
-        state, links = now, _small_star(_large_star(links)).checkpoint()
+        state, links = now, stored(_small_star(_large_star(links)), "links")
     return (links.select(F.col("high").alias("node"), F.col("low").alias("component"))
             .unionByName(links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()))

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchside.llm.stored import stored
 from pitchside.operators.dims import bounded_broadcast
 from pitchside.sources.tables import read_table
 
@@ -110,11 +111,11 @@ def distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """kind, key and new, a surrogate of its own, for each row of ``entities`` (kind, key), which are distinct."""
     drawn = entities.withColumn("attempt", F.lit(0))
     for _ in range(ROUNDS):
-        drawn = drawn.withColumn("new", surrogate(F.col("kind"), F.col("key"), F.col("attempt"), secret)).checkpoint()
+        drawn = stored(drawn.withColumn("new", surrogate(F.col("kind"), F.col("key"), F.col("attempt"), secret)), "surrogates")
         shared = F.row_number().over(Window.partitionBy("kind", "new").orderBy("attempt", "key")) > 1
         real = drawn.select("kind", F.col("key").alias("new"), F.lit(True).alias("is_real"))
-        checked = (drawn.join(real, ["kind", "new"], "left")
-                   .withColumn("again", shared | F.coalesce("is_real", F.lit(False)))).checkpoint()
+        checked = stored(drawn.join(real, ["kind", "new"], "left").withColumn(
+            "again", shared | F.coalesce("is_real", F.lit(False))), "surrogates")
         if checked.where("again").isEmpty():
             return drawn.drop("attempt")
         drawn = checked.select("kind", "key", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
