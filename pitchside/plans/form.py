@@ -66,7 +66,8 @@ def team_games_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _own_price(games: DataFrame, stored_odds: DataFrame) -> DataFrame:
-    prices = stored_odds.select("fixture_id", F.col("home").alias("_ph"), F.col("away").alias("_pa"))
+    prices = stored_odds.select("fixture_id", F.col("home").alias("_ph"), F.col("away").alias("_pa"),
+                                F.lit(True).alias("is_priced"))
     return (games.join(prices, "fixture_id", "left")
             .withColumn("own_price", F.when(F.col("game_place") == "H", F.col("_ph"))
                         .otherwise(F.col("_pa")))
@@ -161,12 +162,13 @@ MATCHDAY_COLUMNS = ["team_id", "fixture_id", "games_order", "game_place", "resul
 def matchday_panel(current: DataFrame, leagues: DataFrame, stored_odds: DataFrame,
                    standings: DataFrame, as_of: str = DEFAULT_AS_OF, days: int | None = 60,
                    max_order: int = 10) -> DataFrame:
-    """Scoring panel: each team playing today, its recent finished games plus today's row.
+    """Scoring panel: each team playing today, its recent finished games plus today's fixtures.
 
-    Ordinals and the previous game are computed on the whole recent history;
-    rows with ``games_order > max_order`` are then cut, and the streak, form
-    points and goal sums are computed on the kept rows only. A fixture played
-    today appears once, as today's row (games_order 0).
+    Every fixture of today has ``games_order`` 0, null goals and a null result,
+    even if it has finished. Finished games of earlier days count from 1, the
+    newest. Rows with ``games_order > max_order`` are cut. The streak, form points
+    and goal sums then come from the three games that follow in that order, which
+    are games 1 to 3 for each of today's fixtures.
     """
     today = current.where(F.to_date("fixture_date") == as_of_date(as_of))
     today_sides = _sides(today).select(
@@ -178,25 +180,24 @@ def matchday_panel(current: DataFrame, leagues: DataFrame, stored_odds: DataFram
         F.lit(True).alias("is_today"))
     playing = today_sides.select("team_id").distinct()
     history = (team_games(current, as_of, days)
-               .join(today.select("fixture_id"), "fixture_id", "left_anti")
+               .where(F.to_date("fixture_date") < as_of_date(as_of))
                .join(playing, "team_id", "left_semi")
                .withColumn("is_today", F.lit(False)))
     rows = history.unionByName(today_sides.select(*history.columns))
-    wd = Window.partitionBy("team_id").orderBy(F.col("is_today").desc(),
-                                               F.col("fixture_date").desc(),
-                                               F.col("fixture_id").desc())
-    w_all = team_window()
+    newest_first = Window.partitionBy("team_id", "is_today").orderBy(F.desc("fixture_date"), F.desc("fixture_id"))
+    rows = rows.withColumn("games_order", F.when(F.col("is_today"), 0).otherwise(F.row_number().over(newest_first)))
+    by_order = Window.partitionBy("team_id").orderBy("games_order")
+    rows = rows.withColumn("days_since_last_game", whole_hours_days(
+        F.col("fixture_date"), F.max("fixture_date").over(by_order.rangeBetween(1, 1)))).where(
+        F.col("games_order") <= max_order)
+    three = by_order.rangeBetween(1, 3)
+    results = F.collect_list("result").over(three)
+    total = lambda column: F.when(F.count(column).over(three) == 3, F.sum(column).over(three)).cast("int")
     rows = rows.withColumns({
-        "games_order": (F.row_number().over(wd) - 1).cast("int"),
-        "days_since_last_game": whole_hours_days(F.col("fixture_date"),
-                                                 F.lag("fixture_date").over(w_all)),
-    }).where(F.col("games_order") <= max_order)
-    w = team_window()
-    rows = rows.withColumns({
-        "res_streak": previous_results_text("result", w, 3),
-        "sum_pts": guarded_previous_sum("pts", w, 3),
-        "last3_scored": guarded_previous_sum("goals_for", w, 3),
-        "last3_conceded": guarded_previous_sum("goals_against", w, 3),
+        "res_streak": F.concat(*[F.coalesce(F.get(results, F.lit(i)), F.lit("NA")) for i in range(3)]),
+        "sum_pts": total("pts"),
+        "last3_scored": total("goals_for"),
+        "last3_conceded": total("goals_against"),
     })
     table = standings.dropDuplicates(["league_id", "team_id"]).select(
         "league_id", "team_id", "rank", "points")
@@ -291,7 +292,7 @@ def double_chance_value(model: DataFrame, today_panel: DataFrame) -> DataFrame:
     """
     rows = today_panel.where((F.col("games_order") == 0)
                              & F.col("fixture_status_short").isin(*SCORABLE_STATUSES)
-                             & F.col("own_price").isNotNull())
+                             & F.col("is_priced"))
     pairs = _home_away(rows, "inner")
     losses = bounded_broadcast(model.where(F.col("result") == "L").select(
         F.col("home_pts").alias("m_home_pts"), F.col("pts_diff").alias("m_pts_diff"),
@@ -686,31 +687,29 @@ rows_all AS (
   SELECT fixture_id, team_id, opponent_id, league_id, fixture_date, NULL AS fixture_status_short,
          game_place, goals_for, goals_against, result, pts, false AS is_today
   FROM tg WHERE team_id IN (SELECT team_id FROM today_sides)
-    AND fixture_id NOT IN (SELECT fixture_id FROM today)
+    AND CAST(fixture_date AS DATE) < DATE '2025-05-31'
   UNION ALL
   SELECT fixture_id, team_id, opponent_id, league_id, fixture_date, fixture_status_short,
          game_place, NULL, NULL, NULL, NULL, true FROM today_sides),
 ordered AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY team_id
-              ORDER BY is_today DESC, fixture_date DESC, fixture_id DESC) - 1 AS INTEGER) AS games_order
+  SELECT *, CAST(CASE WHEN is_today THEN 0 ELSE row_number() OVER (PARTITION BY team_id, is_today
+              ORDER BY fixture_date DESC, fixture_id DESC) END AS INTEGER) AS games_order
   FROM rows_all),
 kept AS (SELECT * FROM ordered WHERE games_order <= 10),
 md AS (
   SELECT k.*,
-    coalesce(lag(result, 1) OVER (PARTITION BY team_id ORDER BY fixture_date, fixture_id), 'NA')
-    || coalesce(lag(result, 2) OVER (PARTITION BY team_id ORDER BY fixture_date, fixture_id), 'NA')
-    || coalesce(lag(result, 3) OVER (PARTITION BY team_id ORDER BY fixture_date, fixture_id), 'NA')
-      AS res_streak,
-    CAST(CASE WHEN count(pts) OVER (""" + _PREV3 + """) = 3 THEN sum(pts) OVER (""" + _PREV3 + """)
-         END AS INTEGER) AS sum_pts,
-    CAST(CASE WHEN count(goals_for) OVER (""" + _PREV3 + """) = 3
-              THEN sum(goals_for) OVER (""" + _PREV3 + """) END AS INTEGER) AS last3_scored,
-    CAST(CASE WHEN count(goals_against) OVER (""" + _PREV3 + """) = 3
-              THEN sum(goals_against) OVER (""" + _PREV3 + """) END AS INTEGER) AS last3_conceded,
+    coalesce(g1.result, 'NA') || coalesce(g2.result, 'NA') || coalesce(g3.result, 'NA') AS res_streak,
+    CAST(g1.pts + g2.pts + g3.pts AS INTEGER) AS sum_pts,
+    CAST(g1.goals_for + g2.goals_for + g3.goals_for AS INTEGER) AS last3_scored,
+    CAST(g1.goals_against + g2.goals_against + g3.goals_against AS INTEGER) AS last3_conceded,
     s.rank, s.points, lv.league_level,
-    CASE WHEN game_place = 'H' THEN o.home ELSE o.away END AS own_price, o.away AS away_price
-  FROM kept k LEFT JOIN standings s USING (league_id, team_id) LEFT JOIN lv USING (league_id)
-  LEFT JOIN odds o USING (fixture_id))
+    CASE WHEN k.game_place = 'H' THEN o.home ELSE o.away END AS own_price, o.away AS away_price
+  FROM kept k
+  LEFT JOIN kept g1 ON g1.team_id = k.team_id AND g1.games_order = k.games_order + 1
+  LEFT JOIN kept g2 ON g2.team_id = k.team_id AND g2.games_order = k.games_order + 2
+  LEFT JOIN kept g3 ON g3.team_id = k.team_id AND g3.games_order = k.games_order + 3
+  LEFT JOIN standings s ON s.league_id = k.league_id AND s.team_id = k.team_id
+  LEFT JOIN lv ON lv.league_id = k.league_id LEFT JOIN odds o ON o.fixture_id = k.fixture_id)
 """
 
 MATCHDAY_PANEL_SQL = "WITH " + _MATCHDAY_CTE + """
@@ -757,7 +756,8 @@ losses AS (SELECT c.home_pts, c.pts_diff, c.n / t.n_given AS loss_ratio FROM cel
            ON c.home_pts IS NOT DISTINCT FROM t.home_pts AND c.pts_diff IS NOT DISTINCT FROM t.pts_diff
            WHERE c.result = 'L'),
 today_rows AS (SELECT * FROM md WHERE games_order = 0
-               AND fixture_status_short IN ('NS', '1H', 'HT', '2H', 'FT') AND own_price IS NOT NULL),
+               AND fixture_status_short IN ('NS', '1H', 'HT', '2H', 'FT')
+               AND fixture_id IN (SELECT fixture_id FROM odds)),
 tp AS (
   SELECT h.fixture_id, h.sum_pts AS home_pts, CAST(h.sum_pts - a.sum_pts AS INTEGER) AS pts_diff,
          h.away_price AS away

@@ -50,8 +50,8 @@ def test_daily_settlement_run_appends_each_pick_once(spark, store):
     assert _bag(picks, want.columns) == _bag(want)
     summaries = spark.read.parquet(first["summary_outbox"]).collect()
     assert len(summaries) == 1
-    assert summaries[0].text.startswith(f"Summary from 2025-05-30, total games picked: "
-                                        f"{want.select('fixture_id').distinct().count()},")
+    assert summaries[0].text.startswith(
+        f"Picks settled since 2025-05-30: {want.select('fixture_id').distinct().count()}.")
 
 
 def test_fit_and_score_run_stores_models_and_value_bets(spark, base, store):

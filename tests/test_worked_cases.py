@@ -121,6 +121,31 @@ def test_streak_form_and_rolling_goals(spark):
     assert [r.last3_conceded for r in rows][-2:] == [4, 5]
 
 
+def test_matchday_panel_with_two_fixtures_of_one_team(spark):
+    # Team 10 won 2-0, 3-0 and 1-0, has finished one game today and plays another.
+    noon = dt.datetime(2025, 5, 31, 12, 0)
+    ago = [noon - dt.timedelta(days=k) for k in (30, 20, 10)]
+    cur = spark.createDataFrame(
+        [fixture(1, 10, 20, 2, 0, ago[0]), fixture(2, 10, 21, 3, 0, ago[1]), fixture(3, 10, 22, 1, 0, ago[2]),
+         fixture(4, 10, 23, 0, 5, noon),
+         fixture(5, 10, 24, None, None, dt.datetime(2025, 5, 31, 20, 0), status="NS")], FIXTURE_SCHEMA)
+    leagues = league_dim(spark.createDataFrame([league(1)], LEAGUE_SCHEMA))
+    # Fixture 5 has a stored price without its home side.
+    prices = bookmaker_fallback(spark.createDataFrame([odds(4, 1.5, 4.0, 5.0), odds(5, 1.5, 4.0, 5.0)], ODDS_SCHEMA)
+                                .withColumn("home", F.when(F.col("fixture_id") != 5, F.col("home"))))
+    standings = spark.createDataFrame([], "league_id long, team_id long, rank int, points int")
+    panel = form.matchday_panel(cur, leagues, prices, standings, days=60)
+    rows = {r.fixture_id: r for r in panel.where("team_id = 10").collect()}
+    assert {k: r.games_order for k, r in rows.items()} == {1: 3, 2: 2, 3: 1, 4: 0, 5: 0}
+    for today in (rows[4], rows[5]):
+        assert (today.result, today.goals_for, today.res_streak, today.sum_pts) == (None, None, "WWW", 9)
+        assert (today.last3_scored, today.last3_conceded) == (6, 0)
+    labels = {(r.fixture_id, r.label) for r in form.hot_cold_teams(panel).where("team_id = 10").collect()}
+    assert labels == {(f, x) for f in (4, 5) for x in ("hot_attack", "tight_defence")}
+    model = spark.createDataFrame([], "home_pts int, pts_diff int, result string, ratio double")
+    assert {r.fixture_id for r in form.double_chance_value(model, panel).collect()} == {4, 5}
+
+
 def test_days_since_last_game_whole_hours(spark):
     a = dt.datetime(2025, 5, 1, 10, 0)
     b = a + dt.timedelta(hours=85, minutes=59)
@@ -208,7 +233,7 @@ def test_double_chance_value(spark):
          (7, "A", 0, "NS", 3, None, Decimal("5.00"), Decimal("5.00"))],
         "fixture_id long, game_place string, games_order int, fixture_status_short string, "
         "sum_pts int, result string, own_price decimal(8,2), away_price decimal(8,2)")
-    r = form.double_chance_value(model, panel).collect()[0]
+    r = form.double_chance_value(model, panel.withColumn("is_priced", F.lit(True))).collect()[0]
     assert (r.calc_ratio_1x, round(r.odds_prob_1x, 2), round(r.calc_odds_1x, 3),
             round(r.prob_diff, 2)) == (0.75, 0.8, 1.333, -0.05)
 
@@ -295,9 +320,8 @@ def test_pick_summary_text(spark):
     rows = alerts.pick_summary_text(picks, as_of="2025-05-31 18:00:00").collect()
     assert [(r.summary_date, r.text) for r in rows] == [(
         dt.date(2025, 5, 30),
-        "Summary from 2025-05-30, total games picked: 3, games under 1.5: 1, games over 1.5: 2, "
-        "games over 2.5: 1, favourite team wins: 1, underdog wins: 1, draws: 1, "
-        "both teams scored: 1 #gamblingTwitter #inplay")]
+        "Picks settled since 2025-05-30: 3. Goals: 1 under 1.5, 2 over 1.5, 1 over 2.5. "
+        "Favourites: 1 won, 1 lost, 1 drew. Both sides scored in 1.")]
 
 
 def test_dimension_broadcast_only_within_bound(spark):
