@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.fixtures import league_dim
 from pitchside.operators.odds import bookmaker_fallback
+from pitchside.plans.alerts import favourite_losing
 from pitchside.session import scratch_path
 from pitchside.sources.sinks import read_latest
 from pitchside.sources.tables import read_table
 from pitchside.streaming.alerts import (STREAM_ALERT_COLUMNS, score_message,
-                                        stream_favourite_alerts, stream_publish_on_change)
+                                        stream_publish_on_change)
 from pitchside.sources.ingest import LIVE_SCORE_COLUMNS
-from pitchside.sources.sinks import read_if_exists
-from pitchside.streaming.loads import (LIVE_STATE_COLUMNS, live_scores_writer, live_state_writer,
-                                       stream_live_scores)
-from pitchside.streaming.runner import run_available_now, table_stream, with_event_time
+from pitchside.streaming.loads import (LIVE_STATE_COLUMNS, first_loads_writer, live_scores_writer,
+                                       live_state_writer, stored_first_loads)
+from pitchside.streaming.runner import append_once_writer, run_available_now, table_stream, with_event_time
 from pitchside.streaming.stats import stream_team_stats
 
 
@@ -31,8 +31,9 @@ def favourite_alerts_stream_job(spark: SparkSession, base_dir: str,
     scores = table_stream(spark, base_dir, "score_snapshots", max_files_per_trigger)
     odds = bookmaker_fallback(read_table(spark, base_dir, "match_odds"))
     leagues = league_dim(read_table(spark, base_dir, "league_seasons"))
-    alerts = stream_favourite_alerts(scores, odds, leagues).select(*STREAM_ALERT_COLUMNS)
-    run_available_now(alerts, f"{root}/alerts", f"{root}/checkpoint")
+    write = append_once_writer(spark, f"{root}/alerts", ["fixture_id", "polled_at"], since="polled_at",
+                               rows=lambda batch: favourite_losing(batch, odds, leagues).select(*STREAM_ALERT_COLUMNS))
+    run_available_now(scores, None, f"{root}/checkpoint", foreach_batch=write)
     return spark.read.parquet(f"{root}/alerts")
 
 
@@ -64,13 +65,18 @@ def live_scores_stream_job(spark: SparkSession, base_dir: str,
     refreshed beside them (``<root>/live``)."""
     root = scratch_path(spark, "live_scores_stream")
     raw = table_stream(spark, base_dir, "feed_responses", max_files_per_trigger)
-    rows = stream_live_scores(raw, read_table(spark, base_dir, "league_seasons"))
-    run_available_now(rows, None, f"{root}/checkpoint",
-                      foreach_batch=live_scores_writer(spark, f"{root}/scores", f"{root}/live"))
-    stored = read_if_exists(spark, f"{root}/scores")
-    if stored is None:
-        return spark.createDataFrame([], rows.select(*LIVE_SCORE_COLUMNS).schema)
-    return stored.select(*LIVE_SCORE_COLUMNS)
+    seasons = read_table(spark, base_dir, "league_seasons")
+    run_available_now(raw, None, f"{root}/checkpoint",
+                      foreach_batch=live_scores_writer(spark, seasons, f"{root}/scores", f"{root}/live"))
+    return spark.read.parquet(f"{root}/scores").select(*LIVE_SCORE_COLUMNS)
+
+
+def events_once_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents of each fixture's first load, kept while loads stream in."""
+    root = scratch_path(spark, "events_once_stream")
+    run_available_now(table_stream(spark, base_dir, "match_events"), None, f"{root}/checkpoint",
+                      foreach_batch=first_loads_writer(spark, f"{root}/events"))
+    return stored_first_loads(spark, f"{root}/events")
 
 
 def publish_on_change_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,3 +104,11 @@ SELECT DISTINCT ON (fixture_id) fixture_id, league_id, polled_at, status_short,
        goals_home, goals_away
 FROM score_snapshots WHERE polled_at = (SELECT max(polled_at) FROM score_snapshots)
 """
+
+STREAM_LOAD_EVENTS_ONCE_SQL = """
+SELECT DISTINCT ON (m.fixture_id, m.event_seq) m.fixture_id, m.event_seq, m.time_elapsed,
+       m.time_extra, m.team_id, m.player_id, m.type, m.detail, m.polled_at
+FROM match_events m
+JOIN (SELECT fixture_id, min(polled_at) AS p FROM match_events GROUP BY fixture_id) f
+  ON f.fixture_id = m.fixture_id AND f.p = m.polled_at
+"""

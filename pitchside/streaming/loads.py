@@ -3,84 +3,38 @@ append live score snapshots and refresh the live set."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from pitchside.operators.fixtures import first_load_events
 from pitchside.operators.keyed import rows_at_global_latest
 from pitchside.sources.ingest import LIVE_SCORE_COLUMNS, ingest_fixtures, live_scores, live_set
-from pitchside.sources.sinks import read_latest, write_version
-from pitchside.streaming.runner import EVENT_TS, with_event_time
+from pitchside.sources.sinks import append_new_rows, read_if_exists, read_latest, write_version
 
 EVENT_COLUMNS = ["fixture_id", "event_seq", "time_elapsed", "time_extra", "team_id", "player_id",
                  "type", "detail", "polled_at"]
-LOAD_ONCE_OUT = ("fixture_id long, event_seq int, time_elapsed int, time_extra int, team_id long, "
-                 "player_id long, type string, detail string, polled_at timestamp_ntz")
-LOAD_ONCE_STATE = "pending string, first_ms long"
-
-
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _load_once_fn(remember_ms: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            pending_s, first_ms = state.get
-            pending = json.loads(pending_s)
-        else:
-            pending, first_ms = [], None
-        if state.hasTimedOut and first_ms is not None:
-            state.remove()
-            return
-        if not state.hasTimedOut and first_ms is None:
-            seen = {(r["ms"], r["event_seq"]) for r in pending}
-            for pdf in pdfs:
-                for rec in pdf.to_dict("records"):
-                    ms = int(pd.Timestamp(rec["polled_at"]).value // 1_000_000)
-                    if (ms, rec["event_seq"]) in seen:
-                        continue
-                    seen.add((ms, rec["event_seq"]))
-                    r = {c: _clean(rec[c]) for c in EVENT_COLUMNS if c != "polled_at"}
-                    r["ms"] = ms
-                    pending.append(r)
-        wm = state.getCurrentWatermarkMs()
-        if first_ms is None and pending and min(r["ms"] for r in pending) <= wm:
-            first_ms = min(r["ms"] for r in pending)
-            rows = sorted((r for r in pending if r["ms"] == first_ms), key=lambda r: r["event_seq"])
-            pending = []
-            state.update(("[]", first_ms))
-            state.setTimeoutTimestamp(max(first_ms + remember_ms, wm + 1))
-            out = pd.DataFrame([{**{c: r[c] for c in EVENT_COLUMNS if c != "polled_at"},
-                                 "polled_at": pd.Timestamp(r["ms"], unit="ms")} for r in rows])
-            yield out[EVENT_COLUMNS]
-            return
-        if first_ms is None:
-            state.update((json.dumps(pending), None))
-            if pending:
-                state.setTimeoutTimestamp(max(min(r["ms"] for r in pending), wm + 1))
-    return fn
 
 
-def stream_load_events_once(events: DataFrame, delay: str = "1 hour",
-                            remember: int = 30 * 24 * 3600 * 1000) -> DataFrame:
-    """Store each fixture's incidents from its first load only.
+def first_loads_writer(spark: SparkSession, path: str):
+    """A ``foreachBatch`` function that logs a fixture's incidents unless an earlier load of it is stored.
 
-    Rows are buffered per fixture until the watermark passes the earliest load
-    seen, which then becomes final: its rows are emitted once (copies dropped)
-    and the fixture is remembered for ``remember`` ms so later reloads, even if
-    different, add nothing.
+    Loads may arrive in any order, so an earlier one can still follow a later
+    one: ``stored_first_loads`` reads the earliest of each fixture.
     """
-    timed = with_event_time(events, "polled_at", delay)
-    return timed.select(*EVENT_COLUMNS, EVENT_TS).groupBy("fixture_id").applyInPandasWithState(
-        _load_once_fn(remember), LOAD_ONCE_OUT, LOAD_ONCE_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = first_load_events(batch.select(*EVENT_COLUMNS))
+        stored = read_if_exists(spark, path)
+        if stored is not None:
+            known = stored.groupBy("fixture_id").agg(F.min("polled_at").alias("stored_at"))
+            new = (new.join(known, "fixture_id", "left")
+                   .where(F.col("stored_at").isNull() | (F.col("polled_at") <= F.col("stored_at"))).drop("stored_at"))
+        append_new_rows(spark, new, path, ["fixture_id", "event_seq", "polled_at"])
+    return write
+
+
+def stored_first_loads(spark: SparkSession, path: str) -> DataFrame:
+    """The incidents of each fixture's earliest load in the log at ``path``."""
+    return first_load_events(spark.read.parquet(path)).select(*EVENT_COLUMNS)
 
 
 LIVE_STATE_COLUMNS = ["fixture_id", "league_id", "polled_at", "status_short", "status_elapsed",
@@ -109,20 +63,11 @@ def live_state_writer(spark: SparkSession, root: str):
     return write
 
 
-def stream_live_scores(raw_responses: DataFrame, league_seasons: DataFrame,
-                       delay: str = "1 hour") -> DataFrame:
-    """Score-snapshot rows of live, covered fixtures as fixtures responses land.
-
-    Parsing is per row; repeated (fixture, poll) rows are dropped with state
-    that the watermark on the poll time expires.
-    """
-    fixtures = with_event_time(ingest_fixtures(raw_responses), "polled_at", delay)
-    return live_scores(fixtures, league_seasons)
-
-
-def live_scores_writer(spark: SparkSession, log_root: str, live_root: str):
-    """A ``foreachBatch`` function: append a batch's score rows, refresh the live set.
+def live_scores_writer(spark: SparkSession, league_seasons: DataFrame, log_root: str, live_root: str):
+    """A ``foreachBatch`` function: score rows of landed fixtures responses, and the live set.
 
+    Rows of live, covered fixtures are appended, each fixture and poll once,
+    however late it comes: other batches' stored keys say what is known.
     Each batch lands in its own ``batch_id=<n>`` folder written with overwrite,
     so a batch retried after a failure replaces its own earlier attempt and is
     stored once. The live set (fixtures of the newest poll) is replaced only
@@ -142,9 +87,13 @@ def live_scores_writer(spark: SparkSession, log_root: str, live_root: str):
         write_version(newest.withColumn("polled_at", F.lit(batch_max)), live_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LIVE_SCORE_COLUMNS).persist()
+        rows = live_scores(ingest_fixtures(batch), league_seasons).select(*LIVE_SCORE_COLUMNS).persist()
+        stored = read_if_exists(spark, log_root)
+        new = rows if stored is None else rows.join(
+            stored.where(F.col("batch_id") != batch_id).select("fixture_id", "polled_at"),
+            ["fixture_id", "polled_at"], "left_anti")
         try:
-            rows.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
+            new.select(*LIVE_SCORE_COLUMNS).write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
             refresh_live_set(rows)
         finally:
             rows.unpersist()

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.codes import EVENT_TS
+from pitchside.sources.sinks import append_new_rows
 
-__all__ = ["EVENT_TS", "table_stream", "utc_instant", "with_event_time", "run_available_now"]
+__all__ = ["EVENT_TS", "append_once_writer", "table_stream", "utc_instant", "with_event_time", "run_available_now"]
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
@@ -42,6 +43,19 @@ def with_event_time(df: DataFrame, time_col: str = "polled_at", delay: str | Non
     return out.withWatermark(EVENT_TS, delay) if delay else out
 
 
+def append_once_writer(spark: SparkSession, path: str, keys: list[str], since: str | None = None, rows=None):
+    """A ``foreachBatch`` function that appends each key once, whenever and however often it arrives.
+
+    The stored log says which keys are known, so no watermark or state forgets
+    or drops any. ``rows`` may turn a batch into the rows to store; ``since`` is
+    as in ``append_new_rows``.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = rows(batch) if rows else batch
+        append_new_rows(spark, new.dropDuplicates(keys), path, keys, since=since)
+    return write
+
+
 def run_available_now(df: DataFrame, sink_path: str | None, checkpoint: str,
                       output_mode: str = "append", foreach_batch=None,
                       partition_by: list[str] | None = None) -> None:

@@ -21,7 +21,7 @@ from pitchside.sources.sinks import read_latest
 from pitchside.sources.tables import read_table
 from pitchside.streaming.alerts import stream_favourite_alerts, stream_publish_once
 from pitchside.streaming.loads import live_state_writer
-from pitchside.streaming.runner import run_available_now
+from pitchside.streaming.runner import append_once_writer, run_available_now
 from tests.builders import LEAGUE_SCHEMA, ODDS_SCHEMA, SCORE_SCHEMA, league, odds, score, ts
 from tests.conftest import data_root
 
@@ -34,31 +34,33 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-def test_alert_stream_restart_and_repeats_equal_batch(spark):
+def _split_by_fixture(table, root: str, parts: int = 4) -> None:
+    """One file for each part, all times mixed, and one more that repeats the first."""
+    for i in [*range(parts), 0]:
+        rows = table.where(F.pmod(F.hash("fixture_id"), F.lit(parts)) == i)
+        rows.coalesce(1).write.mode("append").parquet(root)
+
+
+def _one_file_at_a_time(spark, schema, root: str):
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(root)
+
+
+def test_alert_stream_in_any_order_equals_batch(spark):
     base = os.path.join(data_root(), "sf0.01")
     scores = read_table(spark, base, "score_snapshots")
-    cut = F.lit(dt.datetime(2025, 1, 15))
     root = _scratch()
-    first = scores.where(F.col("polled_at") < cut)
-    first.write.parquet(f"{root}/src/a")
     odds_df = bookmaker_fallback(read_table(spark, base, "match_odds"))
     leagues = league_dim(read_table(spark, base, "league_seasons"))
-
-    def run():
-        stream = spark.readStream.schema(scores.schema).option("recursiveFileLookup", "true") \
-            .parquet(f"{root}/src")
-        out = stream_favourite_alerts(stream, odds_df, leagues).drop("_event_ts")
-        run_available_now(out, f"{root}/sink", f"{root}/ckpt")
-
-    run()
-    # After a stop: the rest of the table, plus a repeated load of the first part.
-    scores.where(F.col("polled_at") >= cut).write.parquet(f"{root}/src/b")
-    first.write.parquet(f"{root}/src/c")
-    run()
+    write = append_once_writer(spark, f"{root}/sink", ["fixture_id", "polled_at"], since="polled_at",
+                               rows=lambda batch: alerts.favourite_losing(batch, odds_df, leagues))
+    _split_by_fixture(scores, f"{root}/src")
+    for _ in range(2):  # the second run restarts on the same input
+        run_available_now(_one_file_at_a_time(spark, scores.schema, f"{root}/src"), None, f"{root}/ckpt",
+                          foreach_batch=write)
     got = spark.read.parquet(f"{root}/sink")
-    want = alerts.favourite_losing_alerts_job(spark, base).select(*got.columns)
+    want = alerts.favourite_losing_alerts_job(spark, base)
     assert got.count() > 0
-    assert _rows(got) == _rows(want)
+    assert _rows(got.select(*want.columns)) == _rows(want)
 
 
 def test_publish_once_emits_first_alert_once(spark):
@@ -131,28 +133,20 @@ def test_batch_plans_have_no_python_or_cartesian(spark):
             assert bad not in plan, (job.__name__, bad)
 
 
-def test_live_scores_stream_restart_equals_batch(spark):
+def test_live_scores_stream_in_any_order_equals_batch(spark):
     from pitchside.plans.loads import ingest_live_scores_job
     from pitchside.sources import ingest
-    from pitchside.streaming.loads import live_scores_writer, stream_live_scores
+    from pitchside.streaming.loads import live_scores_writer
     base = os.path.join(data_root(), "sf0.01")
     raw = read_table(spark, base, "feed_responses")
-    cut = F.lit(dt.datetime(2025, 5, 31, 12))
     root = _scratch()
-    raw.where(F.col("polled_at") < cut).write.parquet(f"{root}/src/a")
-    seasons = read_table(spark, base, "league_seasons")
-
-    def run():
-        stream = spark.readStream.schema(raw.schema).option("recursiveFileLookup", "true") \
-            .parquet(f"{root}/src")
-        run_available_now(stream_live_scores(stream, seasons), None, f"{root}/ckpt",
-                          foreach_batch=live_scores_writer(spark, f"{root}/scores",
-                                                           f"{root}/live"))
-
-    run()
-    raw.where(F.col("polled_at") >= cut).write.parquet(f"{root}/src/b")
-    run()
-    run()
+    for newest_first in (3, 2, 1, 0, 3):
+        (raw.where(F.pmod(F.hash("response_id"), F.lit(4)) == newest_first)
+         .coalesce(1).write.mode("append").parquet(f"{root}/src"))
+    write = live_scores_writer(spark, read_table(spark, base, "league_seasons"), f"{root}/scores", f"{root}/live")
+    for _ in range(2):
+        run_available_now(_one_file_at_a_time(spark, raw.schema, f"{root}/src"), None, f"{root}/ckpt",
+                          foreach_batch=write)
     want = ingest_live_scores_job(spark, base)
     assert want.count() > 0
     got = spark.read.parquet(f"{root}/scores").select(*want.columns)
@@ -242,34 +236,22 @@ def test_append_new_rows_bounded_by_batch_time(spark):
         append_new_rows(spark, batch, path, ["fixture_id"], since="polled_at")
 
 
-def test_load_events_once_stream_restart_keeps_first_loads(spark):
+def test_load_events_once_stream_in_any_order_keeps_first_loads(spark):
     from pitchside.operators.fixtures import first_load_events
-    from pitchside.streaming.loads import EVENT_COLUMNS, stream_load_events_once
+    from pitchside.streaming.loads import EVENT_COLUMNS, first_loads_writer, stored_first_loads
     base = os.path.join(data_root(), "sf0.01")
     events = read_table(spark, base, "match_events")
-    cut = F.lit(dt.datetime(2025, 1, 1))
     root = _scratch()
-    events.where(F.col("polled_at") < cut).coalesce(1).write.parquet(f"{root}/src/a")
-
-    def run():
-        stream = (spark.readStream.schema(events.schema).option("recursiveFileLookup", "true")
-                  .option("maxFilesPerTrigger", "1").parquet(f"{root}/src"))
-        run_available_now(stream_load_events_once(stream), f"{root}/out", f"{root}/ckpt")
-
-    run()
-    events.where(F.col("polled_at") >= cut).coalesce(1).write.parquet(f"{root}/src/b")
-    # A made-up poll two days after the last one: it only moves the watermark on,
-    # releasing the buffered fixtures; its own row stays buffered.
-    newest = events.agg(F.max("polled_at")).first()[0]
-    (events.limit(1).withColumn("fixture_id", F.lit(-1).cast("long"))
-     .withColumn("polled_at", F.lit(newest + dt.timedelta(days=2)))
-     .coalesce(1).write.parquet(f"{root}/src/c"))
-    run()
-    run()
+    cut = F.lit(dt.datetime(2025, 1, 1))
+    # Later loads come first, so reloads of a fixture precede its first load.
+    _split_by_fixture(events.where(F.col("polled_at") >= cut), f"{root}/src")
+    _split_by_fixture(events.where(F.col("polled_at") < cut), f"{root}/src")
+    for _ in range(2):
+        run_available_now(_one_file_at_a_time(spark, events.schema, f"{root}/src"), None, f"{root}/ckpt",
+                          foreach_batch=first_loads_writer(spark, f"{root}/out"))
     want = first_load_events(events).select(*EVENT_COLUMNS)
-    got = spark.read.parquet(f"{root}/out").select(*EVENT_COLUMNS)
     assert want.count() > 0
-    assert _rows(got) == _rows(want)
+    assert _rows(stored_first_loads(spark, f"{root}/out")) == _rows(want)
 
 
 def test_stat_deltas_stream_restart_equals_batch(spark):
