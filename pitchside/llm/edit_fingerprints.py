@@ -37,7 +37,7 @@ CLASSES = 64
 
 
 #: Characters walked over at a time, and texts from which on they are walked together.
-GROUP, TOGETHER = 1 << 23, 16
+GROUP, TOGETHER = 1 << 22, 16
 
 
 @lru_cache(maxsize=1)
@@ -125,13 +125,13 @@ def fingerprints(texts: list[str | None]) -> list[bytes]:
 
 
 def add_fingerprints(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """``rows`` with a fingerprint, in hexadecimal, for each text column: {text column: new column}.
+    """``rows`` with a fingerprint for each text column: {text column: new column}.
 
     Whole texts count. Null and empty texts have the fingerprint of zeros.
     """
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([found.hex() for found in fingerprints(texts.tolist())], dtype=object)
+        return pd.Series(fingerprints(texts.tolist()), dtype=object)
 
     return rows.withColumns({new: of(text) for text, new in columns.items()})
 
@@ -140,16 +140,16 @@ def bands(column: str) -> Column:
     """The bands of a fingerprint; two share one if all its bits are equal."""
     digits = BAND // 4
     return F.transform(F.sequence(F.lit(0), F.lit(BITS // BAND - 1)), lambda i: F.concat_ws(
-        ":", i, F.substring(F.col(column), i * digits + 1, F.lit(digits))))
+        ":", i, F.substring(F.hex(column), i * digits + 1, F.lit(digits))))
 
 
 @F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Estimated share of two texts that is the same: 1 for equal fingerprints, 0 if half the bits or more differ."""
-    def one(x: str | None, y: str | None) -> float | None:
+    def one(x: bytes | None, y: bytes | None) -> float | None:
         if x is None or y is None:
             return None
-        return max(0.0, 1 - 2 * (int(x, 16) ^ int(y, 16)).bit_count() / BITS)
+        return max(0.0, 1 - 2 * (int.from_bytes(x) ^ int.from_bytes(y)).bit_count() / BITS)
 
     return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=float)
 
