@@ -232,10 +232,10 @@ def result_by_form_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return result_by_form(research_panel_from_tables(spark, base_dir))
 
 
-def _home_away(panel: DataFrame, how: str) -> DataFrame:
+def home_away_pairs(panel: DataFrame, how: str) -> DataFrame:
     home = panel.where(F.col("game_place") == "H").select(
         "fixture_id", F.col("sum_pts").alias("home_pts"), F.col("result").alias("result"),
-        *[F.col(c) for c in panel.columns if c in ("away_price", "fixture_status_short")])
+        *[F.col(c) for c in panel.columns if c in ("away_price", "fixture_date", "fixture_status_short")])
     away = panel.where(F.col("game_place") == "A").select(
         "fixture_id", F.col("sum_pts").alias("away_pts"))
     return home.join(away, "fixture_id", how).withColumn(
@@ -259,7 +259,7 @@ def form_points_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def result_by_form_gap(panel: DataFrame) -> DataFrame:
     """P(home result | home form minus away form); home form required, away optional."""
-    pairs = _home_away(panel.where((F.col("game_place") == "A") | F.col("sum_pts").isNotNull()),
+    pairs = home_away_pairs(panel.where((F.col("game_place") == "A") | F.col("sum_pts").isNotNull()),
                        "left")
     return conditional_frequency(pairs, ["pts_diff"], ["result"])
 
@@ -271,7 +271,7 @@ def result_by_form_gap_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def form_matchup_model(panel: DataFrame) -> DataFrame:
     """P(home result | home form points, home-minus-away gap), null forms as groups."""
-    pairs = _home_away(panel, "inner")
+    pairs = home_away_pairs(panel, "inner")
     return conditional_frequency(pairs, ["home_pts", "pts_diff"], ["result"])
 
 
@@ -293,7 +293,7 @@ def double_chance_value(model: DataFrame, today_panel: DataFrame) -> DataFrame:
     rows = today_panel.where((F.col("games_order") == 0)
                              & F.col("fixture_status_short").isin(*SCORABLE_STATUSES)
                              & F.col("is_priced"))
-    pairs = _home_away(rows, "inner")
+    pairs = home_away_pairs(rows, "inner")
     losses = bounded_broadcast(model.where(F.col("result") == "L").select(
         F.col("home_pts").alias("m_home_pts"), F.col("pts_diff").alias("m_pts_diff"),
         F.col("ratio").alias("loss_ratio")))
@@ -501,7 +501,7 @@ def league_scoring_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- DuckDB reference text, used by the tests -------------------------------------------------
 
-def _team_games_cte(days: int | None) -> str:
+def team_games_cte(days: int | None) -> str:
     recent = ("" if days is None else
               f"AND CAST(fixture_date AS DATE) >= DATE '2025-05-31' - INTERVAL {days} DAY")
     return f"""
@@ -529,7 +529,7 @@ tg AS (
 """
 
 
-TEAM_GAMES_SQL = "WITH " + _team_games_cte(100) + """
+TEAM_GAMES_SQL = "WITH " + team_games_cte(100) + """
 SELECT fixture_id, team_id, opponent_id, league_id, fixture_date, game_place, goals_for,
        goals_against, result, ht_result, pts FROM tg
 """
@@ -547,7 +547,7 @@ lv AS (SELECT league_id, max(league_level) AS league_level FROM league_seasons G
 _PREV3 = "PARTITION BY team_id ORDER BY fixture_date, fixture_id ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING"
 _WA = "PARTITION BY team_id ORDER BY fixture_date, fixture_id"
 
-_RESEARCH_CTE = _team_games_cte(100) + "," + _ODDS_LEVELS_CTE + f""",
+RESEARCH_CTE = team_games_cte(100) + "," + _ODDS_LEVELS_CTE + f""",
 rp AS (
   SELECT t.*,
     CAST(row_number() OVER (PARTITION BY team_id ORDER BY fixture_date DESC, fixture_id DESC) - 1
@@ -565,7 +565,7 @@ rp AS (
   FROM tg t LEFT JOIN lv USING (league_id) LEFT JOIN odds o USING (fixture_id))
 """
 
-RESEARCH_PANEL_SQL = "WITH " + _RESEARCH_CTE + """
+RESEARCH_PANEL_SQL = "WITH " + RESEARCH_CTE + """
 SELECT fixture_id, team_id, game_place, result, goals_for, goals_against, games_order,
        games_order_rev, days_since_last_game, res_streak, sum_pts, league_level, own_price,
        home_price_1dp FROM rp
@@ -585,7 +585,7 @@ FROM cells c JOIN tot t ON {part}
 """
 
 
-RESEARCH_PANEL_CONTEXT_SQL = "WITH " + _RESEARCH_CTE + """,
+RESEARCH_PANEL_CONTEXT_SQL = "WITH " + RESEARCH_CTE + """,
 tiers AS (
   SELECT league_id,
          arg_max(coalesce(CAST(league_level AS VARCHAR), league_type), season) AS league_tier
@@ -616,13 +616,13 @@ LEFT JOIN rk ON rk.country_code = lc.country_code
 LEFT JOIN co ON co.fixture_id = rp.fixture_id AND co.team_id = rp.team_id
 """
 
-FORM_POINTS_HISTOGRAM_SQL = "WITH " + _RESEARCH_CTE + """
+FORM_POINTS_HISTOGRAM_SQL = "WITH " + RESEARCH_CTE + """
 SELECT sum_pts, count(*) AS n FROM rp WHERE sum_pts IS NOT NULL GROUP BY sum_pts
 """
 
-RESULT_BY_FORM_SQL = _freq_sql(_RESEARCH_CTE, "rp", ["game_place", "sum_pts"], ["result"])
+RESULT_BY_FORM_SQL = _freq_sql(RESEARCH_CTE, "rp", ["game_place", "sum_pts"], ["result"])
 
-_PAIRS_LEFT = _RESEARCH_CTE + """,
+_PAIRS_LEFT = RESEARCH_CTE + """,
 pairs AS (
   SELECT h.fixture_id, h.sum_pts AS home_pts, h.result,
          CAST(h.sum_pts - a.sum_pts AS INTEGER) AS pts_diff
@@ -631,16 +631,16 @@ pairs AS (
 """
 RESULT_BY_FORM_GAP_SQL = _freq_sql(_PAIRS_LEFT, "pairs", ["pts_diff"], ["result"])
 
-_PAIRS_INNER = _RESEARCH_CTE + """,
+PAIRS_CTE = RESEARCH_CTE + """,
 pairs AS (
   SELECT h.fixture_id, h.sum_pts AS home_pts, h.result,
          CAST(h.sum_pts - a.sum_pts AS INTEGER) AS pts_diff
   FROM (SELECT * FROM rp WHERE game_place = 'H') h
   JOIN (SELECT * FROM rp WHERE game_place = 'A') a USING (fixture_id))
 """
-FORM_MATCHUP_MODEL_SQL = _freq_sql(_PAIRS_INNER, "pairs", ["home_pts", "pts_diff"], ["result"])
+FORM_MATCHUP_MODEL_SQL = _freq_sql(PAIRS_CTE, "pairs", ["home_pts", "pts_diff"], ["result"])
 
-_HT_ROWS = _RESEARCH_CTE + """,
+_HT_ROWS = RESEARCH_CTE + """,
 ht AS (
   SELECT CASE WHEN ht_against = 1 THEN 'Y' ELSE 'N' END AS opp_ht_one,
          CASE WHEN goals_for + goals_against > 1 THEN 'Y' ELSE 'N' END AS over_1_5
@@ -648,12 +648,12 @@ ht AS (
 """
 OVER15_BY_HALFTIME_SQL = _freq_sql(_HT_ROWS, "ht", ["opp_ht_one"], ["over_1_5"])
 
-_STREAK_ROWS = _RESEARCH_CTE + """,
+_STREAK_ROWS = RESEARCH_CTE + """,
 st AS (SELECT * FROM rp WHERE games_order_rev >= 3)
 """
 RESULT_BY_STREAK_SQL = _freq_sql(_STREAK_ROWS, "st", ["game_place", "res_streak"], ["result"])
 
-_CLEAN_STREAK_ROWS = _RESEARCH_CTE + f""",
+_CLEAN_STREAK_ROWS = RESEARCH_CTE + f""",
 rc AS (SELECT *, CASE WHEN count(goals_against) OVER ({_PREV3}) = 3
                       THEN sum(goals_against) OVER ({_PREV3}) END AS last3_conceded FROM rp),
 cs AS (SELECT * FROM rc WHERE games_order_rev >= 3 AND last3_conceded = 0 AND league_level <= 2)
@@ -661,12 +661,12 @@ cs AS (SELECT * FROM rc WHERE games_order_rev >= 3 AND last3_conceded = 0 AND le
 RESULT_BY_STREAK_CLEAN_SHEETS_SQL = _freq_sql(_CLEAN_STREAK_ROWS, "cs",
                                               ["game_place", "res_streak"], ["result"])
 
-LEAGUE_GOAL_AVERAGE_SQL = "WITH " + _team_games_cte(60) + """
+LEAGUE_GOAL_AVERAGE_SQL = "WITH " + team_games_cte(60) + """
 SELECT league_id, round(avg(goals_home + goals_away), 2) AS avg_goals, count(*) AS n_matches
 FROM fin WHERE goals_home IS NOT NULL AND goals_away IS NOT NULL GROUP BY league_id
 """
 
-LEAGUE_SCORING_PROFILE_SQL = "WITH " + _team_games_cte(100) + """
+LEAGUE_SCORING_PROFILE_SQL = "WITH " + team_games_cte(100) + """
 SELECT league_id, avg(goals_for) AS gf_mean, CAST(coalesce(sum(goals_for), 0) AS BIGINT) AS gf_sum,
        CAST(median(goals_for) AS DOUBLE) AS gf_median, max(goals_for) AS gf_max,
        avg(goals_against) AS ga_mean, CAST(coalesce(sum(goals_against), 0) AS BIGINT) AS ga_sum,
@@ -675,7 +675,7 @@ SELECT league_id, avg(goals_for) AS gf_mean, CAST(coalesce(sum(goals_for), 0) AS
 FROM tg GROUP BY league_id
 """
 
-_MATCHDAY_CTE = _team_games_cte(60) + "," + _ODDS_LEVELS_CTE + """,
+_MATCHDAY_CTE = team_games_cte(60) + "," + _ODDS_LEVELS_CTE + """,
 today AS (SELECT * FROM cur WHERE CAST(fixture_date AS DATE) = DATE '2025-05-31'),
 today_sides AS (
   SELECT fixture_id, teams_home_id AS team_id, teams_away_id AS opponent_id, league_id,
@@ -741,7 +741,7 @@ LEFT JOIN (SELECT * FROM hc WHERE label = 'leaky_defence') d
 """
 
 DOUBLE_CHANCE_VALUE_SQL = "WITH " + _MATCHDAY_CTE + """,
-""" + _RESEARCH_CTE.replace("cur AS", "cur_r AS").replace("FROM cur ", "FROM cur_r ").replace(
+""" + RESEARCH_CTE.replace("cur AS", "cur_r AS").replace("FROM cur ", "FROM cur_r ").replace(
     "fin AS", "fin_r AS").replace("FROM fin", "FROM fin_r").replace("sides AS", "sides_r AS").replace(
     "FROM sides)", "FROM sides_r)").replace("tg AS", "tg_r AS").replace("FROM tg t", "FROM tg_r t").replace(
     "odds AS (", "odds_r AS (").replace("lv AS (", "lv_r AS (").replace("LEFT JOIN lv USING", "LEFT JOIN lv_r lv USING").replace(

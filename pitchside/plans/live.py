@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.codes import DEFAULT_AS_OF, as_of_ts
+from pitchside.functions.outcomes import yes_no
+from pitchside.operators.frequency import conditional_frequency
 from pitchside.operators.keyed import latest_per_key, rows_at_global_latest
 from pitchside.sources.tables import read_table
 
@@ -138,6 +140,30 @@ def home_pressure_job(spark: SparkSession, base_dir: str) -> DataFrame:
                          read_table(spark, base_dir, "score_snapshots"))
 
 
+def goal_pressure_model(aligned: DataFrame, minutes: int = 10) -> DataFrame:
+    """P(the team scores in the next ``minutes`` | its shots on goal in the last ``minutes``).
+
+    Polls are compared within one half only: the latest one at least
+    ``minutes`` earlier and the earliest one at least ``minutes`` later. Rows
+    without both, or with an unknown counter, are left out; a counter that
+    dipped gives negative shots.
+    """
+    half = Window.partitionBy("fixture_id", "team_id", "status_short").orderBy("_micros")
+    gap = 60_000_000 * minutes
+    shots_before = F.last("shots_on_goal").over(half.rangeBetween(Window.unboundedPreceding, -gap))
+    goals_after = F.first("goals").over(half.rangeBetween(gap, Window.unboundedFollowing))
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("polled_at"))
+    rows = aligned.where(F.col("status_short").isin("1H", "2H")).withColumn("_micros", micros).select(
+        (F.col("shots_on_goal") - shots_before).cast("int").alias("shots"), (goals_after - F.col("goals")).alias("scored"))
+    rows = rows.where(F.col("shots").isNotNull() & F.col("scored").isNotNull())
+    return conditional_frequency(rows.withColumn("scored", yes_no(F.col("scored") > 0)), ["shots"], ["scored"])
+
+
+def goal_pressure_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a team scores in the next ten minutes, given its recent shots on goal."""
+    return goal_pressure_model(aligned_from_tables(spark, base_dir))
+
+
 # ---- DuckDB reference text, used by the tests -------------------------------------------------
 
 _ALIGNED_CTE = """
@@ -187,3 +213,21 @@ FROM latest l JOIN st s ON s.fixture_id = l.fixture_id AND s.polled_at = l.polle
   AND s.team_id = l.home_team_id
 WHERE s.shots_on_goal >= 3
 """
+
+GOAL_PRESSURE_MODEL_SQL = "WITH " + _ALIGNED_CTE + """,
+h AS (SELECT fixture_id, team_id, status_short, polled_at, shots_on_goal, goals FROM al
+      WHERE status_short IN ('1H', '2H')),
+around AS (
+  SELECT h.shots_on_goal - b.shots_on_goal AS shots, CASE WHEN a.goals > h.goals THEN 'Y' ELSE 'N' END AS scored
+  FROM h,
+    LATERAL (SELECT shots_on_goal FROM h x WHERE x.fixture_id = h.fixture_id AND x.team_id = h.team_id
+             AND x.status_short = h.status_short AND x.polled_at <= h.polled_at - INTERVAL 10 MINUTE
+             ORDER BY polled_at DESC LIMIT 1) b,
+    LATERAL (SELECT goals FROM h x WHERE x.fixture_id = h.fixture_id AND x.team_id = h.team_id
+             AND x.status_short = h.status_short AND x.polled_at >= h.polled_at + INTERVAL 10 MINUTE
+             ORDER BY polled_at LIMIT 1) a
+  WHERE h.shots_on_goal + b.shots_on_goal + h.goals + a.goals IS NOT NULL),
+n AS (SELECT shots, scored, count(*) AS n FROM around GROUP BY ALL)
+SELECT shots, scored, n, CAST(sum(n) OVER (PARTITION BY shots) AS BIGINT) AS n_given,
+       n / sum(n) OVER (PARTITION BY shots) AS ratio FROM n
+"""

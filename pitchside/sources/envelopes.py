@@ -78,8 +78,16 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def ok_items(raw: DataFrame, endpoint: str) -> DataFrame:
-    """Items of ok responses of one endpoint (the filter reaches the scan)."""
-    return parse_envelopes(raw.where(F.col("endpoint") == endpoint)).where(F.col("status") == "ok")
+    """Items of ok responses of one endpoint (the endpoint filter reaches the scan).
+
+    Only ok responses have an array to explode, so no filter on the status
+    follows: it would be moved below the parse and repeat it.
+    """
+    env = classify_envelopes(raw.where(F.col("endpoint") == endpoint))
+    items = F.when(F.col("status") == "ok", F.col("env.response"))
+    return env.select("response_id", "endpoint", "polled_at", "request",
+                      F.posexplode(items).alias("item_no", "item_json")).withColumn(
+        "item_no", F.col("item_no").cast("int"))
 
 
 def request_param(name: str) -> Column:

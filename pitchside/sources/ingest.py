@@ -99,6 +99,15 @@ LIVE_ODDS_ITEM = _s(
     ("odds", ArrayType(_s(("id", L), ("name", S), ("values", ArrayType(_VALUE))))))
 
 
+def _each(array: str) -> Column:
+    """The entries of an array field, one row each.
+
+    The optimiser adds a size filter below an explode of a plain field, which
+    would parse the item again; it adds none below a computed array.
+    """
+    return F.explode(F.coalesce(array, F.array()))
+
+
 def _items(raw: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
     items = ok_items(raw, endpoint)
     return items.withColumn("item", F.from_json("item_json", schema))
@@ -157,11 +166,11 @@ def ingest_odds_markets(raw: DataFrame, markets: Sequence[str] = DEFAULT_MARKETS
     items = _items(raw, "odds", ODDS_ITEM)
     names = F.array(*[F.lit(m) for m in markets])
     books = items.select("polled_at", "item.fixture.id", "item.league.id", "item.update",
-                         F.explode("item.bookmakers").alias("bk")).toDF(
+                         _each("item.bookmakers").alias("bk")).toDF(
         "polled_at", "fixture_id", "league_id", "update", "bk")
     bets = books.select("*", F.explode(F.filter("bk.bets", lambda b: F.array_contains(names, b["name"])))
                         .alias("bet"))
-    vals = bets.select("*", F.explode("bet.values").alias("v"))
+    vals = bets.select("*", _each("bet.values").alias("v"))
     return vals.select("fixture_id", "league_id", F.col("bk.id").alias("bookmaker_id"),
                        F.col("bet.name").alias("market"), F.col("v.value").alias("selection"),
                        _price(F.col("v.odd")).alias("price"),
@@ -178,7 +187,7 @@ def ingest_match_odds(raw: DataFrame, market: str = "Match Winner") -> DataFrame
     books = items.select("polled_at", F.col("item.fixture.id").alias("fixture_id"),
                          F.col("item.league.id").alias("league_id"),
                          F.col("item.update").alias("update"),
-                         F.explode("item.bookmakers").alias("bk"))
+                         _each("item.bookmakers").alias("bk"))
     bet = F.get(F.filter("bk.bets", lambda b: b["name"] == market), 0)
     books = books.withColumn("bet", bet).where(F.col("bet").isNotNull())
 
@@ -231,22 +240,25 @@ def ingest_team_stats(raw: DataFrame) -> DataFrame:
 
 # ---- squads ---------------------------------------------------------------------------------
 
-def ingest_lineups(raw: DataFrame) -> DataFrame:
-    """One row per fixture, team and player, typed 'startXI' or 'substitutes'."""
+def ingest_lineups(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per fixture, team and player, typed 'startXI' or 'substitutes'.
+
+    ``keep`` names further response columns to carry along, such as ``response_id``.
+    """
     items = _items(raw, "fixtures/lineups", LINEUP_ITEM)
     tagged = F.concat(
         F.transform(F.coalesce("item.startXI", F.array()),
                     lambda p: F.struct(p["player"].alias("p"), F.lit("startXI").alias("type"))),
         F.transform(F.coalesce("item.substitutes", F.array()),
                     lambda p: F.struct(p["player"].alias("p"), F.lit("substitutes").alias("type"))))
-    rows = items.select("request", "polled_at", "item", F.explode(tagged).alias("slot"))
+    rows = items.select("request", "polled_at", "item", *keep, F.explode(tagged).alias("slot"))
     return rows.select(
         request_param("fixture").alias("fixture_id"), F.col("item.team.id").alias("team_id"),
         F.col("item.team.name").alias("team_name"), F.col("item.formation").alias("formation"),
         F.col("item.coach.id").alias("coach_id"), F.col("item.coach.name").alias("coach_name"),
         F.col("slot.p.id").alias("player_id"), F.col("slot.p.name").alias("player_name"),
         F.col("slot.p.number").alias("player_number"), F.col("slot.p.pos").alias("player_pos"),
-        F.col("slot.type").alias("type"), "polled_at")
+        F.col("slot.type").alias("type"), "polled_at", *keep)
 
 
 def ingest_coaches(lineup_rows: DataFrame) -> DataFrame:
@@ -272,7 +284,7 @@ def ingest_standings(raw: DataFrame, all_groups: bool = False) -> DataFrame:
 def ingest_top_scorers(raw: DataFrame) -> DataFrame:
     """One row per player and statistics entry (a player who changed club has two)."""
     items = _items(raw, "players/topscorers", TOP_SCORER_ITEM)
-    rows = items.select("polled_at", "item", F.explode("item.statistics").alias("st"))
+    rows = items.select("polled_at", "item", _each("item.statistics").alias("st"))
     return rows.select(F.col("item.player.id").alias("player_id"),
                        F.col("item.player.name").alias("player_name"),
                        F.col("st.team.id").alias("team_id"),
@@ -286,7 +298,7 @@ def ingest_top_scorers(raw: DataFrame) -> DataFrame:
 def ingest_leagues(raw: DataFrame) -> DataFrame:
     """One row per league and season with coverage flags (``current`` as is_current)."""
     items = _items(raw, "leagues", LEAGUE_ITEM)
-    rows = items.select("polled_at", "item", F.explode("item.seasons").alias("s"))
+    rows = items.select("polled_at", "item", _each("item.seasons").alias("s"))
     return rows.select(
         F.col("item.league.id").alias("league_id"), F.col("s.year").alias("season"),
         F.col("item.league.name").alias("league_name"),
@@ -306,8 +318,8 @@ def ingest_leagues(raw: DataFrame) -> DataFrame:
 def ingest_live_odds(raw: DataFrame) -> DataFrame:
     """One row per in-play fixture, market and selection."""
     items = _items(raw, "odds/live", LIVE_ODDS_ITEM)
-    markets = items.select("polled_at", "item", F.explode("item.odds").alias("m"))
-    vals = markets.select("*", F.explode("m.values").alias("v"))
+    markets = items.select("polled_at", "item", _each("item.odds").alias("m"))
+    vals = markets.select("*", _each("m.values").alias("v"))
     return vals.select(F.col("item.fixture.id").alias("fixture_id"),
                        F.col("item.league.id").alias("league_id"),
                        F.col("m.id").alias("market_id"), F.col("m.name").alias("market"),

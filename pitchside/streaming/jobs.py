@@ -18,8 +18,9 @@ from pitchside.sources.tables import read_table
 from pitchside.streaming.alerts import (STREAM_ALERT_COLUMNS, score_message,
                                         stream_publish_on_change)
 from pitchside.sources.ingest import LIVE_SCORE_COLUMNS
-from pitchside.streaming.loads import (LIVE_STATE_COLUMNS, first_loads_writer, live_scores_writer,
-                                       live_state_writer, stored_first_loads)
+from pitchside.streaming.loads import (LIVE_STATE_COLUMNS, SQUAD_COLUMNS, first_loads_writer, first_squads_writer,
+                                       live_scores_writer, live_state_writer, stored_first_loads,
+                                       stored_first_squads)
 from pitchside.streaming.runner import append_once_writer, run_available_now, table_stream, with_event_time
 from pitchside.streaming.stats import stream_team_stats
 
@@ -79,6 +80,14 @@ def events_once_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_first_loads(spark, f"{root}/events")
 
 
+def lineups_once_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Squads of each fixture's first usable response; their coaches are stored beside them (``<root>/coaches``)."""
+    root = scratch_path(spark, "lineups_once_stream")
+    run_available_now(table_stream(spark, base_dir, "lineup_responses"), None, f"{root}/checkpoint",
+                      foreach_batch=first_squads_writer(spark, f"{root}/squads", f"{root}/coaches"))
+    return stored_first_squads(spark, f"{root}/squads").select(*SQUAD_COLUMNS)
+
+
 def publish_on_change_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score messages emitted whenever a fixture's message text changes."""
     root = scratch_path(spark, "on_change_stream")

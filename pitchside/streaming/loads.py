@@ -1,4 +1,4 @@
-"""Streaming loads: store a fixture's incidents once, keep the newest live poll,
+"""Streaming loads: store a fixture's incidents and squads once, keep the newest live poll,
 append live score snapshots and refresh the live set."""
 
 from __future__ import annotations
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.fixtures import first_load_events
 from pitchside.operators.keyed import rows_at_global_latest
-from pitchside.sources.ingest import LIVE_SCORE_COLUMNS, ingest_fixtures, live_scores, live_set
+from pitchside.sources.ingest import (LIVE_SCORE_COLUMNS, ingest_fixtures, ingest_lineups, live_scores,
+                                      live_set)
 from pitchside.sources.sinks import append_new_rows, read_if_exists, read_latest, write_version
 
 EVENT_COLUMNS = ["fixture_id", "event_seq", "time_elapsed", "time_extra", "team_id", "player_id",
@@ -37,6 +38,47 @@ def stored_first_loads(spark: SparkSession, path: str) -> DataFrame:
     return first_load_events(spark.read.parquet(path)).select(*EVENT_COLUMNS)
 
 
+SQUAD_COLUMNS = ["fixture_id", "team_id", "player_id", "player_number", "player_pos", "type", "polled_at"]
+COACH_COLUMNS = ["fixture_id", "team_id", "team_name", "coach_id", "coach_name", "formation"]
+
+
+def first_squads_writer(spark: SparkSession, squads_path: str, coaches_path: str):
+    """A ``foreachBatch`` function that logs a fixture's squads and coaches from its first usable response.
+
+    Responses without players, and bad ones, are no load. A response later than
+    a stored one of the same fixture is dropped; an earlier one that comes late
+    is logged too, and ``stored_first_squads`` reads the earliest. Each batch
+    has its own folder, which a retry of the batch replaces.
+    """
+    answer = F.struct("polled_at", "response_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = ingest_lineups(batch.dropDuplicates(["response_id"]), keep=["response_id"]).where(
+            F.col("fixture_id").isNotNull())
+        first = rows.groupBy("fixture_id").agg(F.min(answer).alias("first"))
+        stored = read_if_exists(spark, squads_path)
+        if stored is not None:
+            known = stored.where(F.col("batch_id") != batch_id).groupBy("fixture_id").agg(F.min(answer).alias("known"))
+            first = first.join(known, "fixture_id", "left").where(
+                F.col("known").isNull() | (F.col("first") < F.col("known"))).drop("known")
+        new = rows.join(first.select("fixture_id", "first.*"), ["fixture_id", "polled_at", "response_id"], "left_semi").persist()
+        try:
+            new.select(*SQUAD_COLUMNS, "response_id").write.mode("overwrite").parquet(f"{squads_path}/batch_id={batch_id}")
+            new.select(*COACH_COLUMNS, "polled_at", "response_id").distinct().write.mode("overwrite").parquet(
+                f"{coaches_path}/batch_id={batch_id}")
+        finally:
+            new.unpersist()
+    return write
+
+
+def stored_first_squads(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of each fixture's earliest response in a squads or coaches log."""
+    log = spark.read.parquet(path)
+    key = ["polled_at", "response_id", "batch_id"]
+    first = log.groupBy("fixture_id").agg(F.min(F.struct(*key)).alias("first")).select("fixture_id", "first.*")
+    return log.join(first, ["fixture_id", *key], "left_semi")
+
+
 LIVE_STATE_COLUMNS = ["fixture_id", "league_id", "polled_at", "status_short", "status_elapsed",
                       "goals_home", "goals_away"]
 

@@ -157,9 +157,9 @@ def test_live_scores_stream_in_any_order_equals_batch(spark):
 
 def test_no_batch_plan_has_python_rows_or_pair_products(spark):
     import inspect
-    from pitchside.plans import boards, followers, live, loads, players, sequences, venues
+    from pitchside.plans import audits, boards, followers, live, loads, players, previews, sequences, venues
     base = os.path.join(data_root(), "sf0.01")
-    jobs = [fn for mod in (alerts, boards, followers, form, live, loads, players, sequences, venues)
+    jobs = [fn for mod in (alerts, audits, boards, followers, form, live, loads, players, previews, sequences, venues)
             for name, fn in inspect.getmembers(mod, inspect.isfunction)
             if name.endswith("_job") and fn.__module__ == mod.__name__]
     assert len(jobs) > 50
@@ -254,6 +254,39 @@ def test_load_events_once_stream_in_any_order_keeps_first_loads(spark):
     assert _rows(stored_first_loads(spark, f"{root}/out")) == _rows(want)
 
 
+def test_load_lineups_once_stream_in_any_order_keeps_first_usable_response(spark):
+    from pitchside.sources.ingest import ingest_coaches, ingest_lineups
+    from pitchside.streaming.loads import COACH_COLUMNS, SQUAD_COLUMNS, first_squads_writer, stored_first_squads
+    raw = read_table(spark, os.path.join(data_root(), "sf0.01"), "lineup_responses")
+    root = _scratch()
+    # The newest answers come first, and one part comes twice.
+    for month in (5, 4, 3, 2, 1, 3):
+        part = raw.where(F.month("polled_at") == month) if month > 1 else raw.where(~F.month("polled_at").isin(2, 3, 4, 5))
+        part.where(F.pmod("response_id", F.lit(2)) == 1).coalesce(1).write.mode("append").parquet(f"{root}/src")
+        part.where(F.pmod("response_id", F.lit(2)) == 0).coalesce(1).write.mode("append").parquet(f"{root}/src")
+    for _ in range(2):
+        run_available_now(_one_file_at_a_time(spark, raw.schema, f"{root}/src"), None, f"{root}/ckpt",
+                          foreach_batch=first_squads_writer(spark, f"{root}/squads", f"{root}/coaches"))
+    rows = ingest_lineups(raw, keep=["response_id"]).toPandas()
+    firsts = rows.sort_values(["polled_at", "response_id"]).groupby("fixture_id").response_id.first()
+    assert rows.groupby("fixture_id").response_id.nunique().max() > 1
+    want = ingest_lineups(raw, keep=["response_id"]).where(F.col("response_id").isin([int(i) for i in firsts]))
+    assert _rows(stored_first_squads(spark, f"{root}/squads").select(*SQUAD_COLUMNS)) == _rows(want.select(*SQUAD_COLUMNS))
+    coaches = stored_first_squads(spark, f"{root}/coaches").select(*COACH_COLUMNS)
+    assert _rows(coaches) == _rows(ingest_coaches(want).select(*COACH_COLUMNS))
+
+
+def test_each_response_is_parsed_once(spark):
+    from pitchside.sources import ingest
+    raw = read_table(spark, os.path.join(data_root(), "sf0.01"), "feed_responses")
+    for load in (ingest.ingest_fixtures, ingest.ingest_events, ingest.ingest_odds_markets, ingest.ingest_match_odds,
+                 ingest.ingest_team_stats, ingest.ingest_lineups, ingest.ingest_standings, ingest.ingest_top_scorers,
+                 ingest.ingest_leagues, ingest.ingest_live_odds):
+        plan = load(raw)._jdf.queryExecution().optimizedPlan().toString()
+        # Once for the envelope, once for the item.
+        assert plan.count("from_json(") == 2, load.__name__
+
+
 def test_stat_deltas_stream_restart_equals_batch(spark):
     from pitchside.plans import live
     from pitchside.streaming.stats import stream_stat_deltas
