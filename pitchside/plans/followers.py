@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,19 +51,6 @@ def follower_churn_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return follower_churn(read_table(spark, base_dir, "follower_snapshots"))
 
 
-def replace_followers(churn: DataFrame, table_root: str) -> str:
-    """Store the churn table as a new version folder and return its path.
-
-    The comparison reads the stored table, so it is never overwritten in the
-    same plan: each run writes a fresh, dated version beside the old ones and
-    readers take the newest.
-    """
-    version = dt.datetime.now(dt.timezone.utc).strftime("v%Y%m%dT%H%M%S%f")
-    path = f"{table_root.rstrip('/')}/{version}"
-    churn.write.mode("errorifexists").parquet(path)
-    return path
-
-
 FOLLOWER_CHURN_SQL = """
 WITH s AS (SELECT DISTINCT ON (snapshot_date, user_id) * FROM follower_snapshots),
 c AS (SELECT * FROM s WHERE snapshot_date = DATE '2025-05-31'),

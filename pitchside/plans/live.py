@@ -80,11 +80,9 @@ def stat_deltas_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stat_deltas(aligned_from_tables(spark, base_dir))
 
 
-def write_deltas(deltas: DataFrame, path: str) -> None:
-    """Store deltas partitioned by match date, replacing only the dates written."""
-    (deltas.withColumn("match_date", F.to_date("polled_at"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("match_date").parquet(path))
+def with_match_date(rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Add the day of the match, the same for all its polls even when it runs past midnight."""
+    return rows.join(current.select("fixture_id", F.to_date("fixture_date").alias("match_date")), "fixture_id", "left")
 
 
 def stat_lags(aligned: DataFrame) -> DataFrame:

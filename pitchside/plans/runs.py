@@ -19,14 +19,24 @@
   never changes.
 - ``todays_board_run`` (every few minutes): today's fixtures replace the
   previous snapshot of the day's board.
-- ``landed_load_run`` (every minute): landed responses are parsed once; ok
-  items go to the item log and bad responses to the quarantine table, and the
-  fixtures (by kick-off date), incident, price, statistics and live-score logs
-  get the rows they do not hold yet; the live set is replaced by the newest
-  poll's fixtures.
+- ``landed_load_run`` (every minute): of the responses landed since the last
+  run, ok items go to the item log and bad responses to the quarantine table,
+  and the fixtures (by kick-off date), incident, price, statistics and
+  live-score logs get their rows; the live set is replaced by the newest poll's
+  fixtures.
 - ``venue_coordinates_run`` (daily): venues without stored coordinates are
   looked up in a gazetteer and the ones found are appended to the stored
   coordinates; the rest stay pending for the next run.
+- ``live_incidents_run`` (every few minutes): the work list of live, covered
+  fixtures and their current incidents replace the previous ones.
+- ``statistics_run`` (daily): the changes between polls, by match date, and the
+  model of goals after shots.
+- ``previews_run`` (daily): past games by site and the half-time table, with
+  today's fixtures set against both.
+- ``backtest_run`` (by hand): past matches scored by the home-or-draw model, and
+  the model's and the market's squared error.
+- ``score_review_run`` (daily): finished matches whose stored scores disagree.
+- ``followers_run`` (daily): the followers labelled new, lost or current.
 
 Every output lives under ``store_root`` (a shared folder). Each write is an
 idempotent append or a new version folder that readers switch to at once, so
@@ -43,7 +53,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.codes import DEFAULT_AS_OF
 from pitchside.operators.fixtures import current_fixtures, first_load_events
 from pitchside.operators.odds import bookmaker_fallback
-from pitchside.plans import alerts, boards, form, players, sequences, venues
+from pitchside.plans import alerts, audits, boards, followers, form, live, players, previews, sequences, venues
 from pitchside.sources import ingest
 from pitchside.sources.envelopes import parse_envelopes, quarantine
 from pitchside.sources.sinks import append_new_rows, read_if_exists, read_latest, write_version
@@ -54,11 +64,14 @@ def _root(store_root: str) -> str:
     return store_root.rstrip("/")
 
 
-def live_alert_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
-    """Append new alert rows to the alerts log and new messages to the alert outbox."""
+def live_alert_run(spark: SparkSession, base_dir: str, store_root: str, since: str | None = None) -> dict[str, str]:
+    """Append new alert rows to the alerts log and new messages to the alert outbox.
+
+    A schedule passes ``since``, a UTC time no later than any poll that may have
+    landed after the previous run, so only polls from then on are examined.
+    """
     root = _root(store_root)
-    rows = alerts.alerts_from_tables(spark, base_dir, keep_columns=["league_country",
-                                                                     "league_name"])
+    rows = alerts.alerts_from_tables(spark, base_dir, ["league_country", "league_name"], since)
     log = f"{root}/alerts_log"
     append_new_rows(spark, rows.withColumn("alert_date", F.to_date("polled_at")), log,
                     ["fixture_id", "polled_at"], ["alert_date"], since="polled_at")
@@ -157,13 +170,27 @@ def venue_coordinates_run(spark: SparkSession, base_dir: str, store_root: str,
 
 
 def landed_load_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
-    """Load the landed feed responses into the item, quarantine and typed logs."""
+    """Load the feed responses that no earlier run has loaded into the item, quarantine and typed logs.
+
+    The ids of loaded responses are stored last, so a run that fails is repeated
+    as a whole. Bodies are read only from the oldest new response on.
+    """
     root = _root(store_root)
-    raw = read_table(spark, base_dir, "feed_responses")
-    parsed = parse_envelopes(raw)
     paths = {name: f"{root}/{name}" for name in (
         "items", "quarantine", "fixtures_log", "events_log", "odds_log", "stats_log",
-        "score_snapshots", "live_set")}
+        "score_snapshots", "live_set", "loaded_responses")}
+    landed = read_table(spark, base_dir, "feed_responses")
+    loaded = read_if_exists(spark, paths["loaded_responses"])
+    ids = landed.select("response_id", "polled_at")
+    if loaded is not None:
+        ids = ids.join(loaded, "response_id", "left_anti")
+    # Written to a table of this run, so that every load below sees the same responses.
+    new = spark.read.parquet(write_version(ids, f"{root}/new_responses"))
+    oldest = new.agg(F.min("polled_at")).first()[0]
+    if oldest is None:
+        return paths
+    raw = landed.where(F.col("polled_at") >= F.lit(oldest)).join(new.select("response_id"), "response_id", "left_semi")
+    parsed = parse_envelopes(raw)
     append_new_rows(spark, parsed.where(F.col("status") == "ok"), paths["items"],
                     ["response_id", "item_no"])
     append_new_rows(spark, quarantine(parsed), paths["quarantine"], ["response_id"])
@@ -182,6 +209,65 @@ def landed_load_run(spark: SparkSession, base_dir: str, store_root: str) -> dict
     scores = ingest.live_scores(fixtures, read_table(spark, base_dir, "league_seasons"))
     append_new_rows(spark, scores, paths["score_snapshots"], ["fixture_id", "polled_at"],
                     since="polled_at")
-    stored = spark.read.parquet(paths["score_snapshots"])
-    paths["live_set"] = write_version(ingest.live_set(stored), paths["live_set"])
+    # The newest live poll is among these rows, unless no new response has live scores.
+    recent = spark.read.parquet(paths["score_snapshots"]).where(F.col("polled_at") >= F.lit(oldest))
+    if read_latest(spark, paths["live_set"]) is None or not recent.isEmpty():
+        write_version(ingest.live_set(recent), paths["live_set"])
+    append_new_rows(spark, new.select("response_id"), paths["loaded_responses"], ["response_id"])
     return paths
+
+
+def _replace(root: str, **tables: DataFrame) -> dict[str, str]:
+    """Write each table as its new version under ``root``."""
+    return {name: write_version(table, f"{root}/{name}") for name, table in tables.items()}
+
+
+def live_incidents_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Replace the work list of live, covered fixtures and the table of their current incidents."""
+    root = _root(store_root)
+    current = current_fixtures(read_table(spark, base_dir, "fixtures"))
+    todo = boards.live_event_loads(current, read_table(spark, base_dir, "league_seasons"))
+    paths = _replace(root, live_event_loads=todo)
+    todo = spark.read.parquet(paths["live_event_loads"])
+    return paths | _replace(root, live_incidents=boards.live_incidents(todo, read_table(spark, base_dir, "match_events")))
+
+
+def statistics_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Replace the changes between polls, partitioned by match date, and the model of goals after shots."""
+    root = _root(store_root)
+    current = current_fixtures(read_table(spark, base_dir, "fixtures"))
+    deltas = live.with_match_date(live.stat_deltas_job(spark, base_dir), current)
+    return {"stat_deltas": write_version(deltas, f"{root}/stat_deltas", ["match_date"])} | _replace(
+        f"{root}/models", goal_pressure_model=live.goal_pressure_model_job(spark, base_dir))
+
+
+def previews_run(spark: SparkSession, base_dir: str, store_root: str, as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
+    """Store past games by site and the half-time table, then set today's fixtures against them."""
+    root = _root(store_root)
+    current = current_fixtures(read_table(spark, base_dir, "fixtures"))
+    odds = bookmaker_fallback(read_table(spark, base_dir, "match_odds"))
+    panel = form.research_panel_from_tables(spark, base_dir, as_of)
+    paths = _replace(root, games_per_site=previews.games_per_site(current, as_of),
+                     over15_by_halftime_and_price=previews.over15_by_halftime_and_price(panel, as_of))
+    games, table = [spark.read.parquet(path) for path in paths.values()]
+    return paths | _replace(root, home_away_form=previews.home_away_form(games, current, as_of),
+                            halftime_over15_board=previews.halftime_over15_board(table, current, odds, as_of))
+
+
+def backtest_run(spark: SparkSession, base_dir: str, store_root: str, as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
+    """Store the past matches scored by the home-or-draw model, and its error beside the market's."""
+    root = _root(store_root)
+    panel = form.research_panel_from_tables(spark, base_dir, as_of)
+    paths = _replace(root, double_chance_backtest=previews.double_chance_backtest(panel, as_of))
+    tested = spark.read.parquet(paths["double_chance_backtest"])
+    return paths | _replace(root, backtest_errors=previews.backtest_errors(tested))
+
+
+def score_review_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Replace the table of finished matches whose stored scores disagree."""
+    return _replace(_root(store_root), score_review=audits.to_review(audits.reconcile_final_scores_job(spark, base_dir)))
+
+
+def followers_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Replace the followers table with the labelled accounts of the two latest snapshots."""
+    return _replace(_root(store_root), followers=followers.follower_churn_job(spark, base_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,13 @@ def append_once_writer(spark: SparkSession, path: str, keys: list[str], since: s
 
 def run_available_now(df: DataFrame, sink_path: str | None, checkpoint: str,
                       output_mode: str = "append", foreach_batch=None,
-                      partition_by: list[str] | None = None) -> None:
+                      partition_by: list[str] | None = None) -> int:
     """Process everything available now, then stop; a restart with the same
-    checkpoint resumes where it stopped (the file sink commits exactly once)."""
+    checkpoint resumes where it stopped (the file sink commits exactly once).
+
+    Returns the number of rows that came too late for the watermark and were
+    dropped; a warning reports them too.
+    """
     writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True)
     if foreach_batch is not None:
@@ -69,4 +75,15 @@ def run_available_now(df: DataFrame, sink_path: str | None, checkpoint: str,
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         query = writer.format("parquet").start(sink_path)
-    query.awaitTermination()
+    # The query remembers only its latest batches, so they are read as it runs.
+    dropped: dict[int, int] = {}
+    finished = False
+    while not finished:
+        finished = query.awaitTermination(5)
+        for progress in query.recentProgress:
+            late = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+            dropped[progress.batchId] = max(late, dropped.get(progress.batchId, 0))
+    total = sum(dropped.values())
+    if total:
+        logging.getLogger(__name__).warning("%d rows came after the watermark and were dropped", total)
+    return total

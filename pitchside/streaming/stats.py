@@ -146,8 +146,9 @@ def stream_stat_deltas(stats: DataFrame, scores: DataFrame, delay: str = "10 min
     (latest poll seen minus ``delay``) passes them; then polls are aligned with
     their score row, repeated half-time polls dropped and deltas taken in poll
     order, so the result equals the batch deltas whatever the batch split.
-    Polls arriving after their fixture has moved past them are emitted with
-    ``late = true`` and no deltas, for reporting.
+    A poll that arrives after its fixture has moved past it gives no deltas: it
+    is emitted with ``late = true`` or, once the watermark has passed it, dropped
+    and counted (``runner.run_available_now`` reports the count).
     """
     tagged = _tagged(with_event_time(stats, "polled_at"), with_event_time(scores, "polled_at"))
     tagged = tagged.withWatermark(EVENT_TS, delay)

@@ -156,3 +156,60 @@ def test_landed_load_run_stores_each_row_once(spark, base, store):
     assert _bag(spark.read.parquet(paths["quarantine"]), ["response_id"]) == _bag(bad)
     live = read_latest(spark, f"{store}/live_set")
     assert _bag(live) == _bag(ingest.live_set(loads.ingest_live_scores_job(spark, base)))
+
+
+def test_landed_load_run_loads_only_new_responses(spark, base, store):
+    from pyspark.sql import functions as F
+    from pitchside.sources import ingest
+    raw = read_table(spark, base, "feed_responses")
+    part = tempfile.mkdtemp(prefix="pitchside-landed-", dir="/tmp")
+    read_table(spark, base, "league_seasons").write.parquet(f"{part}/league_seasons.parquet")
+    # The newest responses land first, older ones later.
+    newest = F.pmod("response_id", F.lit(3)) > 0
+    raw.where(newest).write.parquet(f"{part}/feed_responses.parquet")
+    runs.landed_load_run(spark, part, store)
+    raw.where(~newest).write.mode("append").parquet(f"{part}/feed_responses.parquet")
+    paths = runs.landed_load_run(spark, part, store)
+    assert _bag(read_latest(spark, f"{store}/new_responses"), ["response_id"]) == _bag(raw.where(~newest), ["response_id"])
+    want = ingest.ingest_events(raw)
+    assert _bag(spark.read.parquet(paths["events_log"]), want.columns) == _bag(want)
+    runs.landed_load_run(spark, part, store)
+    assert read_latest(spark, f"{store}/new_responses").isEmpty()
+
+
+def test_live_incidents_run_lists_fixtures_without_incidents(spark, store):
+    from pitchside.plans import boards
+    base = os.path.join(data_root(), "sf0.1")
+    paths = runs.live_incidents_run(spark, base, store)
+    todo, rows = [spark.read.parquet(paths[t]) for t in ("live_event_loads", "live_incidents")]
+    assert todo.count() == todo.distinct().count() >= rows.select("fixture_id").distinct().count()
+    assert _bag(rows) == _bag(boards.live_incidents_job(spark, base))
+
+
+def test_statistics_run_keeps_a_match_in_one_partition(spark, base, store):
+    from pyspark.sql import functions as F
+    from pitchside.plans import live
+    for _ in range(2):
+        paths = runs.statistics_run(spark, base, store)
+    deltas, want = read_latest(spark, f"{store}/stat_deltas"), live.stat_deltas_job(spark, base)
+    assert _bag(deltas, want.columns) == _bag(want)
+    assert deltas.groupBy("fixture_id").agg(F.count_distinct("match_date").alias("n")).where("n <> 1").isEmpty()
+    assert _bag(spark.read.parquet(paths["goal_pressure_model"])) == _bag(live.goal_pressure_model_job(spark, base))
+
+
+def test_previews_backtest_review_and_followers_runs_store_the_queries(spark, base, store):
+    from pitchside.plans import audits, followers, previews
+    paths = (runs.previews_run(spark, base, store) | runs.backtest_run(spark, base, store)
+             | runs.score_review_run(spark, base, store) | runs.followers_run(spark, base, store))
+    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    for name, job in (("home_away_form", previews.home_away_form_job), ("followers", followers.follower_churn_job),
+                      ("halftime_over15_board", previews.halftime_over15_board_job),
+                      ("double_chance_backtest", previews.double_chance_backtest_job)):
+        assert _bag(stored[name]) == _bag(job(spark, base)), name
+    rows = [r for r in stored["double_chance_backtest"].collect() if r.prob_diff is not None]
+    errors = stored["backtest_errors"].first()
+    assert errors.n == len(rows) > 0
+    assert abs(errors.model_error - sum((r.calc_ratio_1x - r.hit_1x) ** 2 for r in rows) / len(rows)) < 1e-9
+    want = [r for r in audits.reconcile_final_scores_job(spark, base).collect()
+            if r.corrected or r.events_differ or r.live_differs]
+    assert 0 < len(want) == stored["score_review"].count()

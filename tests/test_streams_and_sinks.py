@@ -321,3 +321,25 @@ def test_stat_deltas_stream_restart_equals_batch(spark):
     got = spark.read.parquet(f"{root}/out").where(~F.col("late")).select(*cols)
     assert want.count() > 0
     assert _rows(got) == _rows(want)
+
+
+def test_late_polls_are_counted(spark):
+    from pitchside.streaming.stats import stream_stat_deltas
+    base = os.path.join(data_root(), "sf0.01")
+    root = _scratch()
+    tables = {name: read_table(spark, base, name) for name in ("stat_snapshots", "score_snapshots")}
+    poll = tables["stat_snapshots"].orderBy("polled_at").select("fixture_id", "polled_at").first()
+    same = (F.col("fixture_id") == poll.fixture_id) & (F.col("polled_at") == F.lit(poll.polled_at))
+    newest = tables["score_snapshots"].agg(F.max("polled_at")).first()[0]
+
+    def run() -> int:
+        streams = [spark.readStream.schema(t.schema).option("recursiveFileLookup", "true").parquet(f"{root}/{name}")
+                   for name, t in tables.items()]
+        return run_available_now(stream_stat_deltas(*streams), f"{root}/out", f"{root}/ckpt")
+
+    for name, table in tables.items():
+        table.where(F.col("polled_at") == F.lit(newest)).write.parquet(f"{root}/{name}/newest")
+    assert run() == 0
+    for name, table in tables.items():
+        table.where(same).dropDuplicates(["fixture_id", "polled_at"]).write.parquet(f"{root}/{name}/late")
+    assert run() == 2
