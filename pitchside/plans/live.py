@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.codes import DEFAULT_AS_OF, as_of_ts
 from pitchside.functions.outcomes import yes_no
 from pitchside.operators.frequency import conditional_frequency
-from pitchside.operators.keyed import latest_per_key, rows_at_global_latest
+from pitchside.operators.keyed import latest_per_key
 from pitchside.sources.tables import read_table
 
 STAT_COUNTERS = ["ball_possession", "passes_prc", "total_shots", "blocked_shots", "corner_kicks",
@@ -105,15 +105,21 @@ def stat_lags_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stat_lags(aligned_from_tables(spark, base_dir))
 
 
-def latest_poll_stats(aligned: DataFrame) -> DataFrame:
-    """All aligned team statistics at the single newest poll."""
-    return rows_at_global_latest(aligned, "polled_at").select(
+def latest_poll_stats(stats: DataFrame, scores: DataFrame) -> DataFrame:
+    """All aligned team statistics at the single newest poll that both logs hold.
+
+    The newest poll is found from the keys alone; both scans then read only that poll.
+    """
+    key = ["fixture_id", "polled_at"]
+    newest = stats.select(*key).join(scores.select(*key), key, "left_semi").agg(F.max("polled_at")).scalar()
+    at_newest = F.col("polled_at") == newest
+    return align_stats(stats.where(at_newest), scores.where(at_newest)).select(
         "fixture_id", "team_id", "polled_at", "minute", "shots_on_goal", "corner_kicks", "goals")
 
 
 def latest_poll_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aligned team statistics at the newest poll."""
-    return latest_poll_stats(aligned_from_tables(spark, base_dir))
+    return latest_poll_stats(read_table(spark, base_dir, "stat_snapshots"), read_table(spark, base_dir, "score_snapshots"))
 
 
 def home_pressure(stats: DataFrame, scores: DataFrame, as_of: str = DEFAULT_AS_OF,

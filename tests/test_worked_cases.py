@@ -371,3 +371,90 @@ def test_event_time_is_the_utc_instant_in_any_session_zone(spark):
             assert got == want, tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_form_sheet_newest_result_first(spark):
+    panel = spark.createDataFrame([
+        # team 1 plays today; it lost 0-2 last time, four days after a 3-1 win
+        (1, 30, 7, 1, 4, 20, 0, None, None, None, 2.0),
+        (1, 20, 7, 1, 4, 20, 1, "L", 0, 2, 4.0),
+        (1, 10, 7, 1, 4, 20, 2, "W", 3, 1, None),
+        (2, 30, 7, 1, None, None, 0, None, None, None, None)],
+        "team_id long, fixture_id long, league_id long, league_level int, rank int, points int, games_order int, "
+        "result string, goals_for int, goals_against int, days_since_last_game double")
+    one, two = form.form_sheet(panel, last_n=3).orderBy("team_id").collect()
+    assert tuple(one) == (1, 30, 7, "L", "W", None, 0, 2, 4.0, 1, 4, 20)
+    assert tuple(two) == (2, 30, 7, None, None, None, None, None, None, 1, None, None)
+
+
+def test_outcome_by_recent_goals_tables(spark):
+    panel = spark.createDataFrame([
+        (1, "H", "W", 2, 0, 3, 1, 1, 0),
+        (2, "H", "L", 0, 1, 3, 1, 1, None),
+        (1, "A", "D", 1, 1, 4, None, None, None),  # four goals: not in the scored table
+        (3, "H", "W", 5, 0, 3, 1, 1, 0)],           # third level: in no table
+        "league_level int, game_place string, result string, goals_for int, goals_against int, last3_scored int, "
+        "last3_conceded int, prev_goals_for int, prev_goals_against int")
+    rows = {tuple(r)[:4]: (r.n, r.n_given) for r in form.outcome_by_recent_goals(panel).collect()}
+    assert rows == {
+        ("scored_by_last3_scored", "H", 3, "2"): (1, 2), ("scored_by_last3_scored", "H", 3, "0"): (1, 2),
+        ("conceded_by_last3_conceded", "H", 1, "0"): (1, 2), ("conceded_by_last3_conceded", "H", 1, "1"): (1, 2),
+        ("result_by_last3_scored", "H", 3, "W"): (1, 2), ("result_by_last3_scored", "H", 3, "L"): (1, 2),
+        ("result_by_last3_scored", "A", 4, "D"): (1, 1),
+        ("scored_by_prev_scored", None, 1, "2"): (1, 2), ("scored_by_prev_scored", None, 1, "0"): (1, 2),
+        ("conceded_by_prev_conceded", None, 0, "0"): (1, 1)}
+
+
+def test_coordinates_try_name_and_city_then_name_then_city_and_country(spark):
+    from pitchside.plans import venues
+    named = spark.createDataFrame([(i, f"Park {i}", f"Town {i}", "Arvenia") for i in (1, 2, 3, 4)],
+                                  "fixture_venue_id long, fixture_venue_name string, fixture_venue_city string, "
+                                  "league_country string")
+    gazetteer = spark.createDataFrame([
+        ("Park 1, Town 1", 1.0, 1.0), ("Park 1", 9.0, 9.0), ("Park 2", 2.0, 2.0), ("Town 2, Arvenia", 9.0, 9.0),
+        ("Town 3, Arvenia", 3.0, 3.0)], "addr string, latitude double, longitude double")
+    found = venues.resolve_coordinates(venues.venue_addresses(named), gazetteer).orderBy("fixture_venue_id").collect()
+    assert [(r.latitude, r.matched_on) for r in found] == [
+        (1.0, "name_city"), (2.0, "name"), (3.0, "city_country"), (None, None)]
+
+
+def test_top_scorers_in_play_by_team(spark):
+    current = spark.createDataFrame([fixture(1, 100, 200, 0, 0, T0, status="1H"), fixture(2, 300, 400, 0, 0, T0)],
+                                    FIXTURE_SCHEMA)
+    listings = spark.createDataFrame([(1, 100, 1, 9), (2, 200, 2, 8), (3, 300, 1, 7)],
+                                     "player_id long, team_id long, league_id long, goals int")
+    # Player 2 is listed in another league, and player 3's team is not in play.
+    assert [r.player_id for r in players.top_scorers_in_play(current, None, listings, by="team").collect()] == [1]
+
+
+def test_covered_league_seasons_by_season_rule(spark):
+    from pitchside.plans.boards import covered_league_seasons
+    seasons = spark.createDataFrame([league(1), league(2, current=False), league(3, season=2023)], LEAGUE_SCHEMA)
+    seasons = seasons.withColumn("season_end", F.when(F.col("league_id") == 3, F.lit(dt.date(2024, 5, 31)))
+                                 .otherwise(F.col("season_end")))
+    for rule, want in (("current", {1, 3}), ("not_ended", {1, 2}), ("any", {1, 2, 3})):
+        assert {r.league_id for r in covered_league_seasons(seasons, season=rule).collect()} == want
+
+
+def test_backtest_uses_only_earlier_days(spark):
+    # Four earlier matches of one form cell, one lost at home; then two on one day at 5.00.
+    results = ["W", "D", "L", "W", "L", "W"]
+    rows = []
+    for i, result in enumerate(results):
+        day = dt.datetime(2025, 5, min(10 + i, 14), 12 + i)
+        for place in ("H", "A"):
+            rows.append((i, place, day, 3, result if place == "H" else "D", Decimal("5.00") if i > 3 else None))
+    panel = spark.createDataFrame(rows, "fixture_id long, game_place string, fixture_date timestamp_ntz, sum_pts int, "
+                                        "result string, away_price decimal(8,2)")
+    from pitchside.plans.previews import double_chance_backtest
+    got = [(r.fixture_id, r.n_cell, r.calc_ratio_1x, round(r.odds_prob_1x, 9), round(r.prob_diff, 9), r.hit_1x)
+           for r in double_chance_backtest(panel).orderBy("fixture_id").collect()]
+    assert got == [(4, 4, 0.75, 0.8, -0.05, False), (5, 4, 0.75, 0.8, -0.05, True)]
+
+
+def test_goal_pressure_worked_case(spark):
+    polls = spark.createDataFrame([(1, 100, "1H", ts(0, m), shots, goals) for m, shots, goals in
+                                   ((0, 1, 0), (10, 3, 0), (20, 3, 1))],
+                                  "fixture_id long, team_id long, status_short string, polled_at timestamp_ntz, "
+                                  "shots_on_goal int, goals int")
+    assert [tuple(r) for r in live.goal_pressure_model(polls).collect()] == [(2, "Y", 1, 1, 1.0)]
