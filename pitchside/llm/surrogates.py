@@ -1,18 +1,19 @@
 """Personal data replaced by made-up data of the same kind, as DataFrame operations only.
 
-E-mail addresses, IP addresses, card numbers, phone numbers, and names after a
-title are found by pattern. Each distinct one gets a surrogate drawn from a
-keyed hash, so it is the same in every document, and nobody without the key can
-tell where it comes from. A surrogate keeps the kind and the format: digits go
-where digits were, card numbers pass their checksum, phone numbers keep their
-country code, and names keep title, gender and script. Surrogates that two
-entities share, or that are some entity's real value, are drawn anew until
-none is left.
+E-mail addresses, IP addresses, card numbers, phone and social security
+numbers, and names after a title are found by pattern. Each distinct one gets a
+surrogate drawn from a keyed hash, so it is the same in every document, and
+nobody without the key can tell where it comes from. A surrogate keeps the kind
+and the format: digits go where digits were, card numbers pass their checksum,
+phone numbers keep their country code, and names keep title, gender and script.
+A name's words are replaced one by one, so a person who is named in full and
+later by surname only stays the same person. Surrogates that two entities
+share, or that are some entity's real value, are drawn anew until none is left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm.stored import stored
@@ -24,10 +25,11 @@ _IP = r"(?<!\d|\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\
 _CARD = r"(?<![\p{L}\d])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\d])"
 _PHONE = (r"\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}(?!\d)"
           r"|(?<![\p{L}\d(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d])")
+_SOCIAL = r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\p{L}\d-])"
 #: Titles of men and women, in Latin and Cyrillic script.
 TITLES = {"m": "Mr|Mister|Herr|Monsieur|Señor|Господин", "f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"}
 _NAME = rf"(?<!\p{{L}})(?:{TITLES['m']}|{TITLES['f']})(?!\p{{L}})\.? \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}"
-ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _NAME))
+ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _SOCIAL, _NAME))
 
 #: Given names for surrogates by gender and script.
 GIVEN = {
@@ -48,7 +50,7 @@ def _digits(value: Column) -> Column:
 
 
 def entity_kind(value: Column) -> Column:
-    """email, ip, card, phone, or for names the gender and script."""
+    """email, ip, card, phone (social security numbers too), or for names the gender and script."""
     male = value.rlike(rf"^(?:{TITLES['m']})(?!\p{{L}})")
     script = F.when(value.rlike(r"\p{IsCyrillic}\p{L}*$"), " cyrillic").otherwise("")
     return (F.when(value.contains("@"), "email").when(value.rlike(rf"^{_IP}$"), "ip")
@@ -56,13 +58,23 @@ def entity_kind(value: Column) -> Column:
             .when(~value.startswith("+") & (F.length(_digits(value)) >= 13), "card").otherwise("phone"))
 
 
-def entity_key(value: Column, kind: Column) -> Column:
-    """What is the same in all spellings of one entity; phone numbers keep a mark after their country code."""
+def entities_in(value: Column, kind: Column) -> Column:
+    """The entities that a found value names, as an array of kind and key.
+
+    The key is what all spellings of an entity share; phone numbers keep a mark
+    after their country code. Names give one entity for each word, the last
+    being the surname, which has no gender.
+    """
     code = F.regexp_extract(value, r"^\+(\d{1,3})", 1)
-    return (F.when(kind == "email", F.lower(value)).when(kind == "ip", value).when(kind == "card", _digits(value))
-            .when(kind == "phone", F.when(code != "", F.concat(code, F.lit("+"), F.substring(
-                _digits(value), F.length(code) + 1, F.lit(99)))).otherwise(_digits(value)))
-            .otherwise(F.regexp_replace(value, r"^\p{L}+\.? ", "")))
+    key = (F.when(kind == "email", F.lower(value)).when(kind == "ip", value).when(kind == "card", _digits(value))
+           .otherwise(F.when(code != "", F.concat(code, F.lit("+"), F.substring(
+               _digits(value), F.length(code) + 1, F.lit(99)))).otherwise(_digits(value))))
+    words = F.split(F.regexp_replace(value, r"^\p{L}+\.? ", ""), " ")
+    by_word = F.transform(words, lambda word, i: F.struct(
+        F.when(i < F.size(words) - 1, kind).otherwise(F.regexp_replace(kind, "^[mf]", "surname")).alias("kind"),
+        word.alias("key")))
+    return F.when(kind.isin("email", "ip", "card", "phone"), F.array(F.struct(kind.alias("kind"), key.alias("key")))
+                  ).otherwise(by_word)
 
 
 def _with_checksum(body: Column) -> Column:
@@ -79,17 +91,23 @@ def surrogate(kind: Column, key: Column, attempt: Column, secret: str) -> Column
     """The surrogate of an entity, in the form of its key."""
     drawn = F.sha2(F.concat_ws("|", F.lit(secret), kind, key, attempt), 256)
     numbers = F.translate(drawn, "abcdef", "274961")
-    number = lambda at: F.conv(F.substring(drawn, at, 2), 16, 10).cast("int")
+    number = lambda at: F.conv(F.substring(drawn, at, F.lit(2)), 16, 10).cast("int")
     letters = lambda at, n: F.translate(F.substring(drawn, at, n), "0123456789abcdef", "bcdfghjklmnprstv")
     kept = F.regexp_extract(key, r"^\d+\+", 0)
     names = F.lit(None).cast("string")
-    for group, given in GIVEN.items():
-        syllables = F.array(*map(F.lit, _SYLLABLES[group[1:]].split()))
-        surname = F.initcap(F.concat(*[F.element_at(syllables, number(at) % 16 + 1) for at in (3, 5, 7, 9, 11)]))
-        names = F.when(kind == group, F.concat_ws(
-            " ", F.element_at(F.array(*map(F.lit, given)), number(1) % len(given) + 1), surname)).otherwise(names)
+    for script, syllables in _SYLLABLES.items():
+        listed = F.array(*map(F.lit, syllables.split()))
+        # Longer from draw to draw, so that there are names enough for any number of entities.
+        coined = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), F.least(attempt / 4, F.lit(20)).cast("int") + 5),
+                                                    lambda i: F.element_at(listed, number(2 * i + 1) % 16 + 1)), ""))
+        names = F.when(kind == "surname" + script, coined).otherwise(names)
+        for gender in TITLES:
+            given = GIVEN[gender + script]
+            plain = F.element_at(F.array(*map(F.lit, given)), number(F.lit(1)) % len(given) + 1)
+            names = F.when(kind == gender + script, F.when(attempt == 0, plain).otherwise(
+                F.concat_ws("-", plain, coined))).otherwise(names)
     return (F.when(kind == "email", F.concat(letters(1, 10), F.lit("@"), letters(11, 6), F.lit(".example.com")))
-            .when(kind == "ip", F.concat_ws(".", number(1) % 223 + 1, number(3), number(5), number(7)))
+            .when(kind == "ip", F.concat_ws(".", number(F.lit(1)) % 223 + 1, *[number(F.lit(i)) for i in (3, 5, 7)]))
             .when(kind == "card", _with_checksum(F.concat(
                 F.substring(key, 1, 1), F.substring(numbers, F.lit(1), F.length(key) - 2))))
             .when(kind == "phone", F.concat(kept, F.substring(numbers, F.lit(1), F.length(key) - F.length(kept))))
@@ -112,10 +130,10 @@ def distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     drawn = entities.withColumn("attempt", F.lit(0))
     for _ in range(ROUNDS):
         drawn = stored(drawn.withColumn("new", surrogate(F.col("kind"), F.col("key"), F.col("attempt"), secret)), "surrogates")
-        shared = F.row_number().over(Window.partitionBy("kind", "new").orderBy("attempt", "key")) > 1
+        first = drawn.groupBy("kind", "new").agg(F.min(F.struct("attempt", "key")).alias("first"))
         real = drawn.select("kind", F.col("key").alias("new"), F.lit(True).alias("is_real"))
-        checked = stored(drawn.join(real, ["kind", "new"], "left").withColumn(
-            "again", shared | F.coalesce("is_real", F.lit(False))), "surrogates")
+        checked = stored(drawn.join(first, ["kind", "new"]).join(real, ["kind", "new"], "left").withColumn(
+            "again", (F.col("key") != F.col("first.key")) | F.coalesce("is_real", F.lit(False))), "surrogates")
         if checked.where("again").isEmpty():
             return drawn.drop("attempt")
         drawn = checked.select("kind", "key", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
@@ -133,11 +151,15 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     this_text = F.xxhash64("text")
     found = (docs.select("doc_id", this_text.alias("text_hash"),
                          F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("place", "value"))
-             .distinct().withColumn("kind", entity_kind(F.col("value")))
-             .withColumn("key", entity_key(F.col("value"), F.col("kind"))).checkpoint())
-    given = distinct_surrogates(found.select("kind", "key").distinct(), secret)
-    by_text = (found.join(given, ["kind", "key"])
-               .withColumn("new", in_format_of(F.col("value"), F.col("kind"), F.col("new")))
+             .distinct().checkpoint())
+    named = (found.select("value").distinct().withColumn("value_kind", entity_kind(F.col("value")))
+             .select("value", "value_kind", F.posexplode(entities_in(F.col("value"), F.col("value_kind"))).alias("nth", "entity"))
+             .select("value", "value_kind", "nth", "entity.kind", "entity.key"))
+    given = distinct_surrogates(named.select("kind", "key").distinct(), secret)
+    spelled = (named.join(given, ["kind", "key"]).groupBy("value", "value_kind")
+               .agg(F.array_sort(F.collect_list(F.struct("nth", "new"))).alias("words"))
+               .select("value", in_format_of(F.col("value"), F.col("value_kind"), F.array_join("words.new", " ")).alias("new")))
+    by_text = (found.join(spelled, "value")
                .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("given"))
                .select(F.col("doc_id").alias("found_id"), "text_hash", F.col("given.new").alias("given")))
     between = F.split("text", ENTITY, -1)
