@@ -6,9 +6,11 @@
 2. The signature is cut into bands. Classes that agree on a band meet in a
    bucket, and each is tied to the bucket's smallest id if their signatures
    agree well enough. The tied classes form clusters.
-3. Within a cluster, all full shingle sets are compared, in blocks: a cluster
-   of any size is dealt over tasks as pairs of blocks, and a task returns at
-   most one link for each of its rows, never all pairs.
+3. Full shingle sets are compared within a cluster, in blocks. First each block
+   meets the cluster's first one, which connects nearly all that belongs
+   together at a cost that grows with the rows alone. Then only classes that
+   share a band with one they are still apart from meet, as pairs of blocks. A
+   task returns at most one link for each of its rows, never all pairs.
 4. Components of the confirmed links give the groups.
 
 Two texts at the threshold share some band but with a chance of less than one
@@ -131,25 +133,58 @@ def links_between_blocks(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids[moved], "other_id": ids[label[moved]]})
 
 
-def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """doc_id and other_id: links within clusters that connect whatever the full sets connect."""
+def in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (doc_id, cluster) with the number of blocks that their cluster takes."""
+    return members.join(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")),
+                        "cluster").checkpoint()
+
+
+def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int, every_pair: bool) -> DataFrame:
+    """doc_id and other_id: links that connect whatever the full sets connect between compared blocks.
+
+    Blocks of a cluster are compared with its first one, or with ``every_pair`` all with each other.
+    """
     @F.pandas_udf("binary")
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(word_hashes(text), shingle_words).tobytes() for text in texts], dtype=object)
 
-    sized = members.join(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")),
-                         "cluster").checkpoint()
-    held = (docs.select("doc_id", "text").join(bounded_broadcast(sized, 1_000_000), "doc_id")
+    held = (docs.select("doc_id", "text").join(bounded_broadcast(members, 1_000_000), "doc_id")
             .select("doc_id", "cluster", "blocks", full_set("text").alias("shingles"),
                     F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block")))
-    # A row goes to each pair of blocks that its own block is part of.
-    dealt = (held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # A row goes to each compared pair of blocks that its own block is part of.
+    last = F.when(F.lit(every_pair) | (F.col("block") == 0), F.col("blocks") - 1).otherwise(0)
+    dealt = (held.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
              .select("doc_id", "cluster", "shingles", "block", F.least("block", "other").alias("left"),
                      F.greatest("block", "other").alias("right")))
     return dealt.groupBy("cluster", "left", "right").applyInPandas(
         lambda frame: links_between_blocks(frame, percent), "doc_id long, other_id long")
 
 
+def still_apart(members: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` that share a band with another one of their cluster but not, so far, its group."""
+    placed = (members.select("doc_id", "cluster").join(classes.select("doc_id", "bands"), "doc_id")
+              .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("doc_id", "cluster", F.coalesce("component", "doc_id").alias("component"),
+                      F.explode("bands").alias("band")))
+    mixed = (placed.groupBy("cluster", "band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high"))
+    return placed.join(mixed, ["cluster", "band"], "left_semi").select("doc_id", "cluster").distinct()
+
+
+def linked_groups(docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """node and component of every class that is linked with another one."""
+    members = in_blocks(clusters(classes))
+    groups = connected_components(confirmed_links(docs, members, shingle_words, percent, False), "doc_id", "other_id")
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return groups
+    apart = in_blocks(still_apart(large, classes, groups))
+    if apart.isEmpty():
+        return groups
+    more = confirmed_links(docs, apart, shingle_words, percent, True)
+    return connected_components(groups.union(more), "node", "component")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
 
@@ -164,8 +199,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     first = drawn.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
     classes = (drawn.select("doc_id", "signature", "bands")
                .join(first.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
-    links = confirmed_links(docs, clusters(classes), shingle_words, percent)
-    groups = connected_components(links, "doc_id", "other_id")
+    groups = linked_groups(docs, classes, shingle_words, percent)
     named = (first.join(groups, first.class_id == groups.node, "left")
              .select("set_hash", F.coalesce("component", "class_id").alias("group_id")))
     return (drawn.select("doc_id", "n_shingles", "set_hash").join(named, "set_hash", "left")
