@@ -42,6 +42,8 @@ MARKS = frozenset(
     "cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice notices outbrain pagination "
     "paywall popup promo promoted promotion related respond share sharing sidebar signup social sponsor sponsored "
     "subscribe taboola toolbar widget".split())
+#: Class names that tell what stands beside an element, not what it is.
+_LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 #: An open element of this kind ends where another of its group begins.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
          "th": ("td", "th"), "option": ("option",)}
@@ -101,7 +103,8 @@ class _Page(HTMLParser):
         elif tag not in INLINE:
             self.leave(("p",), ("table", "td", "th", "button"))
         if tag not in EMPTY:
-            other = self.node.other or tag in OTHER or self.marked(attrs) or tag in EDGES and not self.inside_main()
+            marked = tag not in ("html", "body") and self.marked(attrs)
+            other = self.node.other or tag in OTHER or marked or tag in EDGES and not self.inside_main()
             self.node.children.append(node := Node(tag, self.node, other))
             self.node = node
             self.open[tag] += 1
@@ -133,7 +136,7 @@ class _Page(HTMLParser):
     def marked(attrs: list[tuple[str, str | None]]) -> bool:
         for name, value in attrs:
             if name == "role" and value in ROLES or name == "hidden" or name in ("class", "id") and value and \
-                    not MARKS.isdisjoint(re.split(r"[^a-z]+", value.lower())):
+                    not MARKS.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", value.lower()))):
                 return True
         return False
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -64,10 +64,12 @@ def random_stretch(string: str, bits: float, window: int = WINDOW) -> tuple[int,
 
 def random_spans(text: str, known: list[Span]) -> list[Span]:
     """Random-looking stretches outside the known secrets."""
-    found = []
+    found, waiting, reach = [], deque(sorted(known)), 0  # reach: the furthest end of known secrets that start before
     for match in _STRING.finditer(text):
         string = match[0]
-        if ALLOWED.fullmatch(string) or any(a < match.end() and match.start() < b for a, _, b in known):
+        while waiting and waiting[0][0] < match.end():
+            reach = max(reach, waiting.popleft()[2])
+        if reach > match.start() or ALLOWED.fullmatch(string):
             continue
         bits = next(bits for chars, bits in CLASSES if chars.fullmatch(string))
         if stretch := random_stretch(string, bits):
