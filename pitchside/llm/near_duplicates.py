@@ -5,7 +5,9 @@
    sets form one class, of which only the smallest id goes on.
 2. The signature is cut into bands. Classes that agree on a band meet in a
    bucket, and each is tied to the bucket's smallest id if their signatures
-   agree well enough. The tied classes form clusters.
+   agree well enough. Where that leaves a bucket in several parts, the parts'
+   signatures are compared with each other, in blocks, and tied likewise. The
+   tied classes form clusters.
 3. Full shingle sets are compared within a cluster, in blocks. First each block
    meets the cluster's first one, which connects nearly all that belongs
    together at a cost that grows with the rows alone. Then only classes that
@@ -14,11 +16,10 @@
 4. Components of the confirmed links give the groups.
 
 Two texts at the threshold share some band but with a chance of less than one
-in 100,000 (at 80 percent; far less above). They also share their buckets'
-smallest ids. A tie to such an id is dropped only if that text shares less
-than half, which it does in all buckets of a pair only if it meets the pair by
-chance in each. So clusters keep linked texts together, though they may hold
-texts that step 3 then tells apart.
+in 100,000 (at 80 percent; far less above). Sharing one, they are tied to the
+same text or compared with each other, whatever else is in the bucket. So
+clusters keep linked texts together, though they may hold texts that step 3
+then tells apart.
 """
 
 from __future__ import annotations
@@ -33,13 +34,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from pitchside.llm.components import connected_components
+from pitchside.llm.stored import stored
 from pitchside.llm.words import scrambled, shingle_set, word_hashes
 from pitchside.operators.dims import bounded_broadcast
 from pitchside.sources.tables import read_table
 
 BANDS, ROWS = 30, 5
-#: Share of equal minima from which a class is tied to its bucket's smallest id.
+#: Share of equal minima from which two classes of a bucket are tied.
 CLUSTER_LIKENESS = 0.5
+#: Signatures in a block, where those of a bucket are compared with each other.
+SIGNATURE_BLOCK = 2_000
 #: Classes in a block; a task compares two blocks.
 BLOCK = 500
 
@@ -92,19 +96,78 @@ def signature_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
                       for x, y in zip(a, b)], dtype=float)
 
 
+def ties_between_blocks(frame: pd.DataFrame) -> pd.DataFrame:
+    """Ties that join the alike rows of each bucket in ``frame``: each row's id with the smallest id it reaches.
+
+    Rows of a bucket's left block are compared with all its rows.
+    """
+    frame = frame.sort_values(["band", "left", "right", "doc_id"], ignore_index=True)
+    ids, is_left = frame.doc_id.to_numpy(), (frame.block == frame.left).to_numpy()
+    # A byte of each minimum will do: it can only make texts look more alike.
+    signatures = np.frombuffer(b"".join(frame.signature), np.uint32).astype(np.uint8).reshape(len(frame), -1)
+    keys = frame[["band", "left", "right"]].to_numpy()
+    starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+    label = np.arange(len(frame))
+    for start, end in zip(starts, [*starts[1:], len(frame)]):
+        own, rows = label[start:end], signatures[start:end]
+        for row in np.flatnonzero(is_left[start:end]):
+            alike = np.count_nonzero(rows == rows[row], axis=1) >= CLUSTER_LIKENESS * rows.shape[1]
+            met = np.unique(own[alike])
+            if len(met) > 1:
+                own[np.isin(own, met)] = met[0]
+    moved = label != np.arange(len(frame))
+    return pd.DataFrame({"node": ids[moved], "component": ids[label[moved]]}).drop_duplicates()
+
+
+def ties_between_parts(buckets: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """node and component: ties between alike classes of a bucket that are in different ``groups``; None if no bucket has any.
+
+    The largest part of a bucket is joined already, so its rows meet only those
+    of other parts. Blocks of the largest part come first, and each row goes to
+    the pairs of blocks that its own is part of.
+    """
+    placed = (buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("doc_id", "band", F.coalesce("component", "doc_id").alias("part")))
+    sizes = (placed.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band")
+             .agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("n")).where("n > main.n"))
+    blocks = lambda n: F.ceil(n / SIGNATURE_BLOCK).cast("int")
+    sizes = sizes.select("band", F.col("main.part").alias("main"), blocks(F.col("main.n")).alias("main_blocks"),
+                         blocks(F.col("n") - F.col("main.n")).alias("other_blocks"))
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    in_main = F.col("part") == F.col("main")
+    dealt = stored(placed.join(sizes, "band").select(
+        "doc_id", "band", F.when(in_main, place(F.col("main_blocks"))).otherwise(
+            F.col("main_blocks") + place(F.col("other_blocks"))).alias("block"),
+        F.explode(F.sequence(F.when(in_main, F.col("main_blocks")).otherwise(0),
+                             F.col("main_blocks") + F.col("other_blocks") - 1)).alias("other")).select(
+        "doc_id", "band", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")),
+        "parts")
+    rows = dealt.count()
+    if not rows:
+        return None
+    # Small buckets share a task's frame.
+    frames = -(-rows // SIGNATURE_BLOCK)
+    return (dealt.join(signed, "doc_id").groupBy(F.pmod(F.xxhash64("band", "left", "right"), F.lit(frames)))
+            .applyInPandas(ties_between_blocks, "node long, component long"))
+
+
 def clusters(classes: DataFrame) -> DataFrame:
     """doc_id and cluster of the classes that may be linked with another one."""
     buckets = classes.select("doc_id", F.explode("bands").alias("band"))
     first = (buckets.groupBy("band").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    ties = buckets.join(first, "band").where("doc_id > first_id").select("doc_id", "first_id").distinct()
+    buckets = stored(buckets.join(first, "band"), "buckets")
+    ties = buckets.where("doc_id > first_id").select("doc_id", "first_id").distinct()
     signed = classes.select("doc_id", "signature")
     ties = (ties.join(signed, "doc_id")
             .join(signed.select(F.col("doc_id").alias("first_id"), F.col("signature").alias("first_signature")),
                   "first_id")
             .where(signature_likeness("signature", "first_signature") >= CLUSTER_LIKENESS))
-    return connected_components(ties, "doc_id", "first_id").withColumnsRenamed(
-        {"node": "doc_id", "component": "cluster"})
+    groups = connected_components(ties, "doc_id", "first_id")
+    more = ties_between_parts(buckets, signed, groups)
+    if more is not None:
+        groups = connected_components(groups.union(more), "node", "component")
+    return groups.withColumnsRenamed({"node": "doc_id", "component": "cluster"})
 
 
 def links_between_blocks(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
