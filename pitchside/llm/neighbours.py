@@ -10,7 +10,8 @@ are then ranked by their inner products on the original vectors.
 The radius r is learned too: the distance within which a bounded sample's true
 neighbours lie. Clustered vectors give a small radius and few candidates.
 Vectors without structure give a large one: the result stays right, but the
-probes then reach most rows.
+probes then reach most rows. Queries that lie so far from all else that they
+find fewer than ``k`` rows within r are searched again among all rows.
 
 All queries meet all rows, in blocks: a task indexes one block of rows and
 searches it for one block of queries, and returns no more than the nearest
@@ -80,6 +81,8 @@ def within_radius(index: list[list[np.ndarray]], codes: np.ndarray, query: np.nd
     The first substrings are probed for one bit more than the rest, as many as
     it takes for the sum over all to come to the radius.
     """
+    if radius >= 8 * len(query):
+        return np.arange(len(codes))
     bits, more = divmod(radius, len(query))
     found = np.zeros(len(codes), bool)
     for i, value in enumerate(query):
@@ -90,8 +93,8 @@ def within_radius(index: list[list[np.ndarray]], codes: np.ndarray, query: np.nd
     return rows[_BITS_SET[codes[rows] ^ query].sum(axis=1) <= radius]
 
 
-def search_block(frame: pd.DataFrame, codes: Codes, k: int) -> pd.DataFrame:
-    """The nearest ``k`` rows of a block for each query in ``frame``, ties to the smaller id."""
+def search_block(frame: pd.DataFrame, codes: Codes, radius: int, k: int) -> pd.DataFrame:
+    """The nearest ``k`` rows of a block within ``radius`` for each query in ``frame``, ties to the smaller id."""
     frame = frame.sort_values("vec_id", ignore_index=True)
     asked = frame.is_query.to_numpy()
     vectors = np.stack(frame.vector)
@@ -101,7 +104,7 @@ def search_block(frame: pd.DataFrame, codes: Codes, k: int) -> pd.DataFrame:
         signs = codes.of(rows)
         index = [[np.flatnonzero(column == value) for value in range(256)] for column in signs.T]
         for query_id, query, sign in zip(frame.vec_id[asked], vectors[asked], codes.of(vectors[asked])):
-            near = within_radius(index, signs, sign, codes.radius)
+            near = within_radius(index, signs, sign, radius)
             near = near[ids[near] != query_id]
             if len(near) > k:
                 scores = rows[near] @ query
@@ -119,6 +122,20 @@ def usable(vector: str) -> Column:
             & F.coalesce(F.exists(vector, lambda x: x != 0), F.lit(False)))
 
 
+def search(held: DataFrame, queries: DataFrame, n_rows: int, n_queries: int, codes: Codes, radius: int,
+           k: int) -> DataFrame:
+    """query_id, vec_id and score: the nearest ``k`` rows of every block of ``held`` within ``radius`` of each query."""
+    row_blocks, query_blocks = -(-n_rows // ROW_BLOCK) or 1, -(-n_queries // QUERY_BLOCK) or 1
+    place = lambda blocks, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    rows = held.select("vec_id", "vector", F.lit(False).alias("is_query"), place(row_blocks, "row").alias("row_block"),
+                       every(query_blocks).alias("query_block"))
+    asked = queries.select("vec_id", "vector", F.lit(True).alias("is_query"), every(row_blocks).alias("row_block"),
+                           place(query_blocks, "query").alias("query_block"))
+    return rows.unionByName(asked).groupBy("row_block", "query_block").applyInPandas(
+        lambda frame: search_block(frame, codes, radius, k), "query_id long, vec_id long, score double")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, sample: int = SAMPLE) -> DataFrame:
     """query_id, rank, vec_id and score: the ``k`` rows with the largest inner product for each query row.
 
@@ -138,15 +155,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEAREST, sample: int
     share = int(min(1.0, sample / max(1, size["rows"])) * (1 << 32))
     drawn = held.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1 << 32)) < share).toPandas()
     codes = fit_codes(np.stack(drawn.sort_values("vec_id").vector), size["rows"], k) if len(drawn) else None
-    row_blocks, query_blocks = -(-size["rows"] // ROW_BLOCK) or 1, -(-size["queries"] // QUERY_BLOCK) or 1
-    place = lambda blocks, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(blocks)).cast("int")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    rows = held.select("vec_id", "vector", F.lit(False).alias("is_query"), place(row_blocks, "row").alias("row_block"),
-                       every(query_blocks).alias("query_block"))
-    queries = held.where("is_query").select("vec_id", "vector", "is_query", every(row_blocks).alias("row_block"),
-                                            place(query_blocks, "query").alias("query_block"))
-    found = rows.unionByName(queries).groupBy("row_block", "query_block").applyInPandas(
-        lambda frame: search_block(frame, codes, k), "query_id long, vec_id long, score double")
+    if codes is None:
+        codes = Codes(np.zeros(width), np.eye(width)[:, :LONGEST_CODE], 8 * LONGEST_CODE)
+    queries = held.where("is_query").select("vec_id", "vector")
+    found = search(held, queries, size["rows"], size["queries"], codes, codes.radius, k).checkpoint()
+    served = found.groupBy("query_id").count().where(F.col("count") >= min(k, size["rows"] - 1))
+    short = queries.join(served.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti").checkpoint()
+    if n_short := short.count():
+        again = search(held, short, size["rows"], n_short, codes, 8 * LONGEST_CODE, k)
+        found = found.join(served.select("query_id"), "query_id", "left_semi").unionByName(again)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
