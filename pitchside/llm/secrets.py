@@ -63,17 +63,22 @@ def random_stretch(string: str, bits: float, window: int = WINDOW) -> tuple[int,
 
 
 def random_spans(text: str, known: list[Span]) -> list[Span]:
-    """Random-looking stretches outside the known secrets."""
+    """Random-looking stretches outside the known secrets, which may be parts of the same unbroken string."""
     found, waiting, reach = [], deque(sorted(known)), 0  # reach: the furthest end of known secrets that start before
     for match in _STRING.finditer(text):
-        string = match[0]
+        parts, start = [], max(match.start(), reach)
         while waiting and waiting[0][0] < match.end():
-            reach = max(reach, waiting.popleft()[2])
-        if reach > match.start() or ALLOWED.fullmatch(string):
-            continue
-        bits = next(bits for chars, bits in CLASSES if chars.fullmatch(string))
-        if stretch := random_stretch(string, bits):
-            found.append((match.start() + stretch[0], 3, match.start() + stretch[1]))
+            begin, _, end = waiting.popleft()
+            parts.append((start, begin))
+            reach = max(reach, end)
+            start = max(start, reach)
+        for start, end in (*parts, (start, match.end())):
+            string = text[start:end]
+            if len(string) < WINDOW or ALLOWED.fullmatch(string):
+                continue
+            bits = next(bits for chars, bits in CLASSES if chars.fullmatch(string))
+            if stretch := random_stretch(string, bits):
+                found.append((start + stretch[0], 3, start + stretch[1]))
     return found
 
 
