@@ -7,7 +7,9 @@ nobody without the key can tell where it comes from. A surrogate keeps the kind
 and the format: digits go where digits were, card numbers pass their checksum,
 phone numbers keep their country code, and names keep title, gender and script.
 A name's words are replaced one by one, so a person who is named in full and
-later by surname only stays the same person. Surrogates that two entities
+later by surname only stays the same person. Words of a name found after a
+title are replaced wherever else they stand in the same document, with or
+without a title. Surrogates that two entities
 share, or that are some entity's real value, are drawn anew until none is left.
 """
 
@@ -26,9 +28,19 @@ _CARD = r"(?<![\p{L}\d])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{
 _PHONE = (r"\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}(?!\d)"
           r"|(?<![\p{L}\d(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d])")
 _SOCIAL = r"(?<![\p{L}\d-])\d{3}-\d{2}-\d{4}(?![\p{L}\d-])"
-#: Titles of men and women, in Latin and Cyrillic script.
-TITLES = {"m": "Mr|Mister|Herr|Monsieur|Señor|Господин", "f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"}
-_NAME = rf"(?<!\p{{L}})(?:{TITLES['m']}|{TITLES['f']})(?!\p{{L}})\.? \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}"
+#: Titles of men, of women and of both, in Latin and Cyrillic script.
+TITLES = {
+    "m": "Mr|Mister|Sir|Lord|Herr|Herrn|Monsieur|Señor|Signor|Don|Господин",
+    "f": "Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Madame|Mme|Mlle|Mademoiselle|Señora|Señorita|Sra|Srta|Signora|Doña|Госпожа",
+    "n": "Mx|Dr|Doctor|Doktor|Docteur|Doctora|Prof|Professor|Professeur|Profesor|Profesora|Rev|Reverend|Capt|Captain|Доктор|Профессор",
+}
+_TITLE = rf"(?:(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.? )+"
+#: A name's word, with parts joined by apostrophes or hyphens, and an initial, whose full stop has a name behind it.
+_PART = r"\p{Lu}\p{L}*+(?:['’]\p{Lu}\p{L}++)*+"
+_WORD = rf"{_PART}(?:-{_PART})*+"
+_INITIAL = r"\p{Lu}\.(?=[ -]?\p{Lu})"
+_NAME = rf"(?<!\p{{L}}){_TITLE}(?:{_INITIAL}[ -]?)*+{_WORD}(?: (?:{_INITIAL}[ -]?)*+{_WORD})*+"
+_MENTION = rf"(?<!\p{{L}}){_WORD}"
 ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _SOCIAL, _NAME))
 
 #: Given names for surrogates by gender and script.
@@ -37,10 +49,13 @@ GIVEN = {
     "f": ("Alma", "Clara", "Diana", "Emma", "Julia", "Laura", "Nora", "Vera"),
     "m cyrillic": ("Антон", "Борис", "Виктор", "Денис", "Иван", "Максим", "Олег", "Павел"),
     "f cyrillic": ("Алла", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Нина", "Ольга"),
+    "n": ("Alex", "Charlie", "Jamie", "Kim", "Noa", "Robin", "Sam", "Toni"),
+    "n cyrillic": ("Валя", "Женя", "Саша", "Слава", "Шура"),
 }
 #: What the sixteen hexadecimal digits become in the syllables of surrogate surnames.
 _SYLLABLES = {"": "ba be do da fe ga ki la le ma mo ne ra ri so to",
               " cyrillic": "ба бе до да фе га ки ла ле ма мо не ра ри со то"}
+_INITIALS = {"": "ABCDEFGHIJKLMNOPRSTUVWYZ", " cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЭЮЯ"}
 #: Times that shared surrogates are drawn anew before the run gives up.
 ROUNDS = 50
 
@@ -51,10 +66,10 @@ def _digits(value: Column) -> Column:
 
 def entity_kind(value: Column) -> Column:
     """email, ip, card, phone (social security numbers too), or for names the gender and script."""
-    male = value.rlike(rf"^(?:{TITLES['m']})(?!\p{{L}})")
+    titled = lambda gender: value.rlike(rf"^{_TITLE}") & value.rlike(rf"^(?:.* )?(?:{TITLES[gender]})(?!\p{{L}})\.? ")
     script = F.when(value.rlike(r"\p{IsCyrillic}\p{L}*$"), " cyrillic").otherwise("")
     return (F.when(value.contains("@"), "email").when(value.rlike(rf"^{_IP}$"), "ip")
-            .when(value.rlike(r"^\p{L}"), F.concat(F.when(male, "m").otherwise("f"), script))
+            .when(value.rlike(r"^\p{L}"), F.concat(F.when(titled("m"), "m").when(titled("f"), "f").otherwise("n"), script))
             .when(~value.startswith("+") & (F.length(_digits(value)) >= 13), "card").otherwise("phone"))
 
 
@@ -63,15 +78,16 @@ def entities_in(value: Column, kind: Column) -> Column:
 
     The key is what all spellings of an entity share; phone numbers keep a mark
     after their country code. Names give one entity for each word, the last
-    being the surname, which has no gender.
+    being the surname, which has no gender. Initials are entities of their own kind.
     """
     code = F.regexp_extract(value, r"^\+(\d{1,3})", 1)
     key = (F.when(kind == "email", F.lower(value)).when(kind == "ip", value).when(kind == "card", _digits(value))
            .otherwise(F.when(code != "", F.concat(code, F.lit("+"), F.substring(
                _digits(value), F.length(code) + 1, F.lit(99)))).otherwise(_digits(value))))
-    words = F.split(F.regexp_replace(value, r"^\p{L}+\.? ", ""), " ")
+    words = F.split(F.regexp_replace(value, rf"^{_TITLE}", ""), r" |(?<=\.)-?(?! )")
     by_word = F.transform(words, lambda word, i: F.struct(
-        F.when(i < F.size(words) - 1, kind).otherwise(F.regexp_replace(kind, "^[mf]", "surname")).alias("kind"),
+        F.when(word.rlike(r"^\p{Lu}\.?$"), F.regexp_replace(kind, "^[mfn]", "initial"))
+        .when(i < F.size(words) - 1, kind).otherwise(F.regexp_replace(kind, "^[mfn]", "surname")).alias("kind"),
         word.alias("key")))
     return F.when(kind.isin("email", "ip", "card", "phone"), F.array(F.struct(kind.alias("kind"), key.alias("key")))
                   ).otherwise(by_word)
@@ -101,6 +117,9 @@ def surrogate(kind: Column, key: Column, attempt: Column, secret: str) -> Column
         coined = F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), F.least(attempt / 4, F.lit(20)).cast("int") + 5),
                                                     lambda i: F.element_at(listed, number(2 * i + 1) % 16 + 1)), ""))
         names = F.when(kind == "surname" + script, coined).otherwise(names)
+        others = F.replace(F.lit(_INITIALS[script]), F.substring(key, 1, 1), F.lit(""))
+        names = F.when(kind == "initial" + script, F.concat(
+            F.substring(others, number(F.lit(1)) % F.length(others) + 1, F.lit(1)), F.substring(key, 2, 1))).otherwise(names)
         for gender in TITLES:
             given = GIVEN[gender + script]
             plain = F.element_at(F.array(*map(F.lit, given)), number(F.lit(1)) % len(given) + 1)
@@ -122,7 +141,7 @@ def in_format_of(value: Column, kind: Column, new: Column) -> Column:
         F.substring(value, i, F.lit(1)).rlike(r"\d"), F.substring(digits, place(i), F.lit(1))).otherwise(
         F.substring(value, i, F.lit(1)))), "")
     return (F.when(kind.isin("card", "phone"), spelled).when(kind.isin("email", "ip"), new)
-            .otherwise(F.concat(F.regexp_extract(value, r"^\p{L}+\.? ", 0), new)))
+            .otherwise(F.concat(F.regexp_extract(value, rf"^{_TITLE}", 0), new)))
 
 
 def distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -140,10 +159,18 @@ def distinct_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     raise ValueError(f"entities still share surrogates after {ROUNDS} draws")
 
 
+def with_known_gender(named: DataFrame) -> DataFrame:
+    """``named`` with given names after a title for both taken as those of a man or woman, if they are named so elsewhere."""
+    known = named.where(F.col("kind").rlike("^[mf]( |$)")).groupBy("key").agg(F.min("kind").alias("known"))
+    return named.join(known, "key", "left").withColumn("kind", F.when(
+        F.col("kind").startswith("n"), F.coalesce("known", "kind")).otherwise(F.col("kind"))).drop("known")
+
+
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """doc_id, text with surrogates in it, and n_replaced, for each row of ``docs`` (doc_id, text).
 
-    Whole texts are searched. Texts without personal data, null ones among
+    Whole texts are searched. Each word of a name that stands without a title
+    counts by itself. Texts without personal data, null ones among
     them, stay as they are. Rows that repeat an id each give a row; other
     columns are ignored.
     """
@@ -155,20 +182,36 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     named = (found.select("value").distinct().withColumn("value_kind", entity_kind(F.col("value")))
              .select("value", "value_kind", F.posexplode(entities_in(F.col("value"), F.col("value_kind"))).alias("nth", "entity"))
              .select("value", "value_kind", "nth", "entity.kind", "entity.key"))
-    given = distinct_surrogates(named.select("kind", "key").distinct(), secret)
+    named = with_known_gender(named).checkpoint()
+    entities, is_initial = named.select("kind", "key").distinct(), F.col("kind").startswith("initial")
+    given = distinct_surrogates(entities.where(~is_initial), secret).unionByName(entities.where(is_initial).withColumn(
+        "new", surrogate(F.col("kind"), F.col("key"), F.lit(0), secret)))
     spelled = (named.join(given, ["kind", "key"]).groupBy("value", "value_kind")
-               .agg(F.array_sort(F.collect_list(F.struct("nth", "new"))).alias("words"))
-               .select("value", in_format_of(F.col("value"), F.col("value_kind"), F.array_join("words.new", " ")).alias("new")))
-    by_text = (found.join(spelled, "value")
-               .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("given"))
-               .select(F.col("doc_id").alias("found_id"), "text_hash", F.col("given.new").alias("given")))
+               .agg(F.array_sort(F.collect_list(F.struct("nth", "new", "kind", "key"))).alias("words"))
+               .select("value", in_format_of(F.col("value"), F.col("value_kind"), F.array_join("words.new", " ")).alias("new"),
+                       F.filter("words", lambda x: x.kind.rlike("^([mfn]|surname)( |$)")).alias("words")))
+    filled = found.join(spelled, "value").checkpoint()
+    # A word that is both a given name and a surname in a document counts as the surname.
+    names = (filled.select("doc_id", "text_hash", F.explode("words").alias("word"))
+             .groupBy("doc_id", "text_hash", "word.key").agg(F.max(F.struct("word.kind", "word.new")).alias("word"))
+             .groupBy("doc_id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("key", "word.new"))).alias("names"))
+             .select(F.col("doc_id").alias("named_id"), F.col("text_hash").alias("named_hash"), "names"))
+    by_text = (filled.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("given"))
+               .join(names, F.col("doc_id").eqNullSafe(F.col("named_id")) & (F.col("text_hash") == F.col("named_hash")), "left")
+               .select(F.col("doc_id").alias("found_id"), "text_hash", F.col("given.new").alias("given"), "names"))
+    mentions = lambda part: F.regexp_extract_all(part, F.lit(_MENTION), F.lit(0))
+    renamed = lambda part: F.when(F.col("names").isNull(), part).otherwise(F.array_join(F.zip_with(
+        F.split(part, _MENTION, -1), mentions(part), lambda gap, word: F.concat(
+            gap, F.coalesce(F.element_at("names", word), word, F.lit("")))), ""))
     between = F.split("text", ENTITY, -1)
-    filled = F.array_join(F.transform(between, lambda part, i: F.concat(
-        part, F.coalesce(F.get("given", i), F.lit("")))), "")
+    text = F.array_join(F.transform(between, lambda part, i: F.concat(
+        renamed(part), F.coalesce(F.get("given", i), F.lit("")))), "")
+    untitled = F.when(F.col("names").isNull(), 0).otherwise(F.aggregate(between, F.lit(0), lambda n, part: n + F.size(
+        F.filter(mentions(part), lambda word: F.map_contains_key("names", word)))))
     return (docs.join(bounded_broadcast(by_text.checkpoint()),
                       F.col("doc_id").eqNullSafe(F.col("found_id")) & (this_text == F.col("text_hash")), "left")
-            .select("doc_id", F.when(F.col("given").isNull(), F.col("text")).otherwise(filled).alias("text"),
-                    F.coalesce(F.size("given"), F.lit(0)).alias("n_replaced")))
+            .select("doc_id", F.when(F.col("given").isNull(), F.col("text")).otherwise(text).alias("text"),
+                    F.when(F.col("given").isNull(), 0).otherwise(F.size("given") + untitled).alias("n_replaced")))
 
 
 def surrogates_job(spark: SparkSession, base_dir: str, secret: str = "pitchside") -> DataFrame:
