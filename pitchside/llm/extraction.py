@@ -8,7 +8,9 @@ blocks beside the path from it to the page's root join it where they are as
 dense as the least dense node on that path.
 
 Elements that are never main text (menus, forms, adverts, comments and so on,
-told by tag, role or class) are left out before densities are taken.
+told by tag, role or class) are left out before densities are taken. Forms and
+class names are weaker signs: what they mark stays if it holds most of the
+page's text, or its only article.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without main text. A header or footer counts only outside an article.
 OTHER = frozenset(
-    "aside button canvas datalist dialog form head iframe input menu nav noscript object script select style svg "
+    "aside button canvas datalist dialog head iframe input menu nav noscript object script select style svg "
     "template textarea title".split())
 EDGES = frozenset(("header", "footer"))
 MAIN = frozenset(("article", "main"))
@@ -42,6 +44,10 @@ MARKS = frozenset(
     "cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice notices outbrain pagination "
     "paywall popup promo promoted promotion related respond share sharing sidebar signup social sponsor sponsored "
     "subscribe taboola toolbar widget".split())
+#: Marks of what readers wrote, which is never main text however long it is.
+REPLIES = frozenset("comment comments disqus respond".split())
+#: Elements of a page's head; any other one ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 #: Class names that tell what stands beside an element, not what it is.
 _LAYOUT = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 #: An open element of this kind ends where another of its group begins.
@@ -50,7 +56,7 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "text", "chars", "link_chars", "tags", "links", "other", "density")
+    __slots__ = ("tag", "parent", "children", "text", "chars", "link_chars", "tags", "links", "other", "density", "doubtful")
 
     def __init__(self, tag: str, parent: Node | None, other: bool):
         self.tag, self.parent, self.other = tag, parent, other
@@ -58,6 +64,7 @@ class Node:
         self.text: list[str] = []
         self.chars = self.link_chars = self.links = 0
         self.tags, self.density = 1, 0.0
+        self.doubtful = False
 
 
 class _Page(HTMLParser):
@@ -68,6 +75,7 @@ class _Page(HTMLParser):
         self.root = self.node = Node("", None, False)
         self.in_link = False
         self.open: Counter[str] = Counter()
+        self.doubtful: list[Node] = []
 
     def end_block(self) -> None:
         if self.node.text:
@@ -89,6 +97,8 @@ class _Page(HTMLParser):
                 self.node = self.node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open["head"] and (tag == "body" or self.node.tag == "head" and tag not in HEAD):
+            self.leave(("head",))
         if tag in INLINE:
             if tag == "br":
                 self.node.text.append(" ")
@@ -103,9 +113,12 @@ class _Page(HTMLParser):
         elif tag not in INLINE:
             self.leave(("p",), ("table", "td", "th", "button"))
         if tag not in EMPTY:
-            marked = tag not in ("html", "body") and self.marked(attrs)
-            other = self.node.other or tag in OTHER or marked or tag in EDGES and not self.inside_main()
+            marked = "" if tag in ("html", "body") else self.marked(attrs)
+            other = self.node.other or tag in OTHER or marked == "other" or tag in EDGES and not self.inside_main()
             self.node.children.append(node := Node(tag, self.node, other))
+            if not other and (marked or tag == "form"):
+                node.doubtful = True
+                self.doubtful.append(node)
             self.node = node
             self.open[tag] += 1
 
@@ -119,6 +132,8 @@ class _Page(HTMLParser):
             self.leave((tag,))
 
     def handle_data(self, data: str) -> None:
+        if self.node.tag == "head" and data.strip():
+            self.leave(("head",))
         node = self.node
         if not node.other:
             node.text.append(data)
@@ -133,12 +148,44 @@ class _Page(HTMLParser):
         return node.tag in MAIN
 
     @staticmethod
-    def marked(attrs: list[tuple[str, str | None]]) -> bool:
+    def marked(attrs: list[tuple[str, str | None]]) -> str:
+        """"other" for an element without main text, "doubtful" if only its class or id says so, else empty."""
+        found = ""
         for name, value in attrs:
-            if name == "role" and value in ROLES or name == "hidden" or name in ("class", "id") and value and \
-                    not MARKS.isdisjoint(re.split(r"[^a-z]+", _LAYOUT.sub("", value.lower()))):
-                return True
-        return False
+            if name == "hidden" or name == "role" and value in ROLES and value != "form":
+                return "other"
+            if name in ("class", "id") and value:
+                words = re.split(r"[^a-z]+", _LAYOUT.sub("", value.lower()))
+                if not REPLIES.isdisjoint(words):
+                    return "other"
+                if not MARKS.isdisjoint(words):
+                    found = "doubtful"
+        return found
+
+
+def _settle(page: _Page) -> None:
+    """Leaves out the doubtful elements, but for those that hold most of the text or the only article."""
+    if not page.doubtful:
+        return
+    nodes = _in_order(page.root)
+    whole = {id(node): node.chars for node in nodes}  # characters with those of all elements inside
+    plain = dict(whole)  # the same without doubtful elements inside
+    has_main = {id(node): node.tag in MAIN for node in nodes}
+    plain_main = dict(has_main)
+    for node in reversed(nodes):
+        if node.parent:
+            whole[id(node.parent)] += whole[id(node)]
+            has_main[id(node.parent)] |= has_main[id(node)]
+            if not node.doubtful:
+                plain[id(node.parent)] += plain[id(node)]
+                plain_main[id(node.parent)] |= plain_main[id(node)]
+    left, article = plain[id(page.root)], plain_main[id(page.root)]
+    for node in sorted(page.doubtful, key=lambda node: -whole[id(node)]):  # outer ones first
+        if id(node) in whole and whole[id(node)] > left * (1 if has_main[id(node)] and not article else 2):
+            left += plain[id(node)]
+            article |= plain_main[id(node)]
+        else:
+            node.other = True
 
 
 def _in_order(root: Node) -> list[Node]:
@@ -185,6 +232,7 @@ def main_text(html: str | None) -> str:
         page.end_block()
         page.node = page.node.parent
     page.end_block()
+    _settle(page)
     nodes = _in_order(page.root)
     _measure(nodes)
     best = max(nodes, key=lambda node: sum(x.density for x in node.children if isinstance(x, Node) and not x.other)
