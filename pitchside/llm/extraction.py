@@ -4,8 +4,9 @@ A page is read into a tree of its block elements. Each node's density is its
 characters per tag, lowered the more of them are links. The node whose
 children's densities have the largest sum holds the main text. If it lies in an
 ``article`` or ``main`` element, that whole element is the text. If not, the
-blocks beside the path from it to the page's root join it where they are as
-dense as the least dense node on that path.
+blocks beside the path from it to the page's root, text that stands directly
+in an element among them, join it where they are as dense as the least dense
+node on that path.
 
 Elements that are never main text (menus, forms, adverts, comments and so on,
 told by tag, role or class) are left out before densities are taken. Forms and
@@ -55,16 +56,24 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td
          "th": ("td", "th"), "option": ("option",)}
 
 
+class Block(str):
+    """Text that stands directly in an element, with its characters, those in links, and its links."""
+
+    chars = link_chars = links = 0
+
+
 class Node:
-    __slots__ = ("tag", "parent", "children", "text", "chars", "link_chars", "tags", "links", "other", "density", "doubtful")
+    __slots__ = ("tag", "parent", "children", "text", "chars", "link_chars", "tags", "links", "other", "density", "doubtful",
+                 "ended")
 
     def __init__(self, tag: str, parent: Node | None, other: bool):
         self.tag, self.parent, self.other = tag, parent, other
-        self.children: list[Node | str] = []
+        self.children: list[Node | Block] = []
         self.text: list[str] = []
         self.chars = self.link_chars = self.links = 0
         self.tags, self.density = 1, 0.0
         self.doubtful = False
+        self.ended = (0, 0, 0)
 
 
 class _Page(HTMLParser):
@@ -78,10 +87,14 @@ class _Page(HTMLParser):
         self.doubtful: list[Node] = []
 
     def end_block(self) -> None:
-        if self.node.text:
-            if block := " ".join("".join(self.node.text).split()):
-                self.node.children.append(block)
-            self.node.text = []
+        node = self.node
+        if node.text:
+            if block := Block(" ".join("".join(node.text).split())):
+                now = node.chars, node.link_chars, node.links
+                block.chars, block.link_chars, block.links = (a - b for a, b in zip(now, node.ended))
+                node.ended = now
+                node.children.append(block)
+            node.text = []
 
     def leave(self, tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
         """Closes the innermost open element of ``tags``, if there is one inside any of ``within``."""
@@ -197,22 +210,28 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
-def _measure(nodes: list[Node]) -> None:
-    """Sums up characters, links and tags from the leaves, then sets each node's density."""
+def _measure(nodes: list[Node]) -> float:
+    """Sums up characters, links and tags from the leaves and sets each node's density; returns the share of links."""
     for node in reversed(nodes):
         if node.parent:
             for k in ("chars", "link_chars", "tags", "links"):
                 setattr(node.parent, k, getattr(node.parent, k) + getattr(node, k))
     share = nodes[0].link_chars / max(1, nodes[0].chars)
     for node in nodes:
-        chars, links = node.chars, node.link_chars
-        tags = node.tags + node.links
-        base = math.log(chars / max(1, chars - links) * links + share * chars + math.e)
-        plain = chars / max(1, links) * tags / max(1, node.links)
-        node.density = chars / tags * math.log(max(1, plain)) / math.log(base + 1)
+        node.density = _density(node, node.tags, share)
+    return share
+
+
+def _density(part: Node | Block, tags: int, share: float) -> float:
+    """Characters per tag, lowered the more of them are links; ``share`` is that of links on the whole page."""
+    chars, links = part.chars, part.link_chars
+    tags += part.links
+    base = math.log(chars / max(1, chars - links) * links + share * chars + math.e)
+    plain = chars / max(1, part.links) * tags / max(1, part.links)
+    return chars / tags * math.log(max(1, plain)) / math.log(base + 1)
 
 
-def _blocks(roots: list[Node]) -> list[str]:
+def _blocks(roots: list[Node | Block]) -> list[str]:
     """Text blocks below ``roots`` in page order."""
     found, nodes = [], [*reversed(roots)]
     while nodes:
@@ -234,7 +253,7 @@ def main_text(html: str | None) -> str:
     page.end_block()
     _settle(page)
     nodes = _in_order(page.root)
-    _measure(nodes)
+    share = _measure(nodes)
     best = max(nodes, key=lambda node: sum(x.density for x in node.children if isinstance(x, Node) and not x.other)
                or node.density)
     path = [best]
@@ -244,9 +263,10 @@ def main_text(html: str | None) -> str:
         return "\n".join(_blocks([path[-1]]))
     least = min(node.density for node in path)
     kept = {id(node) for node in path}
-    roots = [best]
+    roots: list[Node | Block] = [best]
     for child, node in zip(path, path[1:]):
-        beside = [x for x in node.children if isinstance(x, Node) and (id(x) in kept or x.density >= least)]
+        beside = [x for x in node.children if id(x) in kept or (
+            x.density if isinstance(x, Node) else _density(x, 1, share)) >= least]
         at = next(i for i, x in enumerate(beside) if x is child)
         roots = [*beside[:at], *roots, *beside[at + 1:]]
     return "\n".join(_blocks(roots))
