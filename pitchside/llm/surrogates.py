@@ -39,7 +39,7 @@ _TITLE = rf"(?:(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.? )+"
 _PART = r"\p{Lu}\p{L}*+(?:['’]\p{Lu}\p{L}++)*+"
 _WORD = rf"{_PART}(?:-{_PART})*+"
 _INITIAL = r"\p{Lu}\.(?=[ -]?\p{Lu})"
-_NAME = rf"(?<!\p{{L}}){_TITLE}(?:{_INITIAL}[ -]?)*+{_WORD}(?: (?:{_INITIAL}[ -]?)*+{_WORD})*+"
+_NAME = rf"(?<!\p{{L}})(?=\p{{Lu}}){_TITLE}(?:{_INITIAL}[ -]?)*+{_WORD}(?: (?:{_INITIAL}[ -]?)*+{_WORD})*+"
 _MENTION = rf"(?<!\p{{L}}){_WORD}"
 ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _SOCIAL, _NAME))
 
