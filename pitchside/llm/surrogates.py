@@ -22,7 +22,7 @@ from pitchside.llm.stored import stored
 from pitchside.operators.dims import bounded_broadcast
 from pitchside.sources.tables import read_table
 
-_EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
+_EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.(?=[\p{L}\p{N}-]))++\p{L}{2,}"
 _IP = r"(?<!\d|\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 _CARD = r"(?<![\p{L}\d])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\d])"
 _PHONE = (r"\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}(?!\d)"
@@ -34,12 +34,13 @@ TITLES = {
     "f": "Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Madame|Mme|Mlle|Mademoiselle|Señora|Señorita|Sra|Srta|Signora|Doña|Госпожа",
     "n": "Mx|Dr|Doctor|Doktor|Docteur|Doctora|Prof|Professor|Professeur|Profesor|Profesora|Rev|Reverend|Capt|Captain|Доктор|Профессор",
 }
-_TITLE = rf"(?:(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.? )+"
+_TITLE = rf"(?:(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.? (?=\p{{Lu}}))++"
 #: A name's word, with parts joined by apostrophes or hyphens, and an initial, whose full stop has a name behind it.
+#: A name has up to 30 words; capitalised words behind them are text.
 _PART = r"\p{Lu}\p{L}*+(?:['’]\p{Lu}\p{L}++)*+"
 _WORD = rf"{_PART}(?:-{_PART})*+"
 _INITIAL = r"\p{Lu}\.(?=[ -]?\p{Lu})"
-_NAME = rf"(?<!\p{{L}})(?=\p{{Lu}}){_TITLE}(?:{_INITIAL}[ -]?)*+{_WORD}(?: (?:{_INITIAL}[ -]?)*+{_WORD})*+"
+_NAME = rf"(?<!\p{{L}})(?=\p{{Lu}}){_TITLE}(?:{_INITIAL}[ -]?){{0,9}}+{_WORD}(?: (?:{_INITIAL}[ -]?){{0,9}}+{_WORD}){{0,29}}+"
 _MENTION = rf"(?<!\p{{L}}){_WORD}"
 ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _SOCIAL, _NAME))
 
