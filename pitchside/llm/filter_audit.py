@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pitchside.llm.stored import stored
 from pitchside.session import scratch_path
 from pitchside.sources.sinks import read_if_exists
-from pitchside.sources.tables import read_table, table_path
-from pitchside.streaming.runner import run_available_now
+from pitchside.sources.tables import read_table
+from pitchside.streaming.runner import run_available_now, table_stream
 
 #: Filters by name; a mask has bit 0 for the first.
 FILTERS = "ABCDE"
@@ -134,7 +134,6 @@ def filter_orders(counts: DataFrame) -> DataFrame:
 
 def filter_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """All orders of the five filters over the documents, by language."""
-    docs, path = read_table(spark, base_dir, "documents"), table_path(base_dir, "documents")
-    stream = (spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", math.ceil(len(docs.inputFiles()) / BATCHES) or 1)
-              .parquet(f"{path[:-1]}[{path[-1]}]"))  # as a pattern, the path may be a file too
+    files = len(read_table(spark, base_dir, "documents").inputFiles())
+    stream = table_stream(spark, base_dir, "documents", math.ceil(files / BATCHES))
     return filter_orders(count_masks(stream, read_table(spark, base_dir, "labels"), scratch_path(spark, "filter_audit")))
