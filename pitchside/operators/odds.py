@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.operators.keyed import nth_per_key
@@ -13,6 +13,11 @@ from pitchside.operators.keyed import nth_per_key
 BOOKMAKER_PRIORITY = (4, 16, 6)
 
 
+def bookmaker_rank(priority: Sequence[int] = BOOKMAKER_PRIORITY) -> Column:
+    """The place of ``bookmaker_id`` in the order in which bookmakers are asked; 0 for others."""
+    return F.array_position(F.array(*[F.lit(b) for b in priority]), F.col("bookmaker_id"))
+
+
 def bookmaker_fallback(match_odds: DataFrame,
                        priority: Sequence[int] = BOOKMAKER_PRIORITY) -> DataFrame:
     """One stored price per fixture: the first quote loaded.
@@ -23,9 +28,8 @@ def bookmaker_fallback(match_odds: DataFrame,
     wins. A later, different quote never replaces it. Other bookmakers are
     ignored; prices are copied with their nulls.
     """
-    rank = F.array_position(F.array(*[F.lit(b) for b in priority]), F.col("bookmaker_id"))
     quotes = match_odds.where(F.col("bookmaker_id").isin(*priority))
-    first = nth_per_key(quotes, ["fixture_id"], [F.col("polled_at").asc(), rank.asc()], 1)
+    first = nth_per_key(quotes, ["fixture_id"], [F.col("polled_at").asc(), bookmaker_rank(priority).asc()], 1)
     return first.select("fixture_id", "league_id", "bookmaker_id", "home", "draw", "away",
                         "polled_at")
 

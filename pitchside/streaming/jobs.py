@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.operators.fixtures import league_dim
-from pitchside.operators.odds import bookmaker_fallback
+from pitchside.operators.odds import STORED_PRICE_SQL, bookmaker_fallback
 from pitchside.plans.alerts import favourite_losing
 from pitchside.session import scratch_path
 from pitchside.sources.sinks import read_latest
 from pitchside.sources.tables import read_table
-from pitchside.streaming.alerts import (STREAM_ALERT_COLUMNS, score_message,
-                                        stream_publish_on_change)
+from pitchside.streaming.alerts import STREAM_ALERT_COLUMNS, on_change_writer, score_message
 from pitchside.sources.ingest import LIVE_SCORE_COLUMNS
-from pitchside.streaming.loads import (LIVE_STATE_COLUMNS, SQUAD_COLUMNS, first_loads_writer, first_squads_writer,
-                                       live_scores_writer, live_state_writer, stored_first_loads,
-                                       stored_first_squads)
-from pitchside.streaming.runner import append_once_writer, run_available_now, table_stream, with_event_time
+from pitchside.streaming.loads import (LIVE_STATE_COLUMNS, SQUAD_COLUMNS, first_loads_writer, first_prices_writer,
+                                       first_squads_writer, live_scores_writer, live_state_writer,
+                                       stored_first_loads, stored_first_prices, stored_first_squads)
+from pitchside.streaming.runner import append_once_writer, run_available_now, table_stream
 from pitchside.streaming.stats import stream_team_stats
 
 
@@ -80,6 +79,14 @@ def events_once_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_first_loads(spark, f"{root}/events")
 
 
+def odds_once_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One pre-match price for each fixture, its first; later quotes never replace it."""
+    root = scratch_path(spark, "odds_once_stream")
+    run_available_now(table_stream(spark, base_dir, "match_odds"), None, f"{root}/checkpoint",
+                      foreach_batch=first_prices_writer(spark, f"{root}/odds"))
+    return stored_first_prices(spark, f"{root}/odds")
+
+
 def lineups_once_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Squads of each fixture's first usable response; their coaches are stored beside them (``<root>/coaches``)."""
     root = scratch_path(spark, "lineups_once_stream")
@@ -92,10 +99,9 @@ def publish_on_change_stream_job(spark: SparkSession, base_dir: str) -> DataFram
     """Score messages emitted whenever a fixture's message text changes."""
     root = scratch_path(spark, "on_change_stream")
     scores = table_stream(spark, base_dir, "score_snapshots")
-    msgs = with_event_time(scores, "polled_at", "10 minutes").withColumn("text", score_message())
-    out = stream_publish_on_change(msgs)
-    run_available_now(out, f"{root}/messages", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/messages")
+    run_available_now(scores.withColumn("text", score_message()), None, f"{root}/checkpoint",
+                      foreach_batch=on_change_writer(spark, f"{root}/messages"))
+    return spark.read.parquet(f"{root}/messages").select("fixture_id", "polled_at", "text")
 
 
 # ---- DuckDB reference text of the final stored results, used by the tests ----------------------
@@ -114,6 +120,8 @@ SELECT DISTINCT ON (fixture_id) fixture_id, league_id, polled_at, status_short,
 FROM score_snapshots WHERE polled_at = (SELECT max(polled_at) FROM score_snapshots)
 """
 
+STREAM_LOAD_ODDS_ONCE_SQL = STORED_PRICE_SQL
+
 STREAM_LOAD_EVENTS_ONCE_SQL = """
 SELECT DISTINCT ON (m.fixture_id, m.event_seq) m.fixture_id, m.event_seq, m.time_elapsed,
        m.time_extra, m.team_id, m.player_id, m.type, m.detail, m.polled_at

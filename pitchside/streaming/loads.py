@@ -1,4 +1,4 @@
-"""Streaming loads: store a fixture's incidents and squads once, keep the newest live poll,
+"""Streaming loads: store a fixture's incidents, prices and squads once, keep the newest live poll,
 append live score snapshots and refresh the live set."""
 
 from __future__ import annotations
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from pitchside.operators.fixtures import first_load_events
 from pitchside.operators.keyed import rows_at_global_latest
+from pitchside.operators.odds import bookmaker_fallback, bookmaker_rank
+from pitchside.sources.buckets import append_first_loads, stored_beside, with_bucket
 from pitchside.sources.ingest import (LIVE_SCORE_COLUMNS, ingest_fixtures, ingest_lineups, live_scores,
                                       live_set)
-from pitchside.sources.sinks import append_new_rows, read_if_exists, read_latest, write_version
+from pitchside.sources.sinks import read_latest, write_version
 
 EVENT_COLUMNS = ["fixture_id", "event_seq", "time_elapsed", "time_extra", "team_id", "player_id",
                  "type", "detail", "polled_at"]
@@ -20,16 +22,12 @@ def first_loads_writer(spark: SparkSession, path: str):
     """A ``foreachBatch`` function that logs a fixture's incidents unless an earlier load of it is stored.
 
     Loads may arrive in any order, so an earlier one can still follow a later
-    one: ``stored_first_loads`` reads the earliest of each fixture.
+    one: ``stored_first_loads`` reads the earliest of each fixture. Only the log's
+    partitions with fixtures of the batch are read.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = first_load_events(batch.select(*EVENT_COLUMNS))
-        stored = read_if_exists(spark, path)
-        if stored is not None:
-            known = stored.groupBy("fixture_id").agg(F.min("polled_at").alias("stored_at"))
-            new = (new.join(known, "fixture_id", "left")
-                   .where(F.col("stored_at").isNull() | (F.col("polled_at") <= F.col("stored_at"))).drop("stored_at"))
-        append_new_rows(spark, new, path, ["fixture_id", "event_seq", "polled_at"])
+        append_first_loads(spark, first_load_events(batch.select(*EVENT_COLUMNS)), path, ["polled_at"],
+                           ["fixture_id", "event_seq", "polled_at"])
     return write
 
 
@@ -38,6 +36,24 @@ def stored_first_loads(spark: SparkSession, path: str) -> DataFrame:
     return first_load_events(spark.read.parquet(path)).select(*EVENT_COLUMNS)
 
 
+def first_prices_writer(spark: SparkSession, path: str):
+    """A ``foreachBatch`` function that logs a fixture's first quote unless an earlier one is stored.
+
+    Of quotes loaded at the same instant, the bookmaker asked first wins. Quotes
+    may arrive in any order: ``stored_first_prices`` reads the first of each fixture.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = bookmaker_fallback(batch)
+        append_first_loads(spark, first.withColumn("choice", bookmaker_rank()), path, ["polled_at", "choice"],
+                           ["fixture_id", "polled_at", "choice"])
+    return write
+
+
+def stored_first_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The first quote of each fixture in the log at ``path``."""
+    return bookmaker_fallback(spark.read.parquet(path))
+
+
 SQUAD_COLUMNS = ["fixture_id", "team_id", "player_id", "player_number", "player_pos", "type", "polled_at"]
 COACH_COLUMNS = ["fixture_id", "team_id", "team_name", "coach_id", "coach_name", "formation"]
 
@@ -55,15 +71,16 @@ def first_squads_writer(spark: SparkSession, squads_path: str, coaches_path: str
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = ingest_lineups(batch.dropDuplicates(["response_id"]), keep=["response_id"]).where(
             F.col("fixture_id").isNotNull())
-        first = rows.groupBy("fixture_id").agg(F.min(answer).alias("first"))
-        stored = read_if_exists(spark, squads_path)
+        first = with_bucket(rows.groupBy("fixture_id").agg(F.min(answer).alias("first")))
+        stored = stored_beside(spark, squads_path, first)
         if stored is not None:
             known = stored.where(F.col("batch_id") != batch_id).groupBy("fixture_id").agg(F.min(answer).alias("known"))
             first = first.join(known, "fixture_id", "left").where(
                 F.col("known").isNull() | (F.col("first") < F.col("known"))).drop("known")
-        new = rows.join(first.select("fixture_id", "first.*"), ["fixture_id", "polled_at", "response_id"], "left_semi").persist()
+        new = with_bucket(rows.join(first.select("fixture_id", "first.*"), ["fixture_id", "polled_at", "response_id"], "left_semi")).persist()
         try:
-            new.select(*SQUAD_COLUMNS, "response_id").write.mode("overwrite").parquet(f"{squads_path}/batch_id={batch_id}")
+            (new.select(*SQUAD_COLUMNS, "response_id", "bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{squads_path}/batch_id={batch_id}"))
             new.select(*COACH_COLUMNS, "polled_at", "response_id").distinct().write.mode("overwrite").parquet(
                 f"{coaches_path}/batch_id={batch_id}")
         finally:
@@ -129,13 +146,14 @@ def live_scores_writer(spark: SparkSession, league_seasons: DataFrame, log_root:
         write_version(newest.withColumn("polled_at", F.lit(batch_max)), live_root)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = live_scores(ingest_fixtures(batch), league_seasons).select(*LIVE_SCORE_COLUMNS).persist()
-        stored = read_if_exists(spark, log_root)
+        rows = with_bucket(live_scores(ingest_fixtures(batch), league_seasons).select(*LIVE_SCORE_COLUMNS)).persist()
+        stored = stored_beside(spark, log_root, rows)
         new = rows if stored is None else rows.join(
             stored.where(F.col("batch_id") != batch_id).select("fixture_id", "polled_at"),
             ["fixture_id", "polled_at"], "left_anti")
         try:
-            new.select(*LIVE_SCORE_COLUMNS).write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
+            (new.select(*LIVE_SCORE_COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{log_root}/batch_id={batch_id}"))
             refresh_live_set(rows)
         finally:
             rows.unpersist()

@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.codes import EVENT_TS
 from pitchside.sources.sinks import append_new_rows
+from pitchside.sources.tables import table_path
 
 __all__ = ["EVENT_TS", "append_once_writer", "table_stream", "utc_instant", "with_event_time", "run_available_now"]
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None,
                  max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
-    """A file stream of Parquet files in ``folder``; with ``name``, only the file(s)
-    named ``<name>.parquet`` in a folder that holds several tables."""
-    if schema is None:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet" if name else folder).schema
-    reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    """A file stream of Parquet files in ``folder``; with ``name``, of the table
+    ``<name>.parquet`` in it, which may be a file or a folder of files."""
+    path = table_path(folder, name) if name else folder
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A stream cannot start at a file, but at a pattern that only the file matches.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if name else path)
 
 
 def utc_instant(wall_clock: Column) -> Column:

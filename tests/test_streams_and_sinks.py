@@ -343,3 +343,47 @@ def test_late_polls_are_counted(spark):
     for name, table in tables.items():
         table.where(same).dropDuplicates(["fixture_id", "polled_at"]).write.parquet(f"{root}/{name}/late")
     assert run() == 2
+
+
+def test_load_odds_once_stream_in_any_order_keeps_first_prices(spark):
+    from pitchside.streaming.loads import first_prices_writer, stored_first_prices
+    quotes = read_table(spark, os.path.join(data_root(), "sf0.01"), "match_odds")
+    root = _scratch()
+    cut = F.lit(dt.datetime(2025, 1, 1))
+    _split_by_fixture(quotes.where(F.col("polled_at") >= cut), f"{root}/src")
+    _split_by_fixture(quotes.where(F.col("polled_at") < cut), f"{root}/src")
+    for _ in range(2):
+        run_available_now(_one_file_at_a_time(spark, quotes.schema, f"{root}/src"), None, f"{root}/ckpt",
+                          foreach_batch=first_prices_writer(spark, f"{root}/out"))
+    want = bookmaker_fallback(quotes)
+    assert want.count() > 0
+    assert _rows(stored_first_prices(spark, f"{root}/out")) == _rows(want)
+
+
+def test_a_load_reads_only_the_partitions_of_its_fixtures(spark):
+    from pitchside.sources.buckets import stored_beside, with_bucket
+    from pitchside.streaming.loads import first_prices_writer
+    path = f"{_scratch()}/log"
+    write = first_prices_writer(spark, path)
+    # Made-up quotes for this test.
+    quotes = spark.createDataFrame([odds(i, 1.5, 4, 7) for i in range(2_000)], ODDS_SCHEMA)
+    write(quotes, 0)
+    one = with_bucket(quotes.where("fixture_id = 7"))
+    beside = stored_beside(spark, path, one)
+    assert beside.where("fixture_id = 7").count() == 1 and beside.count() < 40
+    assert "PartitionFilters: [isnotnull(bucket" in beside._jdf.queryExecution().executedPlan().toString()
+    write(quotes.where("fixture_id = 7"), 1)
+    assert spark.read.parquet(path).count() == 2_000
+
+
+def test_a_resumed_match_repeats_no_message(spark):
+    from pitchside.streaming.alerts import on_change_writer
+    path = f"{_scratch()}/messages"
+    write = on_change_writer(spark, path)
+    # Made-up messages: a match is broken off at 1 - 0 and resumed the next day.
+    polls = [[(0, "0 - 0"), (2, "0 - 0"), (9, "1 - 0"), (9, "1 - 0")], [(1_440, "1 - 0"), (5, "0 - 0")], [(1_450, "1 - 0"), (1_452, "1 - 1"), (1_453, None)]]
+    for i, batch in enumerate([*polls, polls[-1]]):
+        write(spark.createDataFrame([(1, ts(0, m), text) for m, text in batch], "fixture_id long, polled_at timestamp_ntz, text string"),
+              min(i, 2))
+    got = spark.read.parquet(path).orderBy("polled_at").collect()
+    assert [(r.polled_at, r.text) for r in got] == [(ts(0, 0), "0 - 0"), (ts(0, 9), "1 - 0"), (ts(0, 1_452), "1 - 1")]
