@@ -30,6 +30,10 @@ DELTA_COUNTERS = ["blocked_shots", "corner_kicks", "fouls", "goalkeeper_saves",
 LAG_COUNTERS = [c for c in DELTA_COUNTERS if c != "total_shots"]
 
 
+#: What the next poll's changes are worked out from.
+POLL_COLUMNS = ["fixture_id", "team_id", "polled_at", "minute", "status_short", *DELTA_COUNTERS]
+
+
 def poll_window():
     return Window.partitionBy("fixture_id", "team_id").orderBy("polled_at")
 
@@ -75,6 +79,15 @@ def stat_deltas(aligned: DataFrame, counters: list[str] = DELTA_COUNTERS) -> Dat
                          for c in counters])
 
 
+def latest_team_polls(polls: DataFrame, days: int = 7) -> DataFrame:
+    """Each team's latest poll in a match, without repeated half-time polls, of matches polled in the last ``days``.
+
+    The next poll's changes continue from it. A match that is resumed later than that starts anew.
+    """
+    recent = F.col("polled_at") >= polls.agg(F.max("polled_at") - F.expr(f"INTERVAL {days} DAYS")).scalar()
+    return latest_per_key(drop_repeated_halftime(polls).where(recent), ["fixture_id", "team_id"])
+
+
 def stat_deltas_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team and poll, the change in 14 counters since the previous poll."""
     return stat_deltas(aligned_from_tables(spark, base_dir))

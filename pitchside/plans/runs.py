@@ -29,8 +29,11 @@
   coordinates; the rest stay pending for the next run.
 - ``live_incidents_run`` (every few minutes): the work list of live, covered
   fixtures and their current incidents replace the previous ones.
-- ``statistics_run`` (daily): the changes between polls, by match date, and the
-  model of goals after shots.
+- ``fixture_history_run`` (after fixture loads): the history's days that new loads
+  touch get a new version.
+- ``statistics_run`` (daily): the changes between polls since the last run are
+  appended, by match date.
+- ``goal_pressure_run`` (by hand): the model of goals after shots.
 - ``previews_run`` (daily): past games by site and the half-time table, with
   today's fixtures set against both.
 - ``backtest_run`` (by hand): past matches scored by the home-or-draw model, and
@@ -54,10 +57,12 @@ from pitchside.functions.codes import DEFAULT_AS_OF
 from pitchside.operators.fixtures import current_fixtures, first_load_events
 from pitchside.operators.odds import bookmaker_fallback
 from pitchside.plans import alerts, audits, boards, followers, form, live, players, previews, sequences, venues
+from pitchside.plans.loads import upsert_history
 from pitchside.sources import ingest
 from pitchside.sources.envelopes import parse_envelopes, quarantine
 from pitchside.sources.sinks import append_new_rows, read_if_exists, read_latest, write_version
 from pitchside.sources.tables import read_table
+from pitchside.streaming.runner import run_available_now, table_stream
 
 
 def _root(store_root: str) -> str:
@@ -68,18 +73,23 @@ def live_alert_run(spark: SparkSession, base_dir: str, store_root: str, since: s
     """Append new alert rows to the alerts log and new messages to the alert outbox.
 
     A schedule passes ``since``, a UTC time no later than any poll that may have
-    landed after the previous run, so only polls from then on are examined.
+    landed after the previous run. Then only polls from then on are read: what was
+    alerted before is known from a small table with a row for each recent fixture and score.
     """
     root = _root(store_root)
-    rows = alerts.alerts_from_tables(spark, base_dir, ["league_country", "league_name"], since)
-    log = f"{root}/alerts_log"
-    append_new_rows(spark, rows.withColumn("alert_date", F.to_date("polled_at")), log,
-                    ["fixture_id", "polled_at"], ["alert_date"], since="polled_at")
-    scores = read_table(spark, base_dir, "score_snapshots")
-    stored = spark.read.parquet(log).drop("alert_date")
-    outbox = f"{root}/alert_outbox"
-    append_new_rows(spark, alerts.publishable(stored, scores), outbox, ["fixture_id", "polled_at"],
-                    since="polled_at")
+    rows = alerts.alerts_from_tables(spark, base_dir, ["league_country", "league_name"], since).persist()
+    log, outbox, seen = f"{root}/alerts_log", f"{root}/alert_outbox", f"{root}/alerted_scores"
+    try:
+        append_new_rows(spark, rows.withColumn("alert_date", F.to_date("polled_at")), log,
+                        ["fixture_id", "polled_at"], ["alert_date"], since="polled_at")
+        scores = alerts.alerted_scores(rows)
+        if (known := read_latest(spark, seen)) is not None:
+            scores = alerts.merged_scores(known.unionByName(scores))
+        scores = spark.read.parquet(write_version(alerts.recent_scores(scores), seen))
+    finally:
+        rows.unpersist()
+    polls = alerts.polls_since(read_table(spark, base_dir, "score_snapshots"), since)
+    append_new_rows(spark, alerts.only_alerts(scores, polls), outbox, ["fixture_id", "polled_at"], since="polled_at")
     return {"alerts_log": log, "alert_outbox": outbox}
 
 
@@ -172,51 +182,50 @@ def venue_coordinates_run(spark: SparkSession, base_dir: str, store_root: str,
 def landed_load_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
     """Load the feed responses that no earlier run has loaded into the item, quarantine and typed logs.
 
-    The ids of loaded responses are stored last, so a run that fails is repeated
-    as a whole. Bodies are read only from the oldest new response on.
+    The run reads on from the stored position of its file stream, so it lists new
+    files only. A run that fails is repeated from there; rows that it had stored
+    are not stored again.
     """
     root = _root(store_root)
     paths = {name: f"{root}/{name}" for name in (
-        "items", "quarantine", "fixtures_log", "events_log", "odds_log", "stats_log",
-        "score_snapshots", "live_set", "loaded_responses")}
-    landed = read_table(spark, base_dir, "feed_responses")
-    loaded = read_if_exists(spark, paths["loaded_responses"])
-    ids = landed.select("response_id", "polled_at")
-    if loaded is not None:
-        ids = ids.join(loaded, "response_id", "left_anti")
-    # Written to a table of this run, so that every load below sees the same responses.
-    new = spark.read.parquet(write_version(ids, f"{root}/new_responses"))
-    oldest = new.agg(F.min("polled_at")).first()[0]
-    if oldest is None:
-        return paths
-    raw = landed.where(F.col("polled_at") >= F.lit(oldest)).join(new.select("response_id"), "response_id", "left_semi")
-    parsed = parse_envelopes(raw)
-    append_new_rows(spark, parsed.where(F.col("status") == "ok"), paths["items"],
-                    ["response_id", "item_no"])
-    append_new_rows(spark, quarantine(parsed), paths["quarantine"], ["response_id"])
-    fixtures = ingest.ingest_fixtures(raw)
-    append_new_rows(spark, fixtures.withColumn("kickoff_date", F.to_date("fixture_date")),
-                    paths["fixtures_log"], ["fixture_id", "polled_at"], ["kickoff_date"],
-                    since="polled_at")
-    append_new_rows(spark, ingest.ingest_events(raw), paths["events_log"],
-                    ["fixture_id", "polled_at", "event_seq"], since="polled_at")
-    odds = ingest.ingest_match_odds(raw)
-    if not odds.isEmpty():
-        append_new_rows(spark, odds, paths["odds_log"], ["fixture_id", "bookmaker_id", "polled_at"],
-                        since="polled_at")
-    append_new_rows(spark, ingest.ingest_team_stats(raw), paths["stats_log"],
-                    ["fixture_id", "team_id", "polled_at"], since="polled_at")
-    scores = ingest.live_scores(fixtures, read_table(spark, base_dir, "league_seasons"))
-    append_new_rows(spark, scores, paths["score_snapshots"], ["fixture_id", "polled_at"],
-                    since="polled_at")
-    # The newest live poll is among these rows, unless no new response has live scores.
-    recent = spark.read.parquet(paths["score_snapshots"]).where(F.col("polled_at") >= F.lit(oldest))
-    if read_latest(spark, paths["live_set"]) is None or not recent.isEmpty():
-        write_version(ingest.live_set(recent), paths["live_set"])
-    append_new_rows(spark, new.select("response_id"), paths["loaded_responses"], ["response_id"])
+        "items", "quarantine", "fixtures_log", "events_log", "odds_log", "stats_log", "score_snapshots", "live_set")}
+    seasons = read_table(spark, base_dir, "league_seasons")
+
+    def load(raw: DataFrame, batch_id: int) -> None:
+        store = lambda rows, name, keys, **how: append_new_rows(spark, rows, paths[name], keys, **how)
+        parsed = parse_envelopes(raw).persist()
+        try:
+            store(parsed.where(F.col("status") == "ok"), "items", ["response_id", "item_no"])
+            store(quarantine(parsed), "quarantine", ["response_id"])
+        finally:
+            parsed.unpersist()
+        fixtures = ingest.ingest_fixtures(raw)
+        store(fixtures.withColumn("kickoff_date", F.to_date("fixture_date")), "fixtures_log", ["fixture_id", "polled_at"],
+              partition_by=["kickoff_date"], since="polled_at")
+        store(ingest.ingest_events(raw), "events_log", ["fixture_id", "polled_at", "event_seq"], since="polled_at")
+        odds = ingest.ingest_match_odds(raw)
+        if not odds.isEmpty():
+            store(odds, "odds_log", ["fixture_id", "bookmaker_id", "polled_at"], since="polled_at")
+        store(ingest.ingest_team_stats(raw), "stats_log", ["fixture_id", "team_id", "polled_at"], since="polled_at")
+        store(ingest.live_scores(fixtures, seasons), "score_snapshots", ["fixture_id", "polled_at"], since="polled_at")
+        # The newest live poll is among these rows, unless no new response has live scores.
+        recent = spark.read.parquet(paths["score_snapshots"]).where(F.col("polled_at") >= F.lit(raw.agg(F.min("polled_at")).first()[0]))
+        if read_latest(spark, paths["live_set"]) is None or not recent.isEmpty():
+            write_version(ingest.live_set(recent), paths["live_set"])
+
+    run_available_now(table_stream(spark, base_dir, "feed_responses"), None, f"{root}/landed_position", foreach_batch=load)
     return paths
 
 
+def fixture_history_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Merge the fixture loads that no earlier run has merged into the stored history, one current row for each fixture."""
+    root = _root(store_root)
+    fixtures = table_stream(spark, base_dir, "fixtures").select(*boards.HISTORY_COLUMNS)
+    run_available_now(fixtures, None, f"{root}/fixture_history_position",
+                      foreach_batch=lambda batch, _: upsert_history(spark, batch, f"{root}/fixture_history"))
+    return {"fixture_history": f"{root}/fixture_history"}
+
+
 def _replace(root: str, **tables: DataFrame) -> dict[str, str]:
     """Write each table as its new version under ``root``."""
     return {name: write_version(table, f"{root}/{name}") for name, table in tables.items()}
@@ -233,12 +242,33 @@ def live_incidents_run(spark: SparkSession, base_dir: str, store_root: str) -> d
 
 
 def statistics_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
-    """Replace the changes between polls, partitioned by match date, and the model of goals after shots."""
+    """Append the changes between polls since the previous run, partitioned by match date.
+
+    Each team's latest poll is stored, so its next one continues from there and
+    older polls are not read again. So a run must wait until both logs hold all polls up to its latest.
+    """
     root = _root(store_root)
-    current = current_fixtures(read_table(spark, base_dir, "fixtures"))
-    deltas = live.with_match_date(live.stat_deltas_job(spark, base_dir), current)
-    return {"stat_deltas": write_version(deltas, f"{root}/stat_deltas", ["match_date"])} | _replace(
-        f"{root}/models", goal_pressure_model=live.goal_pressure_model_job(spark, base_dir))
+    stats, scores = [read_table(spark, base_dir, name) for name in ("stat_snapshots", "score_snapshots")]
+    last = read_latest(spark, f"{root}/latest_team_polls")
+    newest = last.agg(F.max("polled_at")).first()[0] if last is not None else None
+    if newest is not None:
+        stats, scores = [polls.where(F.col("polled_at") > F.lit(newest)) for polls in (stats, scores)]
+    polls = live.align_stats(stats, scores).select(*live.POLL_COLUMNS)
+    polls = polls if last is None else last.unionByName(polls)
+    deltas = live.stat_deltas(polls)
+    if newest is not None:
+        deltas = deltas.where(F.col("polled_at") > F.lit(newest))
+    matches = scores.groupBy("fixture_id").agg(F.to_date(F.min("fixture_date")).alias("match_date"))
+    path = f"{root}/stat_deltas"
+    append_new_rows(spark, deltas.join(matches, "fixture_id", "left"), path, ["fixture_id", "team_id", "polled_at"],
+                    ["match_date"], since="polled_at")
+    write_version(live.latest_team_polls(polls), f"{root}/latest_team_polls")
+    return {"stat_deltas": path}
+
+
+def goal_pressure_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Fit and store the model of goals after shots."""
+    return _replace(f"{_root(store_root)}/models", goal_pressure_model=live.goal_pressure_model_job(spark, base_dir))
 
 
 def previews_run(spark: SparkSession, base_dir: str, store_root: str, as_of: str = DEFAULT_AS_OF) -> dict[str, str]:

@@ -170,11 +170,61 @@ def test_landed_load_run_loads_only_new_responses(spark, base, store):
     runs.landed_load_run(spark, part, store)
     raw.where(~newest).write.mode("append").parquet(f"{part}/feed_responses.parquet")
     paths = runs.landed_load_run(spark, part, store)
-    assert _bag(read_latest(spark, f"{store}/new_responses"), ["response_id"]) == _bag(raw.where(~newest), ["response_id"])
     want = ingest.ingest_events(raw)
     assert _bag(spark.read.parquet(paths["events_log"]), want.columns) == _bag(want)
+    files = spark.read.parquet(paths["items"]).inputFiles()
     runs.landed_load_run(spark, part, store)
-    assert read_latest(spark, f"{store}/new_responses").isEmpty()
+    assert spark.read.parquet(paths["items"]).inputFiles() == files
+
+
+def _in_parts(spark, base, cuts, *tables):
+    """Folders with the polls of ``tables`` between ``cuts`` only, and all of the other tables that the runs read."""
+    from pyspark.sql import functions as F
+    for low, high in zip(cuts, cuts[1:]):
+        part = tempfile.mkdtemp(prefix="pitchside-part-", dir="/tmp")
+        for name in tables:
+            polls = read_table(spark, base, name)
+            polls.where((F.col("polled_at") > F.lit(low)) & (F.col("polled_at") <= F.lit(high))).write.parquet(f"{part}/{name}.parquet")
+        for name in ("match_odds", "league_seasons"):
+            os.symlink(f"{base}/{name}.parquet", f"{part}/{name}.parquet")
+        yield part, low
+
+
+def test_statistics_run_continues_from_the_latest_polls(spark, base, store):
+    import datetime as dt
+    from pitchside.plans import live
+    # The cuts lie within matches; each run sees new polls only.
+    cuts = [dt.datetime(2000, 1, 1), dt.datetime(2025, 5, 31, 16, 1), dt.datetime(2025, 5, 31, 17, 0), dt.datetime(2100, 1, 1)]
+    for part, _ in _in_parts(spark, base, cuts, "stat_snapshots", "score_snapshots"):
+        for _ in range(2):
+            path = runs.statistics_run(spark, part, store)["stat_deltas"]
+    want = live.stat_deltas_job(spark, base)
+    assert _bag(spark.read.parquet(path), want.columns) == _bag(want)
+
+
+def test_live_alert_run_needs_new_polls_only(spark, base, store):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    log = alerts.alerts_from_tables(spark, base, ["league_country", "league_name"])
+    first = log.where("goals_home + goals_away = 1").groupBy("fixture_id").agg(F.min("polled_at").alias("t")).orderBy(F.desc("t")).first().t
+    cuts = [dt.datetime(2000, 1, 1), first - dt.timedelta(minutes=1), first, first + dt.timedelta(minutes=2), dt.datetime(2100, 1, 1)]
+    want = set()
+    for part, low in _in_parts(spark, base, cuts, "score_snapshots"):
+        high = cuts[cuts.index(low) + 1]
+        upto = F.col("polled_at") <= F.lit(high)
+        want |= {tuple(r) for r in alerts.publishable(log.where(upto), read_table(spark, base, "score_snapshots").where(upto)).collect()}
+        for _ in range(2):
+            paths = runs.live_alert_run(spark, part, store, since=str(low))
+    assert want and {tuple(r) for r in spark.read.parquet(paths["alert_outbox"]).collect()} == want
+    assert _bag(spark.read.parquet(paths["alerts_log"]), log.columns) == _bag(log)
+
+
+def test_fixture_history_run_merges_new_loads(spark, base, store):
+    from pitchside.plans import boards, loads
+    for _ in range(2):
+        path = runs.fixture_history_run(spark, base, store)["fixture_history"]
+    want = boards.fixture_history_upsert_job(spark, base)
+    assert _bag(loads.read_history(spark, path), want.columns) == _bag(want)
 
 
 def test_live_incidents_run_lists_fixtures_without_incidents(spark, store):
@@ -190,11 +240,12 @@ def test_statistics_run_keeps_a_match_in_one_partition(spark, base, store):
     from pyspark.sql import functions as F
     from pitchside.plans import live
     for _ in range(2):
-        paths = runs.statistics_run(spark, base, store)
-    deltas, want = read_latest(spark, f"{store}/stat_deltas"), live.stat_deltas_job(spark, base)
+        path = runs.statistics_run(spark, base, store)["stat_deltas"]
+    deltas, want = spark.read.parquet(path), live.stat_deltas_job(spark, base)
     assert _bag(deltas, want.columns) == _bag(want)
     assert deltas.groupBy("fixture_id").agg(F.count_distinct("match_date").alias("n")).where("n <> 1").isEmpty()
-    assert _bag(spark.read.parquet(paths["goal_pressure_model"])) == _bag(live.goal_pressure_model_job(spark, base))
+    model = runs.goal_pressure_run(spark, base, store)["goal_pressure_model"]
+    assert _bag(spark.read.parquet(model)) == _bag(live.goal_pressure_model_job(spark, base))
 
 
 def test_previews_backtest_review_and_followers_runs_store_the_queries(spark, base, store):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pitchside.operators.fixtures import league_dim
 from pitchside.operators.odds import bookmaker_fallback
 from pitchside.plans import alerts, form
-from pitchside.plans.loads import LEAGUE_EXPORT_SCHEMA, export_league_seasons, upsert_history
+from pitchside.plans.loads import LEAGUE_EXPORT_SCHEMA, export_league_seasons, read_history, upsert_history
 from pitchside.sources.sinks import read_latest
 from pitchside.sources.tables import read_table
 from pitchside.streaming.alerts import stream_favourite_alerts, stream_publish_once
@@ -116,11 +116,24 @@ def test_history_upsert_is_idempotent(spark):
     half = fixtures.where(F.col("polled_at") < F.lit(dt.datetime(2025, 3, 1)))
     upsert_history(spark, half, root)
     upsert_history(spark, fixtures, root)
-    once = _rows(read_latest(spark, root))
+    once = _rows(read_history(spark, root))
     upsert_history(spark, fixtures, root)
-    assert _rows(read_latest(spark, root)) == once
+    assert _rows(read_history(spark, root)) == once
     current = form.current_fixtures(fixtures).dropDuplicates(["fixture_id"])
-    assert once == _rows(current.select(*read_latest(spark, root).columns))
+    assert once == _rows(current.select(*read_history(spark, root).columns))
+
+
+def test_history_upsert_writes_only_the_days_it_touches(spark):
+    root = f"{_scratch()}/history"
+    # Made-up fixtures: the second load moves fixture 2 to another day, where it is alone, as it was before.
+    load = lambda *rows: spark.createDataFrame(rows, "fixture_id long, fixture_date timestamp_ntz, polled_at timestamp_ntz")
+    assert read_history(spark, root) is None
+    upsert_history(spark, load((1, ts(0), ts(0)), (2, ts(1), ts(0)), (3, ts(5), ts(0)), (4, None, ts(0))), root)
+    upsert_history(spark, load((2, ts(2), ts(1)), (1, ts(9), ts(-1))), root)
+    upsert_history(spark, load(), root)
+    assert _rows(read_history(spark, root)) == [(1, ts(0), ts(0)), (2, ts(2), ts(1)), (3, ts(5), ts(0)), (4, None, ts(0))]
+    written = spark.read.parquet(f"{root}/days").groupBy("kickoff_date").agg(F.count_distinct("version")).collect()
+    assert {str(day): n for day, n in written} == {"2025-05-01": 2, "2025-05-02": 1, "2025-05-03": 1, "2025-05-06": 1, "None": 1}
 
 
 def test_batch_plans_have_no_python_or_cartesian(spark):
