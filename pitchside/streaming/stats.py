@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,15 +28,19 @@ _POLL_FIELDS = ["status_short", "home_team_id", "away_team_id", "goals_home", "g
 DELTA_OUT = ("fixture_id long, team_id long, polled_at timestamp_ntz, minute int, "
              "status_short string, " + ", ".join(f"d_{c} int" for c in DELTA_COUNTERS)
              + ", late boolean")
-DELTA_STATE = "pending string, teams string, done_ms long"
+#: A poll row that waits for its turn.
+_PENDING = {"kind": "string", "team_id": "long", "ms": "long", "minute": "int", "status_short": "string",
+            **{c: "int" for c in DELTA_COUNTERS}}
+DELTA_STATE = (f"pending array<struct<{', '.join(f'{name}: {kind}' for name, kind in _PENDING.items())}>>, "
+               "teams map<long, struct<status: string, kept: array<int>>>, done_ms long")
 
 
 def _clean(v):
     if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
         return None
     if hasattr(v, "item"):
-        return v.item()
-    return v
+        v = v.item()
+    return int(v) if isinstance(v, float) else v  # pandas turns whole numbers with gaps into floats
 
 
 def _ms(ts) -> int:
@@ -45,7 +48,10 @@ def _ms(ts) -> int:
 
 
 def _release(fixture_id, pending: list[dict], teams: dict, upto_ms: int):
-    """Align and difference the buffered polls at or before ``upto_ms``, in order."""
+    """Align and difference the buffered polls at or before ``upto_ms``, in order.
+
+    ``teams`` has each team's last status and the counters of its last kept poll.
+    """
     ready = sorted((r for r in pending if r["ms"] <= upto_ms), key=lambda r: r["ms"])
     rest = [r for r in pending if r["ms"] > upto_ms]
     by_ms: dict[int, dict] = {}
@@ -61,17 +67,14 @@ def _release(fixture_id, pending: list[dict], teams: dict, upto_ms: int):
         if score is None:
             continue
         for team_id, st in sorted(by_ms[ms]["stats"].items()):
-            key = str(team_id)
-            prev = teams.get(key, {})
             status = score["status_short"]
-            prev_status = prev.get("status")
-            prev_kept = prev.get("kept")
-            teams[key] = {"status": status, "kept": prev_kept}
+            prev_status, prev_kept = teams.get(team_id, (None, None))
             if status == "HT" and prev_status == "HT":
                 continue
-            deltas = [None if prev_kept is None or st[c] is None or prev_kept.get(c) is None
-                      else st[c] - prev_kept[c] for c in DELTA_COUNTERS]
-            teams[key]["kept"] = {c: st[c] for c in DELTA_COUNTERS}
+            kept = [st[c] for c in DELTA_COUNTERS]
+            deltas = [None if now is None or prev is None else now - prev
+                      for now, prev in zip(kept, prev_kept or [None] * len(kept))]
+            teams[team_id] = (status, kept)
             out.append((fixture_id, team_id, pd.Timestamp(ms, unit="ms"), st["minute"], status,
                         *deltas, False))
     return out, rest
@@ -84,8 +87,9 @@ def _deltas_fn(expire_ms: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         fixture_id = key[0]
         if state.exists:
-            pending_s, teams_s, done_ms = state.get
-            pending, teams = json.loads(pending_s), json.loads(teams_s)
+            pending, teams, done_ms = state.get
+            pending = [dict(zip(_PENDING, row)) for row in pending]
+            teams = {team_id: tuple(last) for team_id, last in teams.items()}
         else:
             pending, teams, done_ms = [], {}, None
         late = []
@@ -112,7 +116,7 @@ def _deltas_fn(expire_ms: int):
         if out:
             done_ms = max(done_ms or 0, max(_ms(o[2]) for o in out))
         next_ms = min((r["ms"] for r in pending), default=None)
-        state.update((json.dumps(pending), json.dumps(teams), done_ms))
+        state.update(([tuple(r[name] for name in _PENDING) for r in pending], teams, done_ms))
         if next_ms is not None:
             state.setTimeoutTimestamp(max(next_ms, wm + 1))
         else:
