@@ -39,6 +39,10 @@
 - ``backtest_run`` (by hand): past matches scored by the home-or-draw model, and
   the model's and the market's squared error.
 - ``score_review_run`` (daily): finished matches whose stored scores disagree.
+- ``strikers_run`` (daily): each team's scorers, ranked.
+- ``goal_chance_run`` (by hand): the chance that another goal follows, with its
+  log loss on later matches.
+- ``alert_returns_run`` (daily): what backing the favourites after alerts earned.
 - ``followers_run`` (daily): the followers labelled new, lost or current.
 
 Every output lives under ``store_root`` (a shared folder). Each write is an
@@ -56,7 +60,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.codes import DEFAULT_AS_OF
 from pitchside.operators.fixtures import current_fixtures, first_load_events
 from pitchside.operators.odds import bookmaker_fallback
-from pitchside.plans import alerts, audits, boards, followers, form, live, players, previews, sequences, venues
+from pitchside.plans import alerts, audits, boards, chances, followers, form, live, players, previews, sequences, venues
 from pitchside.plans.loads import upsert_history
 from pitchside.sources import ingest
 from pitchside.sources.envelopes import parse_envelopes, quarantine
@@ -301,3 +305,25 @@ def score_review_run(spark: SparkSession, base_dir: str, store_root: str) -> dic
 def followers_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
     """Replace the followers table with the labelled accounts of the two latest snapshots."""
     return _replace(_root(store_root), followers=followers.follower_churn_job(spark, base_dir))
+
+
+def strikers_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Replace the strikers table."""
+    return _replace(_root(store_root), strikers=players.striker_ranking_job(spark, base_dir))
+
+
+def goal_chance_run(spark: SparkSession, base_dir: str, store_root: str, as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
+    """Store the chances of another goal, and their log loss on the last 30 days beside that of the overall rate."""
+    root = _root(store_root)
+    before, since = chances.goal_polls_from_tables(spark, base_dir, as_of)
+    paths = _replace(f"{root}/models", next_goal_chance=chances.goal_table(before))
+    table = spark.read.parquet(paths["next_goal_chance"])
+    rate = table.where(F.col("status_short").isNull()).select("chance").scalar()
+    return paths | _replace(root, next_goal_losses=chances.log_losses(chances.with_chance(since, table).withColumn("constant", rate)))
+
+
+def alert_returns_run(spark: SparkSession, base_dir: str, store_root: str) -> dict[str, str]:
+    """Replace the returns of backing the favourites after alerts, and their totals by side."""
+    root = _root(store_root)
+    paths = _replace(root, alert_returns=chances.alert_returns_job(spark, base_dir))
+    return paths | _replace(root, returns_by_side=chances.returns_by_side(spark.read.parquet(paths["alert_returns"])))

@@ -324,7 +324,7 @@ def ingest_live_odds(raw: DataFrame) -> DataFrame:
                        F.col("item.league.id").alias("league_id"),
                        F.col("m.id").alias("market_id"), F.col("m.name").alias("market"),
                        F.col("v.value").alias("selection"), F.col("v.handicap").alias("handicap"),
-                       _price(F.col("v.odd")).alias("price"),
+                       F.col("v.odd").try_cast("decimal(8,3)").alias("price"),
                        F.col("v.suspended").alias("suspended"),
                        instant(F.col("item.update")).alias("update_at"), "polled_at")
 

@@ -264,3 +264,27 @@ def test_previews_backtest_review_and_followers_runs_store_the_queries(spark, ba
     want = [r for r in audits.reconcile_final_scores_job(spark, base).collect()
             if r.corrected or r.events_differ or r.live_differs]
     assert 0 < len(want) == stored["score_review"].count()
+
+
+def test_goal_chance_run_beats_the_constant_rate_and_looks_at_no_later_match(spark, store):
+    from pyspark.sql import functions as F
+    from pitchside.plans import chances
+    base = os.path.join(data_root(), "sf0.1")
+    paths = runs.goal_chance_run(spark, base, store)
+    losses = spark.read.parquet(paths["next_goal_losses"]).first()
+    assert losses.n > 100 and losses.model_loss < losses.constant_loss
+    got = chances.next_goal_chance_job(spark, base)
+    assert got.count() == got.select("fixture_id", "polled_at").distinct().count() > losses.n
+    assert got.where("chance is null or chance <= 0 or chance >= 1").isEmpty()
+    before, since = chances.goal_polls_from_tables(spark, base)
+    assert before.agg(F.max("fixture_date")).first()[0] < since.agg(F.min("fixture_date")).first()[0]
+
+
+def test_strikers_and_returns_runs_store_the_queries(spark, base, store):
+    from pitchside.plans import chances
+    paths = runs.strikers_run(spark, base, store) | runs.alert_returns_run(spark, base, store)
+    assert _bag(spark.read.parquet(paths["strikers"])) == _bag(players.striker_ranking_job(spark, base))
+    bets = [r for r in chances.alert_returns_job(spark, base).collect() if r.profit is not None]
+    totals = {r.who_fav: (r.stake, r.profit) for r in spark.read.parquet(paths["returns_by_side"]).collect()}
+    assert totals == {side: (sum(r.who_fav == side for r in bets), sum(r.profit for r in bets if r.who_fav == side))
+                      for side in {r.who_fav for r in bets}}
