@@ -47,16 +47,17 @@ def resolve_coordinates(venues: DataFrame, gazetteer: DataFrame) -> DataFrame:
     'city, country'; the first hit wins and ``matched_on`` says which.
 
     ``gazetteer`` has ``addr, latitude, longitude`` with one row per address
-    (duplicates are dropped). Each attempt is an equi-join on the folded text.
+    (duplicates are dropped). Each attempt is an equi-join on the folded text,
+    whatever its case.
     """
-    gz = gazetteer.dropDuplicates(["addr"]).select(
+    gz = gazetteer.withColumn("addr", F.lower("addr")).dropDuplicates(["addr"]).select(
         "addr", F.struct("latitude", "longitude").alias("coord"))
     with_name = venues.withColumn("addr_name", ascii_fold(F.col("fixture_venue_name")))
     out = with_name
     for key, tag in (("addr_name_city", "name_city"), ("addr_name", "name"),
                      ("addr_city_country", "city_country")):
-        look = gz.select(F.col("addr").alias(key), F.col("coord").alias(f"_c_{tag}"))
-        out = out.join(look, key, "left")
+        look = gz.select(F.col("addr").alias(f"_a_{tag}"), F.col("coord").alias(f"_c_{tag}"))
+        out = out.join(look, F.lower(key) == F.col(f"_a_{tag}"), "left")
     coord = F.coalesce(F.col("_c_name_city"), F.col("_c_name"), F.col("_c_city_country"))
     matched = (F.when(F.col("_c_name_city").isNotNull(), "name_city")
                .when(F.col("_c_name").isNotNull(), "name")
@@ -66,6 +67,17 @@ def resolve_coordinates(venues: DataFrame, gazetteer: DataFrame) -> DataFrame:
                       matched.alias("matched_on"))
 
 
-def create_coordinates_table(resolved: DataFrame, path: str) -> None:
-    """Create the stored venue coordinates; fails if the table already exists."""
-    resolved.write.mode("errorifexists").parquet(path)
+def gazetteer(places: DataFrame) -> DataFrame:
+    """One row for each folded address of ``places`` (place_id, address, latitude, longitude) with known coordinates.
+
+    Of places that share an address the one with the smallest id counts.
+    """
+    known = places.where(F.col("address").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    return known.groupBy(F.lower(ascii_fold(F.col("address"))).alias("addr")).agg(
+        F.min_by(F.struct("latitude", "longitude"), "place_id").alias("at")).select("addr", "at.*")
+
+
+def resolve_venue_coordinates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venues with their coordinates from the stored gazetteer."""
+    venues = venue_addresses(current_fixtures(read_table(spark, base_dir, "fixtures")))
+    return resolve_coordinates(venues, gazetteer(read_table(spark, base_dir, "place_coordinates")))

@@ -54,3 +54,15 @@ def test_venue_addresses(spark, folder):
     assert want
     assert any(k[4] != f"{k[1]}, {k[2]}" for k in want), "no folded text exercised"
     assert got == want
+
+
+def test_gazetteer_matches_whatever_the_case_and_takes_the_first_known_place(spark):
+    from pitchside.plans import venues
+    # Made-up places and venues for this test.
+    places = spark.createDataFrame([(3, "SÃO PARK, Lund ", 1.0, 2.0), (2, "Sao Park, Lund", 3.0, 4.0), (1, "Sao Park, Lund", None, 4.0),
+                                    (4, "lund, Arvenia", 5.0, 6.0), (5, None, 7.0, 8.0)],
+                                   "place_id long, address string, latitude double, longitude double")
+    found = spark.createDataFrame([(1, "São Park", "Lund", "Arvenia"), (2, "Other", "Lund", "Arvenia"), (3, "Other", "Elsewhere", None)],
+                                  "fixture_venue_id long, fixture_venue_name string, fixture_venue_city string, league_country string")
+    got = venues.resolve_coordinates(venues.venue_addresses(found), venues.gazetteer(places)).orderBy("fixture_venue_id").collect()
+    assert [(r.latitude, r.matched_on) for r in got] == [(3.0, "name_city"), (5.0, "city_country"), (None, None)]
