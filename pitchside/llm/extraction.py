@@ -10,8 +10,9 @@ node on that path.
 
 Elements that are never main text (menus, forms, adverts, comments and so on,
 told by tag, role or class) are left out before densities are taken. Forms and
-class names are weaker signs: what they mark stays if it holds most of the
-page's text, or its only article.
+class names are weaker signs: what they mark stays if it holds the page's only
+article, or its paragraphs and headings rather than the rest of the page does.
+How long it is says nothing: notices can be longer than the article.
 """
 
 from __future__ import annotations
@@ -45,8 +46,12 @@ MARKS = frozenset(
     "cookies disqus footer gdpr header menu modal nav navbar navigation newsletter notice notices outbrain pagination "
     "paywall popup promo promoted promotion related respond share sharing sidebar signup social sponsor sponsored "
     "subscribe taboola toolbar widget".split())
+#: Those among them that mark frames of a whole page's layout too.
+FRAMES = frozenset("banner footer header menu nav navbar navigation related share sharing sidebar social toolbar widget".split())
 #: Marks of what readers wrote, which is never main text however long it is.
-REPLIES = frozenset("comment comments disqus respond".split())
+REPLIES = frozenset("comment comments disqus replies reply respond response responses".split())
+#: Elements that prose is made of.
+PROSE = frozenset("p h1 h2 h3 h4 blockquote".split())
 #: Elements of a page's head; any other one ends it.
 HEAD = frozenset("base link meta noscript script style template title".split())
 #: Class names that tell what stands beside an element, not what it is.
@@ -72,7 +77,7 @@ class Node:
         self.text: list[str] = []
         self.chars = self.link_chars = self.links = 0
         self.tags, self.density = 1, 0.0
-        self.doubtful = False
+        self.doubtful = ""
         self.ended = (0, 0, 0)
 
 
@@ -130,7 +135,7 @@ class _Page(HTMLParser):
             other = self.node.other or tag in OTHER or marked == "other" or tag in EDGES and not self.inside_main()
             self.node.children.append(node := Node(tag, self.node, other))
             if not other and (marked or tag == "form"):
-                node.doubtful = True
+                node.doubtful = marked or "frame"
                 self.doubtful.append(node)
             self.node = node
             self.open[tag] += 1
@@ -162,7 +167,7 @@ class _Page(HTMLParser):
 
     @staticmethod
     def marked(attrs: list[tuple[str, str | None]]) -> str:
-        """"other" for an element without main text, "doubtful" if only its class or id says so, else empty."""
+        """"other" for an element without main text, "notice" or "frame" if only its class or id says so, else empty."""
         found = ""
         for name, value in attrs:
             if name == "hidden" or name == "role" and value in ROLES and value != "form":
@@ -172,31 +177,37 @@ class _Page(HTMLParser):
                 if not REPLIES.isdisjoint(words):
                     return "other"
                 if not MARKS.isdisjoint(words):
-                    found = "doubtful"
+                    found = "notice" if found == "notice" or not (MARKS - FRAMES).isdisjoint(words) else "frame"
         return found
 
 
 def _settle(page: _Page) -> None:
-    """Leaves out the doubtful elements, but for those that hold most of the text or the only article."""
+    """Leaves out the doubtful elements, but for those that hold the page's only article or its prose.
+
+    What is marked as a notice holds the page's prose only if nothing else has text.
+    """
     if not page.doubtful:
         return
     nodes = _in_order(page.root)
-    whole = {id(node): node.chars for node in nodes}  # characters with those of all elements inside
-    plain = dict(whole)  # the same without doubtful elements inside
-    has_main = {id(node): node.tag in MAIN for node in nodes}
-    plain_main = dict(has_main)
+    # Of each element: articles, prose elements and characters in it, and the same outside doubtful elements.
+    whole = {id(node): [node.tag in MAIN, node.tag in PROSE and node.chars > 0, node.chars] for node in nodes}
+    plain = {key: list(counts) for key, counts in whole.items()}
     for node in reversed(nodes):
         if node.parent:
-            whole[id(node.parent)] += whole[id(node)]
-            has_main[id(node.parent)] |= has_main[id(node)]
-            if not node.doubtful:
-                plain[id(node.parent)] += plain[id(node)]
-                plain_main[id(node.parent)] |= plain_main[id(node)]
-    left, article = plain[id(page.root)], plain_main[id(page.root)]
-    for node in sorted(page.doubtful, key=lambda node: -whole[id(node)]):  # outer ones first
-        if id(node) in whole and whole[id(node)] > left * (1 if has_main[id(node)] and not article else 2):
-            left += plain[id(node)]
-            article |= plain_main[id(node)]
+            for counts in (whole, plain) if not node.doubtful else (whole,):
+                counts[id(node.parent)] = [a + b for a, b in zip(counts[id(node.parent)], counts[id(node)])]
+    left = plain[id(page.root)]
+    for node in sorted(page.doubtful, key=lambda node: -whole.get(id(node), (0, 0, 0))[2]):  # outer ones first
+        if id(node) not in whole:
+            continue
+        articles, prose, chars = whole[id(node)]
+        around = node.parent
+        while around.parent and around.tag not in MAIN:
+            around = around.parent
+        if articles and not left[0] or not left[2] or (
+                node.doubtful == "frame" and prose > max(1, left[1]) and chars > left[2] and not (
+                    around.tag in MAIN and plain[id(around)][1])):
+            left = [a + b for a, b in zip(left, plain[id(node)])]
         else:
             node.other = True
 
