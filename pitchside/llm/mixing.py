@@ -4,13 +4,14 @@
    number of words. (Large sources are packed in several bins side by side.)
 2. Every source gets as many slots of the mix as its target asks for. Slots are
    dealt over output shards by a pseudorandom permutation of all slots, so a
-   shard's counts of sources are a multinomial draw with given totals.
+   shard's counts of sources are a multinomial draw, given that the shards'
+   counts add up to those slots. Left free, they would miss the targets by chance.
 3. A source's slots go through its blocks in a pseudorandom order, and through
    all of them before any comes again.
 4. Slots and blocks are joined by index.
 
-Permutations are affine maps modulo the number of items, so reruns agree and
-no task needs to see all items.
+Permutations are keyed functions of the index, so reruns agree and no task needs
+to see all items.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ SHARD_SLOTS = 4_096
 BIN_DOCS = 5_000
 
 _WORD, _GAP = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]*"
-#: Primes that step through a range; the second serves ranges that the first divides.
-_STEPS = (15_485_863, 32_452_843)
+#: Rounds of a permutation. Each can take an index to one other place, so 40 reach all places of any mix.
+ROUNDS = 40
 
 
 def n_words(text: str) -> Column:
@@ -41,20 +42,28 @@ def n_words(text: str) -> Column:
 
 
 def shuffled(index: Column, size: Column, salt: Column) -> Column:
-    """A pseudorandom permutation of the numbers below ``size``, another one for each ``salt``."""
+    """A pseudorandom permutation of the numbers below ``size``, another one for each ``salt``.
+
+    In each round the numbers are paired off by their sum, modulo ``size``, and
+    a hash of the larger one says whether a pair changes places.
+    """
     size = F.greatest(size, F.lit(1)).cast("long")
-    step = F.when(size % _STEPS[0] != 0, _STEPS[0]).otherwise(_STEPS[1]).cast("long")
-    return F.pmod(index * step + F.pmod(F.xxhash64(salt), size), size)
+
+    def swap_or_not(at: Column, turn: Column) -> Column:
+        other = F.pmod(F.xxhash64(salt, turn) - at, size)
+        return F.when(F.xxhash64(salt, turn, F.greatest(at, other)) > 0, other).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swap_or_not)
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """source_no, source, source_size and target for each source in ``sizes`` (source, size).
+    """source_no, source, its docs, source_size and target for each source in ``sizes`` (source, size).
 
     Sources take their weights in order of name, null last. Targets share
     SHARE times all words by weight. None is above REPEATS times its source,
     and what is cut off there goes to the others by weight.
     """
-    sources = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
                .withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
                .withColumn("weight", F.element_at(F.array(*map(F.lit, WEIGHTS)), (F.col("source_no") - 1) % len(WEIGHTS) + 1))
                .withColumn("most", F.col("source_size") * float(REPEATS)))
@@ -67,17 +76,16 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     levels = sources.withColumn("level", left / unfilled)
     final = F.first(F.when(F.col("most") >= F.col("level") * F.col("weight"), F.col("level")), ignorenulls=True).over(
         by_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return levels.select("source_no", "source", "source_size", F.least(
+    return levels.select("source_no", "source", "docs", "source_size", F.least(
         "most", F.coalesce(final * F.col("weight"), "most")).alias("target"))
 
 
-def packed(sizes: DataFrame, sources: DataFrame, n_docs: int, block_words: int) -> tuple[DataFrame, DataFrame]:
+def packed(sizes: DataFrame, sources: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame]:
     """Parts of documents in numbered blocks, and sources with their number of blocks and slots."""
-    bins = -(-n_docs // BIN_DOCS) or 1
     named = (sizes.where("size > 0 and doc_id is not null")
-             .join(bounded_broadcast(sources.select("source_no", F.col("source").alias("name"))),
+             .join(bounded_broadcast(sources.select("source_no", F.col("source").alias("name"), F.ceil(F.col("docs") / BIN_DOCS).alias("bins"))),
                    F.col("source").eqNullSafe(F.col("name")))
-             .select("doc_id", "size", "source_no", F.pmod(F.xxhash64("doc_id"), F.lit(bins)).alias("bin")))
+             .select("doc_id", "size", "source_no", F.pmod(F.xxhash64("doc_id"), "bins").alias("bin")))
     in_order = Window.partitionBy("source_no").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     totals = (named.groupBy("source_no", "bin").agg(F.ceil(F.sum("size") / block_words).alias("bin_blocks"))
               .withColumn("first_block", F.sum("bin_blocks").over(in_order) - F.col("bin_blocks")))
@@ -125,7 +133,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, Dat
              .groupBy("doc_id").agg(F.min(F.struct("source", "size")).alias("own"))
              .select("doc_id", "own.source", "own.size").checkpoint())
     sources = source_targets(sizes).checkpoint()
-    parts, filled = packed(sizes, sources, sizes.count(), block_words)
+    parts, filled = packed(sizes, sources, block_words)
     slots = drawn_blocks(filled.checkpoint())
     return slots.join(parts, ["source_no", "block"]).drop("source_no", "block"), sources, sizes
 
@@ -142,15 +150,19 @@ def mix_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, block_words: int = 1_024) -> DataFrame:
     """The mix as documents: one row for each part, with that part of the text and the document's other columns.
 
-    ``n_chars``, where there is one, is set to the part's length.
+    A shard's rows lie together, in the order of its slots. ``n_chars``, where
+    there is one, is set to the part's length.
     """
-    parts = mix(docs, block_words)[0].groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "words")).alias("parts"))
+    parts = mix(docs, block_words)[0].groupBy("doc_id").agg(
+        F.collect_list(F.struct("first_word", "words", "shard", "slot")).alias("parts"))
     # Columns go by number meanwhile, so that none of theirs is taken for one of the parts'.
     at = {c: f"doc_{i}" for i, c in enumerate(docs.columns)}
     # The explode of one array keeps the words from being split off anew for each part.
     pieces = (docs.toDF(*at.values()).join(parts.withColumnRenamed("doc_id", at["doc_id"]), at["doc_id"])
               .withColumn("all", F.explode(F.array(F.regexp_extract_all(at["text"], F.lit(_WORD + _GAP), F.lit(0)))))
-              .withColumn("part", F.explode(F.transform("parts", lambda part: F.array_join(F.slice(
-                  "all", part.first_word.cast("int") + 1, part.words.cast("int")), "")))))
+              .select(*at.values(), F.inline(F.transform("parts", lambda part: F.struct(
+                  part.shard.alias("shard"), part.slot.alias("slot"), part.first_word.alias("first_word"), F.array_join(
+                      F.slice("all", part.first_word.cast("int") + 1, part.words.cast("int")), "").alias("part")))))
+              .repartition("shard").sortWithinPartitions("shard", "slot", at["doc_id"], "first_word"))
     new = {"text": F.col("part"), "n_chars": F.char_length("part").cast("long")}
     return pieces.select(*[new.get(c, F.col(at[c])).alias(c) for c in docs.columns])
