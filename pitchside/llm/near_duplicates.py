@@ -44,8 +44,9 @@ BANDS, ROWS = 30, 5
 CLUSTER_LIKENESS = 0.5
 #: Signatures in a block, where those of a bucket are compared with each other.
 SIGNATURE_BLOCK = 2_000
-#: Classes in a block; a task compares two blocks.
+#: Classes in a block, and their shingles (8 bytes each), on average; a task compares two blocks.
 BLOCK = 500
+BLOCK_SHINGLES = 2_000_000
 
 _FACTORS = scrambled(np.arange(1, BANDS * ROWS + 1))[:, None] | np.uint64(1)
 _OFFSETS = scrambled(np.arange(1001, BANDS * ROWS + 1001))[:, None]
@@ -196,10 +197,11 @@ def links_between_blocks(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids[moved], "other_id": ids[label[moved]]})
 
 
-def in_blocks(members: DataFrame) -> DataFrame:
-    """``members`` (doc_id, cluster) with the number of blocks that their cluster takes."""
-    return members.join(members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")),
-                        "cluster").checkpoint()
+def in_blocks(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``members`` (doc_id, cluster) with the number of blocks that their cluster takes, more the longer its texts are."""
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sized = members.join(classes.select("doc_id", "n_shingles"), "doc_id")
+    return members.join(sized.groupBy("cluster").agg(F.ceil(blocks).cast("int").alias("blocks")), "cluster").checkpoint()
 
 
 def confirmed_links(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int, every_pair: bool) -> DataFrame:
@@ -236,12 +238,12 @@ def still_apart(members: DataFrame, classes: DataFrame, groups: DataFrame) -> Da
 
 def linked_groups(docs: DataFrame, classes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """node and component of every class that is linked with another one."""
-    members = in_blocks(clusters(classes))
+    members = in_blocks(clusters(classes), classes)
     groups = connected_components(confirmed_links(docs, members, shingle_words, percent, False), "doc_id", "other_id")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return groups
-    apart = in_blocks(still_apart(large, classes, groups))
+    apart = in_blocks(still_apart(large, classes, groups), classes)
     if apart.isEmpty():
         return groups
     more = confirmed_links(docs, apart, shingle_words, percent, True)
@@ -260,7 +262,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     drawn = sketches(docs, shingle_words).checkpoint()
     first = drawn.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("class_id"))
-    classes = (drawn.select("doc_id", "signature", "bands")
+    classes = (drawn.select("doc_id", "n_shingles", "signature", "bands")
                .join(first.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi"))
     groups = linked_groups(docs, classes, shingle_words, percent)
     named = (first.join(groups, first.class_id == groups.node, "left")
