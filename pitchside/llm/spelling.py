@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.llm.stored import stored
+from pitchside.operators.dims import bounded_broadcast
 
 #: A word: Latin letters without and with accents.
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
@@ -136,7 +137,8 @@ def _by_initial_state(words: DataFrame) -> DataFrame:
     rest = lambda start: F.substring(word, F.lit(start + 1), F.char_length(word))
     while True:
         grouped = words.withColumn("head", part(0, cut))
-        large = grouped.groupBy("head").count().where(F.col("count") > GROUP).select("head")
+        # At most one head for every GROUP words, so this is small beside them.
+        large = bounded_broadcast(stored(grouped.groupBy("head").count().where(F.col("count") > GROUP).select("head"), "heads"))
         whole = grouped.join(large, "head", "left_anti").select(
             "head", F.lit("").alias("tail"), F.lit(ANYWHERE).alias("width"), rest(cut).alias("part"), "n",
             F.lit(True).alias("as_short"), F.lit(True).alias("as_long"))
