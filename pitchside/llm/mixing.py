@@ -113,6 +113,8 @@ def drawn_blocks(sources: DataFrame) -> DataFrame:
     place = shuffled(F.col("id"), F.lit(total), F.lit("mix"))
     slots = (sources.sparkSession.range(total).select("id", place.alias("place"), listed.alias("listed"))
              .withColumn("own", F.element_at(F.filter("listed", lambda x: x["from"] <= F.col("place")), -1)))
+    # Cut here, or the optimizer would put the first permutation into each round of the second.
+    slots = slots.select("id", "place", "own").checkpoint()
     turn = F.col("place") - F.col("own.from")
     blocks = F.col("own.blocks")
     return slots.select(
