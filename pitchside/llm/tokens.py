@@ -35,6 +35,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Characters in a chunk, and by how many more it reaches into the next one; longer texts are dealt over tasks.
 CHUNK = 16_384
 OVERLAP = 256
+#: Texts whose ids a task holds at a time.
+ROWS_AT_ONCE = 500
 
 _PRE_TOKEN = regex.compile(PRE_TOKENS.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
 _SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -80,7 +82,7 @@ def _encoded(rows: DataFrame, ranks: bytes, decode: bool) -> DataFrame:
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = encoding(shared.value)
-        for frame in frames:
+        for frame in (frame.iloc[at:at + ROWS_AT_ONCE] for frame in frames for at in range(0, len(frame), ROWS_AT_ONCE)):
             ids = [np.array(token_ids(text or "", shared.value), "<u4") for text in frame.text]
             out = frame[kept].assign(n_tokens=[len(x) for x in ids], ids=[x.tobytes() for x in ids])
             yield out.assign(decoded=[coder.decode_bytes(x.tolist()) for x in ids]) if decode else out
