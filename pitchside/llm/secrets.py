@@ -30,10 +30,11 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 #: Character classes, narrowest first, with the bits a character from which a window counts as random.
 CLASSES = ((re.compile(r"[0-9A-Fa-f-]+"), 3.1), (re.compile(r"[A-Za-z0-9]+"), 3.7), (re.compile(r".+"), 3.9))
-#: Strings that are no secrets: without a digit or a letter, identifiers in words, uuids, and sample values.
+#: Strings that are no secrets: without a digit or a letter, identifiers in words, uuids, and values that say they are
+#: samples. The name before a value's equals sign says nothing about the value.
 ALLOWED = re.compile(
     r"[^0-9]*|[^A-Za-z]*|([A-Za-z]{2,}[0-9]{0,4}|[0-9]{1,4})([-_/+=]+([A-Za-z]{2,}[0-9]{0,4}|[0-9]{1,4}))*[-_/+=]*"
-    r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|(?i:.*(example|sample|placeholder|xxxx).*)")
+    r"|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|(?i:(.*=)?[^=]*(example|sample|placeholder|xxxx)[^=]*=*)")
 
 Span = tuple[int, int, int]
 
