@@ -1,15 +1,15 @@
 """Personal data replaced by made-up data of the same kind, as DataFrame operations only.
 
-E-mail addresses, IP addresses, card numbers, phone and social security
-numbers, and names after a title are found by pattern. Each distinct one gets a
+E-mail addresses, IP addresses of both kinds, bank account, card, phone and
+social security numbers are found by pattern, and names by a title or a common
+given name before them. Each distinct one gets a
 surrogate drawn from a keyed hash, so it is the same in every document, and
 nobody without the key can tell where it comes from. A surrogate keeps the kind
-and the format: digits go where digits were, card numbers pass their checksum,
+and the format: digits go where digits were, card and account numbers pass their checksums,
 phone numbers keep their country code, and names keep title, gender and script.
 A name's words are replaced one by one, so a person who is named in full and
-later by surname only stays the same person. Words of a name found after a
-title are replaced wherever else they stand in the same document, with or
-without a title. Surrogates that two entities
+later by surname only stays the same person. Words of a name that was found are
+replaced wherever else they stand in the same document, with or without a title. Surrogates that two entities
 share, or that are some entity's real value, are drawn anew until none is left.
 """
 
@@ -24,6 +24,12 @@ from pitchside.sources.tables import read_table
 
 _EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.(?=[\p{L}\p{N}-]))++\p{L}{2,}"
 _IP = r"(?<!\d|\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
+#: Addresses in use begin with 2, 3, fc, fd or fe.
+_IP6 = (r"(?<![\p{L}\d:.])(?i:[23][0-9a-f]|f[cde])[0-9A-Fa-f]{2}(?:(?::[0-9A-Fa-f]{1,4}){7}"
+        r"|(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\p{L}\d:])")
+#: International account numbers, in groups of four or in one piece.
+_IBAN = (r"(?<![\p{L}\d])[A-Z]{2}\d{2} ?(?:[A-Z]{4}|\d{4})(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{4}){2,6}"
+         r"(?: ?(?=[A-Z]{0,2}\d)[A-Z\d]{1,3})?(?![\p{L}\d])")
 _CARD = r"(?<![\p{L}\d])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\p{L}\d])"
 _PHONE = (r"\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{2,4})){2,5}(?!\d)"
           r"|(?<![\p{L}\d(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d])")
@@ -34,15 +40,34 @@ TITLES = {
     "f": "Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Madame|Mme|Mlle|Mademoiselle|Señora|Señorita|Sra|Srta|Signora|Doña|Госпожа",
     "n": "Mx|Dr|Doctor|Doktor|Docteur|Doctora|Prof|Professor|Professeur|Profesor|Profesora|Rev|Reverend|Capt|Captain|Доктор|Профессор",
 }
+#: Common given names, after which capitalised words are a name without any title.
+KNOWN_GIVEN = {
+    "m": "Alexander|Andreas|Andrew|Anthony|Antonio|Benjamin|Carlos|Charles|Christopher|Daniel|David|Edward|Eric|François|Frank"
+         "|George|Giovanni|Hans|Henry|James|Jeffrey|John|Jonathan|José|Joseph|Juan|Jürgen|Kenneth|Kevin|Klaus|Luis|Marco|Matthew"
+         "|Michael|Miguel|Nicholas|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Stefan|Stephen|Steven|Thomas|Timothy"
+         "|William|Wolfgang|Алексей|Владимир|Дмитрий|Иван|Михаил|Николай|Пётр|Сергей",
+    "f": "Alice|Amanda|Angela|Anna|Anne|Barbara|Carmen|Catherine|Christine|Claire|Deborah|Elena|Elizabeth|Emily|Emma|Eva|Françoise"
+         "|Hannah|Helen|Ingrid|Isabel|Jane|Jennifer|Jessica|Julia|Karen|Katharina|Laura|Linda|Lisa|Lucía|Margaret|Maria|María|Marie"
+         "|Martha|Mary|Monika|Nancy|Nicole|Olivia|Patricia|Rachel|Rebecca|Ruth|Sandra|Sarah|Sofia|Sophie|Susan|Teresa|Ursula"
+         "|Анна|Елена|Ирина|Мария|Наталья|Ольга|Светлана|Татьяна",
+}
+#: What makes the words around it the name of a place, and words that begin such a name.
+_PLACE = (r"(?:Airport|Avenue|Basilica|Cathedral|College|County|Hospital|Island|Museum|River|Road|Square|Stadium|Station|Street"
+          r"|University|Valley)(?!\p{L})")
+_OF_PLACE = r"(?<!(?:Notre|Saint|San|Santa|St|St\.|São)[ -])"
 _TITLE = rf"(?:(?:{'|'.join(TITLES.values())})(?!\p{{L}})\.? (?=\p{{Lu}}))++"
 #: A name's word, with parts joined by apostrophes or hyphens, and an initial, whose full stop has a name behind it.
 #: A name has up to 30 words; capitalised words behind them are text.
 _PART = r"\p{Lu}\p{L}*+(?:['’]\p{Lu}\p{L}++)*+"
 _WORD = rf"{_PART}(?:-{_PART})*+"
 _INITIAL = r"\p{Lu}\.(?=[ -]?\p{Lu})"
-_NAME = rf"(?<!\p{{L}})(?=\p{{Lu}}){_TITLE}(?:{_INITIAL}[ -]?){{0,9}}+{_WORD}(?: (?:{_INITIAL}[ -]?){{0,9}}+{_WORD}){{0,29}}+"
+_INITIALS_BEFORE = rf"(?:{_INITIAL}[ -]?){{0,9}}+"
+_TITLED = rf"(?!(?:Dame|Don|Lady|Lord) {_PLACE}){_TITLE}{_INITIALS_BEFORE}{_WORD}(?: {_INITIALS_BEFORE}{_WORD}){{0,29}}+"
+_UNTITLED = (rf"(?=(?:{'|'.join(KNOWN_GIVEN.values())})(?!\p{{L}}))(?!{_WORD} {_PLACE}){_WORD}"
+             rf"(?: {_INITIALS_BEFORE}{_WORD}){{1,29}}+")
+_NAME = rf"(?<!\p{{L}})(?=\p{{Lu}}){_OF_PLACE}(?:{_TITLED}|{_UNTITLED})"
 _MENTION = rf"(?<!\p{{L}}){_WORD}"
-ENTITY = "|".join((_EMAIL, _IP, _CARD, _PHONE, _SOCIAL, _NAME))
+ENTITY = "|".join((_EMAIL, _IP, _IP6, _IBAN, _CARD, _PHONE, _SOCIAL, _NAME))
 
 #: Given names for surrogates by gender and script.
 GIVEN = {
@@ -57,6 +82,8 @@ GIVEN = {
 _SYLLABLES = {"": "ba be do da fe ga ki la le ma mo ne ra ri so to",
               " cyrillic": "ба бе до да фе га ки ла ле ма мо не ра ри со то"}
 _INITIALS = {"": "ABCDEFGHIJKLMNOPRSTUVWYZ", " cyrillic": "АБВГДЕЖЗИКЛМНОПРСТУФХЭЮЯ"}
+#: Kinds whose values are one entity each, and those of them that are written in digits.
+_WHOLE, _NUMBERS = ("email", "ip", "ip6", "iban", "card", "phone"), ("iban", "card", "phone")
 #: Times that shared surrogates are drawn anew before the run gives up.
 ROUNDS = 50
 
@@ -66,11 +93,14 @@ def _digits(value: Column) -> Column:
 
 
 def entity_kind(value: Column) -> Column:
-    """email, ip, card, phone (social security numbers too), or for names the gender and script."""
+    """email, ip, ip6, iban, card, phone (social security numbers too), or for names the gender and script."""
     titled = lambda gender: value.rlike(rf"^{_TITLE}") & value.rlike(rf"^(?:.* )?(?:{TITLES[gender]})(?!\p{{L}})\.? ")
+    given = lambda gender: value.rlike(rf"^(?:{_TITLE})?(?:{KNOWN_GIVEN[gender]})(?!\p{{L}})")
+    gender = (F.when(titled("m"), "m").when(titled("f"), "f").when(given("m"), "m").when(given("f"), "f").otherwise("n"))
     script = F.when(value.rlike(r"\p{IsCyrillic}\p{L}*$"), " cyrillic").otherwise("")
     return (F.when(value.contains("@"), "email").when(value.rlike(rf"^{_IP}$"), "ip")
-            .when(value.rlike(r"^\p{L}"), F.concat(F.when(titled("m"), "m").when(titled("f"), "f").otherwise("n"), script))
+            .when(value.rlike(rf"^{_IP6}$"), "ip6").when(value.rlike(rf"^{_IBAN}$"), "iban")
+            .when(value.rlike(r"^\p{L}"), F.concat(gender, script))
             .when(~value.startswith("+") & (F.length(_digits(value)) >= 13), "card").otherwise("phone"))
 
 
@@ -82,7 +112,8 @@ def entities_in(value: Column, kind: Column) -> Column:
     being the surname, which has no gender. Initials are entities of their own kind.
     """
     code = F.regexp_extract(value, r"^\+(\d{1,3})", 1)
-    key = (F.when(kind == "email", F.lower(value)).when(kind == "ip", value).when(kind == "card", _digits(value))
+    key = (F.when(kind.isin("email", "ip6"), F.lower(value)).when(kind == "iban", F.replace(value, F.lit(" "), F.lit("")))
+           .when(kind == "ip", value).when(kind == "card", _digits(value))
            .otherwise(F.when(code != "", F.concat(code, F.lit("+"), F.substring(
                _digits(value), F.length(code) + 1, F.lit(99)))).otherwise(_digits(value))))
     words = F.split(F.regexp_replace(value, rf"^{_TITLE}", ""), r" |(?<=\.)-?(?! )")
@@ -90,7 +121,7 @@ def entities_in(value: Column, kind: Column) -> Column:
         F.when(word.rlike(r"^\p{Lu}\.?$"), F.regexp_replace(kind, "^[mfn]", "initial"))
         .when(i < F.size(words) - 1, kind).otherwise(F.regexp_replace(kind, "^[mfn]", "surname")).alias("kind"),
         word.alias("key")))
-    return F.when(kind.isin("email", "ip", "card", "phone"), F.array(F.struct(kind.alias("kind"), key.alias("key")))
+    return F.when(kind.isin(*_WHOLE), F.array(F.struct(kind.alias("kind"), key.alias("key")))
                   ).otherwise(by_word)
 
 
@@ -104,6 +135,18 @@ def _with_checksum(body: Column) -> Column:
     return F.concat(body, ((10 - total % 10) % 10).cast("string"))
 
 
+def _account(key: Column, numbers: Column) -> Column:
+    """An account number of the same country and form as ``key``, with new digits and the check digits they need."""
+    char = lambda of, i: F.substring(of, i, F.lit(1))
+    body = F.array_join(F.transform(F.sequence(F.lit(5), F.length(key)), lambda i: F.when(
+        char(key, i).rlike(r"\d"), char(numbers, i)).otherwise(char(key, i))), "")
+    turned = F.concat(body, F.substring(key, 1, 2), F.lit("00"))
+    rest = F.aggregate(F.sequence(F.lit(1), F.length(turned)), F.lit(0), lambda total, i: F.when(
+        char(turned, i).rlike(r"\d"), total * 10 + F.ascii(char(turned, i)) - 48).otherwise(  # letters count from 10 on
+        total * 100 + F.ascii(char(turned, i)) - 55) % 97)
+    return F.concat(F.substring(key, 1, 2), F.lpad((98 - rest % 97).cast("string"), 2, "0"), body)
+
+
 def surrogate(kind: Column, key: Column, attempt: Column, secret: str) -> Column:
     """The surrogate of an entity, in the form of its key."""
     drawn = F.sha2(F.concat_ws("|", F.lit(secret), kind, key, attempt), 256)
@@ -128,6 +171,8 @@ def surrogate(kind: Column, key: Column, attempt: Column, secret: str) -> Column
                 F.concat_ws("-", plain, coined))).otherwise(names)
     return (F.when(kind == "email", F.concat(letters(1, 10), F.lit("@"), letters(11, 6), F.lit(".example.com")))
             .when(kind == "ip", F.concat_ws(".", number(F.lit(1)) % 223 + 1, *[number(F.lit(i)) for i in (3, 5, 7)]))
+            .when(kind == "ip6", F.concat_ws(":", F.lit("2001:db8"), *[F.substring(drawn, i, 4) for i in range(1, 25, 4)]))
+            .when(kind == "iban", _account(key, numbers))
             .when(kind == "card", _with_checksum(F.concat(
                 F.substring(key, 1, 1), F.substring(numbers, F.lit(1), F.length(key) - 2))))
             .when(kind == "phone", F.concat(kept, F.substring(numbers, F.lit(1), F.length(key) - F.length(kept))))
@@ -141,7 +186,7 @@ def in_format_of(value: Column, kind: Column, new: Column) -> Column:
     spelled = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.when(
         F.substring(value, i, F.lit(1)).rlike(r"\d"), F.substring(digits, place(i), F.lit(1))).otherwise(
         F.substring(value, i, F.lit(1)))), "")
-    return (F.when(kind.isin("card", "phone"), spelled).when(kind.isin("email", "ip"), new)
+    return (F.when(kind.isin(*_NUMBERS), spelled).when(kind.isin(*_WHOLE), new)
             .otherwise(F.concat(F.regexp_extract(value, rf"^{_TITLE}", 0), new)))
 
 
