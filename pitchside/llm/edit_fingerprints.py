@@ -12,10 +12,14 @@ character at each. Places are drawn for the string's length so that few of
 them move when the length changes a little (jump consistent hashing). Texts
 that agree on a whole band of sampled bits are candidates, and the share of
 equal bits over the whole fingerprint verifies them.
+
+A search over all documents samples more and longer bands: of two texts at
+likeness 0.8, one pair in a thousand shares none of them, and far fewer above.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from operator import getitem, itemgetter
@@ -26,11 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from pitchside.llm.near_duplicates import clusters
 from pitchside.llm.words import scrambled
 
 BITS = 512
 #: Sampled bits in a band; candidates agree on all bits of one.
 BAND = 16
+#: Bands that a search over all documents uses, and bits in each.
+SEARCH_BANDS, SEARCH_BITS = 128, 28
 #: The draws repeat after so many steps.
 PERIOD = 127
 CLASSES = 64
@@ -171,3 +178,42 @@ def compare_edits(rows: DataFrame) -> DataFrame:
             .withColumn("near_next", likeness("fingerprint", "next_fingerprint"))
             .withColumn("edited_is_candidate", F.arrays_overlap(bands("fingerprint"), bands("edited_fingerprint")))
             .drop("next_id", "next_fingerprint"))
+
+
+def search_bands(bits: np.ndarray) -> np.ndarray:
+    """A number for each row of ``bits`` and each band; equal ones mean equal bits at all places of the same band."""
+    drawn = scrambled(np.arange(SEARCH_BANDS * BITS) + 90_001).reshape(SEARCH_BANDS, BITS)
+    places = np.argsort(drawn, axis=1)[:, :SEARCH_BITS]
+    keys = np.repeat(np.arange(SEARCH_BANDS, dtype=np.int64)[None, :], len(bits), axis=0)
+    for place in places.T:
+        keys = 2 * keys + bits[:, place]
+    return keys
+
+
+def edited_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
+    """doc_id, fingerprint and group_id for each row of ``docs`` (doc_id, text).
+
+    Texts whose likeness is at least ``least`` are linked, and ``group_id`` is
+    the smallest id reachable over links. Null and empty texts are linked with
+    nothing. Texts with equal fingerprints are searched for once, and bands
+    that very many texts share are compared in blocks, without a cap. Rows that
+    repeat an id each give a row, and may bring their links to one another.
+    Rows with a null id have no group. Other columns are ignored.
+    """
+    def banded(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            bits = np.unpackbits(np.frombuffer(b"".join(frame.fingerprint), np.uint8)).reshape(len(frame), BITS)
+            yield pd.DataFrame({"doc_id": frame.doc_id, "signature": [row.tobytes() for row in bits],
+                                "bands": list(search_bands(bits))})
+
+    drawn = (add_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), {"text": "fingerprint"})
+             .withColumn("has_text", F.coalesce(F.col("text") != "", F.lit(False))).drop("text").checkpoint())
+    first = drawn.where("has_text and doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
+    classes = first.select(F.col("class_id").alias("doc_id"), "fingerprint").mapInPandas(
+        banded, "doc_id long, signature binary, bands array<long>").checkpoint()
+    # Likeness is 1 less twice the share of bits that differ.
+    found = clusters(classes, (1 + least) / 2, "uint8")
+    named = (first.join(found, first.class_id == found.doc_id, "left")
+             .select("fingerprint", F.lit(True).alias("has_text"), F.coalesce("cluster", "class_id").alias("group_id")))
+    return (drawn.join(named, ["fingerprint", "has_text"], "left")
+            .select("doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("group_id")))

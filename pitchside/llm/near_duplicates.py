@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -90,14 +90,16 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_hash binary, signature binary, bands array<long>")
 
 
-@F.pandas_udf(DoubleType())
-def signature_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of equal minima, an estimate of the sets' similarity."""
-    return pd.Series([np.mean(np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32))
-                      for x, y in zip(a, b)], dtype=float)
+def signature_likeness(first: str, second: str, unit: str) -> Column:
+    """Share of equal places (numbers of type ``unit``); for minima an estimate of the sets' similarity."""
+    @F.pandas_udf(DoubleType())
+    def share(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([np.mean(np.frombuffer(x, unit) == np.frombuffer(y, unit)) for x, y in zip(a, b)], dtype=float)
 
+    return share(first, second)
 
-def ties_between_blocks(frame: pd.DataFrame) -> pd.DataFrame:
+
+def ties_between_blocks(frame: pd.DataFrame, least: float, unit: str) -> pd.DataFrame:
     """Ties that join the alike rows of each bucket in ``frame``: each row's id with the smallest id it reaches.
 
     Rows of a bucket's left block are compared with all its rows.
@@ -105,14 +107,14 @@ def ties_between_blocks(frame: pd.DataFrame) -> pd.DataFrame:
     frame = frame.sort_values(["band", "left", "right", "doc_id"], ignore_index=True)
     ids, is_left = frame.doc_id.to_numpy(), (frame.block == frame.left).to_numpy()
     # A byte of each minimum will do: it can only make texts look more alike.
-    signatures = np.frombuffer(b"".join(frame.signature), np.uint32).astype(np.uint8).reshape(len(frame), -1)
+    signatures = np.frombuffer(b"".join(frame.signature), unit).astype(np.uint8).reshape(len(frame), -1)
     keys = frame[["band", "left", "right"]].to_numpy()
     starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
     label = np.arange(len(frame))
     for start, end in zip(starts, [*starts[1:], len(frame)]):
         own, rows = label[start:end], signatures[start:end]
         for row in np.flatnonzero(is_left[start:end]):
-            alike = np.count_nonzero(rows == rows[row], axis=1) >= CLUSTER_LIKENESS * rows.shape[1]
+            alike = np.count_nonzero(rows == rows[row], axis=1) >= least * rows.shape[1]
             met = np.unique(own[alike])
             if len(met) > 1:
                 own[np.isin(own, met)] = met[0]
@@ -120,7 +122,8 @@ def ties_between_blocks(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": ids[moved], "component": ids[label[moved]]}).drop_duplicates()
 
 
-def ties_between_parts(buckets: DataFrame, signed: DataFrame, groups: DataFrame) -> DataFrame | None:
+def ties_between_parts(buckets: DataFrame, signed: DataFrame, groups: DataFrame, least: float,
+                       unit: str) -> DataFrame | None:
     """node and component: ties between alike classes of a bucket that are in different ``groups``; None if no bucket has any.
 
     The largest part of a bucket is joined already, so its rows meet only those
@@ -149,11 +152,15 @@ def ties_between_parts(buckets: DataFrame, signed: DataFrame, groups: DataFrame)
     # Small buckets share a task's frame.
     frames = -(-rows // SIGNATURE_BLOCK)
     return (dealt.join(signed, "doc_id").groupBy(F.pmod(F.xxhash64("band", "left", "right"), F.lit(frames)))
-            .applyInPandas(ties_between_blocks, "node long, component long"))
+            .applyInPandas(lambda frame: ties_between_blocks(frame, least, unit), "node long, component long"))
+
 
+def clusters(classes: DataFrame, least: float = CLUSTER_LIKENESS, unit: str = "uint32") -> DataFrame:
+    """doc_id and cluster of the ``classes`` (doc_id, bands, signature) that may be linked with another one.
 
-def clusters(classes: DataFrame) -> DataFrame:
-    """doc_id and cluster of the classes that may be linked with another one."""
+    Classes are tied if they share a band and at least the share ``least`` of
+    their signatures' places, which are numbers of type ``unit``.
+    """
     buckets = classes.select("doc_id", F.explode("bands").alias("band"))
     first = (buckets.groupBy("band").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
@@ -163,9 +170,9 @@ def clusters(classes: DataFrame) -> DataFrame:
     ties = (ties.join(signed, "doc_id")
             .join(signed.select(F.col("doc_id").alias("first_id"), F.col("signature").alias("first_signature")),
                   "first_id")
-            .where(signature_likeness("signature", "first_signature") >= CLUSTER_LIKENESS))
+            .where(signature_likeness("signature", "first_signature", unit) >= least))
     groups = connected_components(ties, "doc_id", "first_id")
-    more = ties_between_parts(buckets, signed, groups)
+    more = ties_between_parts(buckets, signed, groups, least, unit)
     if more is not None:
         groups = connected_components(groups.union(more), "node", "component")
     return groups.withColumnsRenamed({"node": "doc_id", "component": "cluster"})
