@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.sources.sinks import append_table, read_if_exists
+from pitchside.sources.sinks import read_if_exists
 
 #: Partitions of a log. A stored log keeps the number it was written with.
 BUCKETS = 256
@@ -15,6 +15,14 @@ def with_bucket(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.pmod(F.xxhash64("fixture_id"), F.lit(BUCKETS)).cast("int"))
 
 
+def write_buckets(rows: DataFrame, path: str, mode: str) -> None:
+    """Write ``rows`` (with buckets) so that one task writes the whole of a bucket.
+
+    A load then adds at most one file to each bucket, however many tasks worked it out.
+    """
+    rows.repartition("bucket").write.mode(mode).partitionBy("bucket").parquet(path)
+
+
 def stored_beside(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame | None:
     """The part of the log at ``path`` that can hold fixtures of ``rows`` (with buckets), or None if there is no log yet."""
     stored = read_if_exists(spark, path)
@@ -37,6 +45,6 @@ def append_first_loads(spark: SparkSession, rows: DataFrame, path: str, load: li
             known = stored.groupBy("fixture_id").agg(F.min(F.struct(*load)).alias("known"))
             new = (rows.join(known, "fixture_id", "left").where(F.col("known").isNull() | (F.struct(*load) <= F.col("known")))
                    .drop("known").join(stored.select(*keys), keys, "left_anti"))
-        append_table(new, path, ["bucket"])
+        write_buckets(new, path, "append")
     finally:
         rows.unpersist()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchside.operators.fixtures import first_load_events
 from pitchside.operators.keyed import rows_at_global_latest
 from pitchside.operators.odds import bookmaker_fallback, bookmaker_rank
-from pitchside.sources.buckets import append_first_loads, stored_beside, with_bucket
+from pitchside.sources.buckets import append_first_loads, stored_beside, with_bucket, write_buckets
 from pitchside.sources.ingest import (LIVE_SCORE_COLUMNS, ingest_fixtures, ingest_lineups, live_scores,
                                       live_set)
 from pitchside.sources.sinks import read_latest, write_version
@@ -152,8 +152,7 @@ def live_scores_writer(spark: SparkSession, league_seasons: DataFrame, log_root:
             stored.where(F.col("batch_id") != batch_id).select("fixture_id", "polled_at"),
             ["fixture_id", "polled_at"], "left_anti")
         try:
-            (new.select(*LIVE_SCORE_COLUMNS, "bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{log_root}/batch_id={batch_id}"))
+            write_buckets(new.select(*LIVE_SCORE_COLUMNS, "bucket"), f"{log_root}/batch_id={batch_id}", "overwrite")
             refresh_live_set(rows)
         finally:
             rows.unpersist()

@@ -389,6 +389,19 @@ def test_a_load_reads_only_the_partitions_of_its_fixtures(spark):
     assert spark.read.parquet(path).count() == 2_000
 
 
+def test_a_load_adds_one_file_to_each_bucket(spark):
+    from collections import Counter
+    from pathlib import Path
+    from pitchside.streaming.loads import first_prices_writer
+    root = _scratch()
+    # Made-up quotes for this test.
+    spark.createDataFrame([odds(i, 1.5, 4, 7) for i in range(2_000)], ODDS_SCHEMA).write.parquet(f"{root}/src")
+    run_available_now(spark.readStream.schema(ODDS_SCHEMA).parquet(f"{root}/src"), None, f"{root}/ckpt",
+                      foreach_batch=first_prices_writer(spark, f"{root}/log"))
+    files = Counter(file.parent.name for file in Path(f"{root}/log").glob("bucket=*/*.parquet"))
+    assert len(files) > 200 and set(files.values()) == {1}
+
+
 def test_a_resumed_match_repeats_no_message(spark):
     from pitchside.streaming.alerts import on_change_writer
     path = f"{_scratch()}/messages"
