@@ -79,8 +79,7 @@ def first_squads_writer(spark: SparkSession, squads_path: str, coaches_path: str
                 F.col("known").isNull() | (F.col("first") < F.col("known"))).drop("known")
         new = with_bucket(rows.join(first.select("fixture_id", "first.*"), ["fixture_id", "polled_at", "response_id"], "left_semi")).persist()
         try:
-            (new.select(*SQUAD_COLUMNS, "response_id", "bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{squads_path}/batch_id={batch_id}"))
+            write_buckets(new.select(*SQUAD_COLUMNS, "response_id", "bucket"), f"{squads_path}/batch_id={batch_id}", "overwrite")
             new.select(*COACH_COLUMNS, "polled_at", "response_id").distinct().write.mode("overwrite").parquet(
                 f"{coaches_path}/batch_id={batch_id}")
         finally:

@@ -402,6 +402,20 @@ def test_a_load_adds_one_file_to_each_bucket(spark):
     assert len(files) > 200 and set(files.values()) == {1}
 
 
+def test_a_batch_of_squads_adds_one_file_to_each_bucket(spark):
+    from collections import Counter
+    from pathlib import Path
+    from pitchside.streaming.loads import first_squads_writer
+    root = _scratch()
+    raw = read_table(spark, os.path.join(data_root(), "sf0.01"), "lineup_responses")
+    raw.write.parquet(f"{root}/src")
+    run_available_now(spark.readStream.schema(raw.schema).parquet(f"{root}/src"), None, f"{root}/ckpt",
+                      foreach_batch=first_squads_writer(spark, f"{root}/squads", f"{root}/coaches"))
+    files = Counter(file.parent.name for file in Path(f"{root}/squads").glob("batch_id=0/bucket=*/*.parquet"))
+    fixtures = spark.read.parquet(f"{root}/squads").select("fixture_id").distinct().count()
+    assert fixtures > len(files) > 0 and set(files.values()) == {1}
+
+
 def test_a_resumed_match_repeats_no_message(spark):
     from pitchside.streaming.alerts import on_change_writer
     path = f"{_scratch()}/messages"
