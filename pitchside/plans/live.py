@@ -39,23 +39,25 @@ def poll_window():
 
 
 def align_stats(stats: DataFrame, scores: DataFrame) -> DataFrame:
-    """Statistics joined to the score snapshot of the same fixture and poll.
+    """Statistics beside the score snapshot of the same fixture and poll.
 
-    Repeated polls are dropped on both sides first. The team's side decides its
-    goals; status comes from the score row. Score rows equal on (fixture, poll)
-    are copies, so the few columns needed are de-duplicated whole: a hash
-    aggregate on those columns, cheaper than keeping the first of each text
-    column per key.
+    Repeated polls are dropped on both sides. The team's side decides its goals;
+    status comes from the score row. Both logs are brought together by fixture,
+    in one shuffle that the windows over a team's polls use too; each poll's
+    score row is sorted before its statistics, which take their values from it.
     """
-    s = stats.dropDuplicates(["fixture_id", "polled_at", "team_id"])
-    sc = scores.select(
-        "fixture_id", "polled_at", "status_short", "home_team_id", "away_team_id",
-        F.col("goals_home").alias("_gh"), F.col("goals_away").alias("_ga"),
-        "fixture_date").distinct()
-    joined = s.join(sc, ["fixture_id", "polled_at"], "inner")
-    return joined.withColumn(
-        "goals", F.when(F.col("team_id") == F.col("home_team_id"), F.col("_gh"))
-        .otherwise(F.col("_ga"))).drop("_gh", "_ga")
+    of_score = ["status_short", "home_team_id", "away_team_id", "goals_home", "goals_away", "fixture_date"]
+    rows = stats.withColumn("_is_stat", F.lit(True)).unionByName(
+        scores.select("fixture_id", "polled_at", *of_score, F.lit(False).alias("_is_stat")), allowMissingColumns=True)
+    poll = Window.partitionBy("fixture_id", "polled_at").orderBy("_is_stat", "team_id")
+    known = (rows.where(F.col("fixture_id").isNotNull() & F.col("polled_at").isNotNull()).repartition("fixture_id")
+             .withColumns({c: F.first(c).over(poll) for c in of_score}
+                          | {"_scored": ~F.first("_is_stat").over(poll),
+                             "_copy": F.lag("_is_stat").over(poll) & F.lag("team_id").over(poll).eqNullSafe(F.col("team_id"))}))
+    return (known.where(F.col("_is_stat") & F.col("_scored") & ~F.col("_copy"))
+            .withColumn("goals", F.when(F.col("team_id") == F.col("home_team_id"), F.col("goals_home"))
+                        .otherwise(F.col("goals_away")))
+            .drop("_is_stat", "_scored", "_copy", "goals_home", "goals_away"))
 
 
 def aligned_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
