@@ -460,7 +460,7 @@ def test_goal_pressure_worked_case(spark):
     assert [tuple(r) for r in live.goal_pressure_model(polls).collect()] == [(2, "Y", 1, 1, 1.0)]
 
 
-@pytest.mark.parametrize("job", [live.stat_deltas_job])
+@pytest.mark.parametrize("job", [live.stat_deltas_job, live.stat_lags_job])
 def test_statistics_are_shuffled_once(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1, plan
