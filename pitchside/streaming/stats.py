@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,129 +25,102 @@ def stream_team_stats(raw_responses: DataFrame) -> DataFrame:
     return ingest_team_stats(raw_responses)
 
 
-_POLL_FIELDS = ["status_short", "home_team_id", "away_team_id", "goals_home", "goals_away"]
 DELTA_OUT = ("fixture_id long, team_id long, polled_at timestamp_ntz, minute int, "
              "status_short string, " + ", ".join(f"d_{c} int" for c in DELTA_COUNTERS)
              + ", late boolean")
-#: A poll row that waits for its turn.
-_PENDING = {"kind": "string", "team_id": "long", "ms": "long", "minute": "int", "status_short": "string",
-            **{c: "int" for c in DELTA_COUNTERS}}
-DELTA_STATE = (f"pending array<struct<{', '.join(f'{name}: {kind}' for name, kind in _PENDING.items())}>>, "
-               "teams map<long, struct<status: string, kept: array<int>>>, done_ms long")
+#: Arrow tables: polls that wait for their turn, and the last kept poll of each team.
+DELTA_STATE = "pending binary, last binary"
+#: Groups of fixtures that share a state. A checkpoint keeps the number it was started with.
+DELTA_GROUPS = 512
+_TEAM = ["fixture_id", "team_id"]
 
 
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT:
-        return None
-    if hasattr(v, "item"):
-        v = v.item()
-    return int(v) if isinstance(v, float) else v  # pandas turns whole numbers with gaps into floats
+def _pack(polls: pd.DataFrame) -> bytes:
+    out = io.BytesIO()
+    polls.reset_index(drop=True).to_feather(out, compression="zstd")
+    return out.getvalue()
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
+def _unpack(packed: bytes) -> pd.DataFrame:
+    return pd.read_feather(io.BytesIO(packed))
 
 
-def _release(fixture_id, pending: list[dict], teams: dict, upto_ms: int):
-    """Align and difference the buffered polls at or before ``upto_ms``, in order.
+def _output(polls: pd.DataFrame, changes: pd.DataFrame, late: bool) -> pd.DataFrame:
+    ints = pd.concat([polls[["minute"]], changes.add_prefix("d_")], axis=1).astype("Int32")
+    return pd.concat([polls[_TEAM], pd.to_datetime(polls["us"], unit="us").rename("polled_at"), ints["minute"],
+                      polls["status_short"], ints.drop(columns="minute")], axis=1).assign(late=late)
 
-    ``teams`` has each team's last status and the counters of its last kept poll.
+
+def _release(ready: pd.DataFrame, last: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Align the polls in ``ready`` with their scores and take the changes since each team's poll before.
+
+    ``last`` has each team's last kept poll. Returns the rows to emit and the new ``last``.
     """
-    ready = sorted((r for r in pending if r["ms"] <= upto_ms), key=lambda r: r["ms"])
-    rest = [r for r in pending if r["ms"] > upto_ms]
-    by_ms: dict[int, dict] = {}
-    for r in ready:
-        slot = by_ms.setdefault(r["ms"], {"score": None, "stats": {}})
-        if r["kind"] == "score":
-            slot["score"] = slot["score"] or r
-        else:
-            slot["stats"].setdefault(r["team_id"], r)
-    out = []
-    for ms in sorted(by_ms):
-        score = by_ms[ms]["score"]
-        if score is None:
-            continue
-        for team_id, st in sorted(by_ms[ms]["stats"].items()):
-            status = score["status_short"]
-            prev_status, prev_kept = teams.get(team_id, (None, None))
-            if status == "HT" and prev_status == "HT":
-                continue
-            kept = [st[c] for c in DELTA_COUNTERS]
-            deltas = [None if now is None or prev is None else now - prev
-                      for now, prev in zip(kept, prev_kept or [None] * len(kept))]
-            teams[team_id] = (status, kept)
-            out.append((fixture_id, team_id, pd.Timestamp(ms, unit="ms"), st["minute"], status,
-                        *deltas, False))
-    return out, rest
+    scores = ready.loc[~ready["is_stat"], ["fixture_id", "us", "status_short"]]
+    aligned = ready[ready["is_stat"]].drop(columns="status_short").merge(scores, on=["fixture_id", "us"])
+    polls = pd.concat([part for part in (last.assign(new=False), aligned.assign(new=True)) if len(part)] or [last.assign(new=False)])
+    polls = polls.sort_values([*_TEAM, "us"], ignore_index=True)
+    halftime = polls["status_short"].eq("HT")
+    polls = polls[~(halftime & halftime.shift(fill_value=False) & polls.duplicated(_TEAM))]
+    counters = polls[DELTA_COUNTERS]
+    changes = counters - counters.shift().where(polls.duplicated(_TEAM))
+    return (_output(polls[polls["new"]], changes[polls["new"]], late=False),
+            polls.drop_duplicates(_TEAM, keep="last")[last.columns])
 
 
 def _deltas_fn(expire_ms: int):
-    cols = ["fixture_id", "team_id", "polled_at", "minute", "status_short"] + [
-        f"d_{c}" for c in DELTA_COUNTERS] + ["late"]
-
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        fixture_id = key[0]
-        if state.exists:
-            pending, teams, done_ms = state.get
-            pending = [dict(zip(_PENDING, row)) for row in pending]
-            teams = {team_id: tuple(last) for team_id, last in teams.items()}
-        else:
-            pending, teams, done_ms = [], {}, None
-        late = []
-        if state.hasTimedOut and not pending:
-            state.remove()
-            return
+        pending, last = map(_unpack, state.get) if state.exists else (None, None)
         if not state.hasTimedOut:
-            seen = {(r["kind"], r["team_id"], r["ms"]) for r in pending}
-            for pdf in pdfs:
-                for rec in pdf.to_dict("records"):
-                    r = {k: _clean(v) for k, v in rec.items() if k not in ("polled_at", EVENT_TS)}
-                    r["ms"] = _ms(rec["polled_at"])
-                    if done_ms is not None and r["ms"] <= done_ms:
-                        if r["kind"] == "stat":
-                            late.append((fixture_id, r["team_id"], pd.Timestamp(r["ms"], unit="ms"),
-                                         r["minute"], None, *[None] * len(DELTA_COUNTERS), True))
-                        continue
-                    k = (r["kind"], r["team_id"], r["ms"])
-                    if k not in seen:
-                        seen.add(k)
-                        pending.append(r)
-        wm = state.getCurrentWatermarkMs()
-        out, pending = _release(fixture_id, pending, teams, wm)
-        if out:
-            done_ms = max(done_ms or 0, max(_ms(o[2]) for o in out))
-        next_ms = min((r["ms"] for r in pending), default=None)
-        state.update(([tuple(r[name] for name in _PENDING) for r in pending], teams, done_ms))
-        if next_ms is not None:
-            state.setTimeoutTimestamp(max(next_ms, wm + 1))
+            new = pd.concat(list(pdfs), ignore_index=True).drop(columns=[EVENT_TS, "fixture_group"], errors="ignore")
+            new = new.astype(dict.fromkeys(["minute", *DELTA_COUNTERS], "float64"))
+            if last is None:
+                pending = last = new.iloc[:0]
+            late = new["us"] <= new["fixture_id"].map(last.groupby("fixture_id")["us"].max())
+            missed = new[late & new["is_stat"]]
+            if len(missed):
+                yield _output(missed, missed[DELTA_COUNTERS] * float("nan"), late=True)
+            pending = pd.concat([part for part in (pending, new[~late]) if len(part)] or [pending])
+            pending = pending.drop_duplicates([*_TEAM, "us", "is_stat"])
+            heard = new["fixture_id"]
         else:
-            state.setTimeoutTimestamp(max((done_ms or wm) + expire_ms, wm + 1))
-        rows = out + late
-        if rows:
-            yield pd.DataFrame(rows, columns=cols)
+            heard = pending["fixture_id"]
+        wm = state.getCurrentWatermarkMs()
+        # Matches that nothing is heard of any more are forgotten.
+        ends = last.groupby("fixture_id")["us"].transform("max") // 1000 + expire_ms
+        last = last[(ends >= wm) | last["fixture_id"].isin(heard) | last["fixture_id"].isin(pending["fixture_id"])]
+        ready = pending["us"] <= wm * 1000
+        if ready.any():
+            out, last = _release(pending[ready], last)
+            pending = pending[~ready]
+            if len(out):
+                yield out
+        if not len(pending) and not len(last):
+            if state.exists:
+                state.remove()
+            return
+        state.update((_pack(pending), _pack(last)))
+        ends = last.groupby("fixture_id")["us"].max() // 1000 + expire_ms
+        state.setTimeoutTimestamp(max(int(min([*(pending["us"] // 1000).nsmallest(1), *ends.nsmallest(1)])), wm + 1))
     return fn
 
 
-def _tagged(stats: DataFrame, scores: DataFrame) -> DataFrame:
-    counters = [F.col(c).cast("int").alias(c) for c in DELTA_COUNTERS]
-    s = stats.select("fixture_id", F.col("team_id").cast("long").alias("team_id"), "polled_at",
-                     EVENT_TS, F.lit("stat").alias("kind"), F.col("minute").cast("int"),
-                     *[F.lit(None).cast(t).alias(c) for c, t in
-                       zip(_POLL_FIELDS, ["string", "long", "long", "int", "int"])], *counters)
-    sc = scores.select("fixture_id", F.lit(None).cast("long").alias("team_id"), "polled_at",
-                       EVENT_TS, F.lit("score").alias("kind"), F.lit(None).cast("int").alias("minute"),
-                       F.col("status_short"), F.col("home_team_id").cast("long"),
-                       F.col("away_team_id").cast("long"), F.col("goals_home").cast("int"),
-                       F.col("goals_away").cast("int"),
-                       *[F.lit(None).cast("int").alias(c) for c in DELTA_COUNTERS])
-    return s.unionByName(sc)
+def _polls(rows: DataFrame, is_stat: bool) -> DataFrame:
+    """Statistics or scores in the columns that both share; a score has no team."""
+    def own(name: str, kind: str, has: bool):
+        return (F.col(name) if has else F.lit(None)).cast(kind).alias(name)
+
+    return rows.select("fixture_id", (F.col("team_id") if is_stat else F.lit(-1)).cast("long").alias("team_id"),
+                       F.unix_micros(EVENT_TS).alias("us"), EVENT_TS, F.lit(is_stat).alias("is_stat"),
+                       own("status_short", "string", not is_stat),
+                       *[own(c, "int", is_stat) for c in ["minute", *DELTA_COUNTERS]])
 
 
 def stream_stat_deltas(stats: DataFrame, scores: DataFrame, delay: str = "10 minutes",
                        expire: int = 6 * 3600 * 1000) -> DataFrame:
     """Per team and poll, the change since the previous poll, as statistics stream in.
 
-    Both streams are keyed by fixture and buffered in state until the watermark
+    Both streams are buffered in state, many fixtures at a time, until the watermark
     (latest poll seen minus ``delay``) passes them; then polls are aligned with
     their score row, repeated half-time polls dropped and deltas taken in poll
     order, so the result equals the batch deltas whatever the batch split.
@@ -154,7 +128,8 @@ def stream_stat_deltas(stats: DataFrame, scores: DataFrame, delay: str = "10 min
     is emitted with ``late = true`` or, once the watermark has passed it, dropped
     and counted (``runner.run_available_now`` reports the count).
     """
-    tagged = _tagged(with_event_time(stats, "polled_at"), with_event_time(scores, "polled_at"))
-    tagged = tagged.withWatermark(EVENT_TS, delay)
-    return tagged.groupBy("fixture_id").applyInPandasWithState(
+    polls = _polls(with_event_time(stats, "polled_at"), True).unionByName(
+        _polls(with_event_time(scores, "polled_at"), False)).withWatermark(EVENT_TS, delay)
+    group = F.pmod(F.xxhash64("fixture_id"), F.lit(DELTA_GROUPS)).alias("fixture_group")
+    return polls.select("*", group).groupBy("fixture_group").applyInPandasWithState(
         _deltas_fn(expire), DELTA_OUT, DELTA_STATE, "append", GroupStateTimeout.EventTimeTimeout)

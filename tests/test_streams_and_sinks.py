@@ -336,6 +336,24 @@ def test_stat_deltas_stream_restart_equals_batch(spark):
     assert _rows(got) == _rows(want)
 
 
+def test_fixtures_share_the_state_of_the_deltas_stream(spark):
+    from pitchside.plans.live import DELTA_COUNTERS
+    from pitchside.streaming.stats import DELTA_GROUPS, stream_stat_deltas
+    root = _scratch()
+    # Made-up polls for this test.
+    polls = spark.range(2_000).select(F.col("id").alias("fixture_id"), F.lit(ts(0, 1)).cast("timestamp_ntz").alias("polled_at"))
+    tables = {"stats": polls.withColumns({"team_id": F.lit(7).cast("long")} | {c: F.lit(1) for c in ["minute", *DELTA_COUNTERS]}),
+              "scores": polls.withColumn("status_short", F.lit("1H"))}
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}")
+    out = stream_stat_deltas(*[spark.readStream.schema(t.schema).parquet(f"{root}/{name}") for name, t in tables.items()])
+    query = (out.writeStream.option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True)
+             .format("parquet").start(f"{root}/out"))
+    query.awaitTermination()
+    states = max(op.numRowsTotal for p in query.recentProgress for op in p.stateOperators)
+    assert 0 < states <= DELTA_GROUPS
+
+
 def test_late_polls_are_counted(spark):
     from pitchside.streaming.stats import stream_stat_deltas
     base = os.path.join(data_root(), "sf0.01")
