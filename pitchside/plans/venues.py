@@ -77,7 +77,7 @@ def gazetteer(places: DataFrame) -> DataFrame:
         F.min_by(F.struct("latitude", "longitude"), "place_id").alias("at")).select("addr", "at.*")
 
 
-def resolve_venue_coordinates_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def venue_coordinates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Venues with their coordinates from the stored gazetteer."""
     venues = venue_addresses(current_fixtures(read_table(spark, base_dir, "fixtures")))
     return resolve_coordinates(venues, gazetteer(read_table(spark, base_dir, "place_coordinates")))
