@@ -106,7 +106,8 @@ def stat_lags(aligned: DataFrame) -> DataFrame:
     w = poll_window()
     # Newest-first numbering from the same ascending sort: polls are unique per
     # fixture and team, so it is the poll count minus the ascending number plus one.
-    whole = Window.partitionBy("fixture_id", "team_id")
+    # The count keeps the order too, or the polls would be sorted once more for it.
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     refresh = F.count(F.lit(1)).over(whole) - F.row_number().over(w) + 1
     cols = []
     for c in ["goals"] + LAG_COUNTERS:

@@ -464,3 +464,8 @@ def test_goal_pressure_worked_case(spark):
 def test_statistics_are_shuffled_once(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1, plan
+
+
+def test_lags_sort_polls_once_for_scores_and_once_for_teams(spark, sf001):
+    plan = live.stat_lags_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 2, plan
